@@ -1,0 +1,6 @@
+-- Both stores after one undisturbed run on the first of May.
+-- set as_of = DATE '2026-04-01'
+SELECT customer_id, account_id, month AS feature_month, prediction_month, expected_date,
+       par30_probability, risk_segment, action
+FROM $feature_store_refresh f
+JOIN $monthly_scoring_batch p USING (customer_id)
