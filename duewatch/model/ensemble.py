@@ -47,7 +47,7 @@ def load_model(spark: SparkSession, path: str) -> TreeEnsemble:
     nodes = _nodes(table).take(MAX_NODES + 1)
     if not 0 < len(nodes) <= MAX_NODES:
         raise ModelError(f"the model at {path} must have between 1 and {MAX_NODES} nodes")
-    features = tuple(table.select("features").first()[0]) if "features" in table.columns else FEATURES
+    features = table.select("features").first()[0] if "features" in table.columns else FEATURES
     unknown = {node.feature for node in nodes} - {None, *features}
     if unknown:
         raise ModelError(f"the model at {path} splits on unknown features {sorted(unknown)}")
@@ -56,7 +56,7 @@ def load_model(spark: SparkSession, path: str) -> TreeEnsemble:
     for node in nodes:
         by_tree[node.tree_id][node.node_id] = node
     trees = (_linked(by_tree[tree_id], 0, features) for tree_id in sorted(by_tree))
-    return TreeEnsemble(features, tuple(trees))
+    return TreeEnsemble(tuple(features), tuple(trees))
 
 
 def save_model(spark: SparkSession, model: TreeEnsemble, path: str) -> None:

@@ -12,6 +12,7 @@ from duewatch.plans.evaluation.monitoring import (
     segment_migration,
 )
 from duewatch.plans.evaluation.outcomes import (
+    calibration_check,
     capture_rate,
     classification_report,
     cumulative_gains,
@@ -92,6 +93,7 @@ from duewatch.plans.scoring.batch import (
     monthly_scoring_batch,
     scheduled_monthly_refresh,
 )
+from duewatch.plans.scoring.briefings import exposure_by_segment, prediction_reasons
 from duewatch.plans.scoring.enquiries import (
     customer_history_export,
     explain_customers,
@@ -112,6 +114,7 @@ __all__ = [
     "approx_decile_edges",
     "approx_distinct_customers",
     "approx_roc_auc",
+    "calibration_check",
     "capture_rate",
     "category_counts",
     "classification_report",
@@ -125,6 +128,7 @@ __all__ = [
     "eligible_snapshot",
     "evaluation_history",
     "explain_customers",
+    "exposure_by_segment",
     "extract_database",
     "extract_sources",
     "feature_profile",
@@ -153,6 +157,7 @@ __all__ = [
     "payments_with_account",
     "predict_to_csv",
     "prediction_history_upsert",
+    "prediction_reasons",
     "profile_sources",
     "publish_month",
     "repayment_features",

@@ -38,10 +38,9 @@ def score_drift(spark: SparkSession, data_dir: str, *, splits: Splits = SPLITS)
     shares = [_share_of_bin(number) for number in range(1, DECILES + 1)]
     baseline = binned.where(in_baseline).agg(*shares).first()
     psi = sum((now - then) * F.log(now / then) for now, then in zip(shares, baseline))
-    return (
-        binned.where(~in_baseline & F.lit(bool(edges)))
-        .groupBy("prediction_month")
-        .agg(F.count("*").alias("customers"), F.avg(SCORE).alias("avg_probability"), psi.alias("psi"))
+    comparable = binned.where(~in_baseline & F.lit(bool(edges)))
+    return comparable.groupBy("prediction_month").agg(
+        F.count("*").alias("customers"), F.avg(SCORE).alias("avg_probability"), psi.alias("psi")
     )
 
 

@@ -18,7 +18,7 @@ from duewatch.operators import calibration, metrics
 from duewatch.operators.cleaning import with_values_in
 from duewatch.operators.outcomes import PREDICTION_KEY, with_outcomes
 from duewatch.operators.quantiles import with_deciles
-from duewatch.operators.splits import dataset_of
+from duewatch.operators.splits import dataset_of, only
 from duewatch.sources.schemas import CREDIT_HISTORY, SCORE_ARCHIVE
 from duewatch.sources.tables import read_tables
 from duewatch.workspace import materialize
@@ -85,7 +85,7 @@ def decile_summary(spark: SparkSession, data_dir: str, *, splits: Splits = SPLIT
 
 
 def risk_ranking_curve(spark: SparkSession, data_dir: str, *, splits: Splits = SPLITS) -> DataFrame:
-    """Default rate by decile in each period. Curves that part ways point to overfitting or drift."""
+    """Default rate by decile in each period. Curves that part point to overfitting or drift."""
     cases = _cases_in_deciles(spark, data_dir, splits)
     return metrics.default_rates(cases, "dataset", "risk_decile")
 
@@ -151,5 +151,25 @@ def score_calibration(spark: SparkSession, data_dir: str, *, splits: Splits = SP
     return calibration.calibration_summary(counts, calibration.fit_correction(counts))
 
 
+def calibration_check(
+    spark: SparkSession, data_dir: str, *, splits: Splits = SPLITS, bands: RiskBands = BANDS
+) -> DataFrame:
+    """Whether the validation period's correction still holds in the test period, per segment.
+
+    ``avg_calibrated`` should lie near the actual rate. It is null if no correction can be fitted.
+    """
+    held_out = materialize(read_cases(spark, data_dir, splits, "validation", "test"))
+    counts = calibration.outcomes_per_score(only(held_out, "validation"))
+    correction, score = calibration.fit_correction(counts), F.col(SCORE)
+    calibrated = correction.apply(score) if correction else F.lit(None).cast("double")
+    segments = only(held_out, "test").groupBy(risk_segment(score, bands).alias("risk_segment"))
+    return segments.agg(
+        F.count("*").alias("row_count"),
+        F.avg(score).alias("avg_probability"),
+        F.avg(calibrated).alias("avg_calibrated"),
+        F.avg(LABEL).alias("actual_default_rate"),
+    )
+
+
 def _cases_in_deciles(spark: SparkSession, data_dir: str, splits: Splits) -> DataFrame:
     return with_deciles(materialize(read_cases(spark, data_dir, splits)))

@@ -56,7 +56,7 @@ def evaluation_history(
     policy: Policy = BATCH,
     splits: Splits = SPLITS,
 ) -> DataFrame:
-    """Train and validation error as each tree is added, which shows where more trees stop helping."""
+    """Train and validation error as each tree is added, to see where more trees stop helping."""
     rows = split_by_time(labelled_features(spark, data_dir, as_of, policy), splits)
     model = saved_model(spark, data_dir, model_path)
     return error_history(only(rows, "train", "validation"), model)

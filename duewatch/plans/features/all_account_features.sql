@@ -1,7 +1,8 @@
 -- Trailing features over all of a customer's accounts together.
 WITH numbered AS (
     SELECT *,
-           if(expected_amount <> 0, final_amount_paid::DOUBLE / expected_amount::DOUBLE, 0) AS ratio,
+           if(expected_amount <> 0, final_amount_paid::DOUBLE / expected_amount::DOUBLE, 0)
+               AS ratio,
            row_number() OVER (
                PARTITION BY customer_id
                ORDER BY expected_date, account_id NULLS LAST, expected_amount NULLS LAST,

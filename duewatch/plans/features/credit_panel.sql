@@ -7,9 +7,12 @@ SELECT DISTINCT
        c.total_balance::DOUBLE AS total_balance,
        p.total_payment_count, p.total_payment_amount::DOUBLE AS total_payment_amount,
        t.days_with_data, t.total_time_interval_mins,
-       if(isnan(t.avg_time_interval_mins), NULL, t.avg_time_interval_mins) AS avg_time_interval_mins,
-       if(isnan(t.avg_energy_consumption_kwh), NULL, t.avg_energy_consumption_kwh) AS avg_energy_consumption_kwh,
-       if(isnan(t.total_energy_consumption_kwh), NULL, t.total_energy_consumption_kwh) AS total_energy_consumption_kwh
+       if(isnan(t.avg_time_interval_mins), NULL, t.avg_time_interval_mins)
+           AS avg_time_interval_mins,
+       if(isnan(t.avg_energy_consumption_kwh), NULL, t.avg_energy_consumption_kwh)
+           AS avg_energy_consumption_kwh,
+       if(isnan(t.total_energy_consumption_kwh), NULL, t.total_energy_consumption_kwh)
+           AS total_energy_consumption_kwh
 FROM $latest_account a
 LEFT JOIN (SELECT *, date_trunc('month', expected_date)::DATE AS month FROM credit_history) c
     ON c.customer_id = a.customer_id AND c.account_id = a.account_id AND c.month <= $as_of

@@ -8,7 +8,8 @@ WITH payments AS (
            count(DISTINCT (days_with_data, total_time_interval_mins,
                            if(isnan(avg_time_interval_mins), NULL, avg_time_interval_mins),
                            if(isnan(avg_energy_consumption_kwh), NULL, avg_energy_consumption_kwh),
-                           if(isnan(total_energy_consumption_kwh), NULL, total_energy_consumption_kwh))) AS versions
+                           if(isnan(total_energy_consumption_kwh), NULL,
+                              total_energy_consumption_kwh))) AS versions
     FROM device_telemetry WHERE country = 'kenya' GROUP BY ALL
 )
 SELECT customer_id, month, coalesce(p.versions, 0) AS payment_versions,

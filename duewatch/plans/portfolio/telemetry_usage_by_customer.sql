@@ -7,7 +7,8 @@ SELECT customer_id, min(device_timestamp_month) AS first_month,
        (greatest(last_month - first_month, 1) - coalesce(sum(days_with_data), 0))::BIGINT
            AS inactive_days,
        coalesce(stddev_samp(days_with_data), 0) AS std_days_with_data,
-       avg(if(isnan(total_energy_consumption_kwh), NULL, total_energy_consumption_kwh)) AS mean_energy
+       avg(if(isnan(total_energy_consumption_kwh), NULL, total_energy_consumption_kwh))
+           AS mean_energy
 FROM device_telemetry
 WHERE country = 'kenya' AND customer_id IS NOT NULL AND device_timestamp_month IS NOT NULL
 GROUP BY customer_id

@@ -34,7 +34,7 @@ def stored_segment_lookup(
     store_path: str | None = None,
     bands: RiskBands = BANDS,
 ) -> DataFrame:
-    """The most recent segment of one customer or a list of them, and whether each was ever scored."""
+    """The most recent segment of one or more customers, and whether each was ever scored."""
     requested = requested_customers(spark, data_dir, customers)
     theirs = of_customers(stored_predictions(spark, data_dir, store_path), requested)
     segment = risk_segment(F.col(SCORE), bands).alias("risk_segment")

@@ -59,7 +59,7 @@ def split_summary(
     policy: Policy = BATCH,
     splits: Splits = SPLITS,
 ) -> DataFrame:
-    """Size, class balance and completeness of each split, and of the ``unused`` rows around them."""
+    """Size, class balance and completeness of each split and of the ``unused`` rows outside."""
     dataset = F.coalesce(dataset_of("month", splits), F.lit("unused")).alias("dataset")
     positives, negatives = F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) == 0)
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))

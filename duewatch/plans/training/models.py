@@ -37,7 +37,7 @@ FOLD_MONTHS = 3
 def fit_and_save(
     split_rows: DataFrame, features: Sequence[str], boosting: Boosting, model_path: str
 ) -> TreeEnsemble:
-    """Fit on the train split, save, and return the reloaded model: what is measured is what ships."""
+    """Fit on the train split and save. The reloaded model is returned, to be the one measured."""
     spark = split_rows.sparkSession
     save_model(spark, fit_model(only(split_rows, "train"), features, boosting), model_path)
     log.info("saved the model to %s", model_path)
@@ -113,7 +113,7 @@ def train_and_predict(
     accounts = eligible_accounts(sources.accounts, policy)
     newest = first_row(history.where(up_to("month", as_of)), ["customer_id"], [F.desc(ROW_NO)])
     predictions = as_predictions(
-        with_scores(newest.join(accounts.select("customer_id"), "customer_id"), model, policy.bands),
+        with_scores(newest.join(accounts, "customer_id", "left_semi"), model, policy.bands),
         accounts.select("customer_id", *ACCOUNT_DETAILS),
         sources.credit.join(accounts.select(*ACCOUNT_KEY), ACCOUNT_KEY, "left_semi"),
         as_of,

@@ -57,10 +57,11 @@ class LiveTable:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume the stream: at an interval such as ``"5 minutes"``, or until it has caught up."""
-        writer = self.changes.writeStream.outputMode("update")
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            writer.foreachBatch(lambda batch, _: self.take_in(batch))
+            self.changes.writeStream.outputMode("update")
+            .trigger(**trigger)
+            .foreachBatch(lambda batch, _: self.take_in(batch))
             .option("checkpointLocation", join_path(self.folder, "progress"))
             .start()
         )

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Stops Spark from merging a small input's partitions, so that work really is spread over tasks.
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def sample_data(scale: str) -> str:
@@ -52,3 +59,45 @@ def _is_close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-10, abs_tol=1e-9)
     return found == wanted
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame, built through Arrow so that no Python worker has to start."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def records(result: DataFrame | pa.Table) -> list[dict]:
+    """All rows as dictionaries."""
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+
+
+def pairwise_auc(scored: Iterable[tuple[float, int]]) -> float | None:
+    """ROC AUC by its definition, comparing every positive with every negative."""
+    scores, labels = map(np.array, zip(*scored))
+    outcomes = np.sign(scores[labels == 1, None] - scores[labels == 0])
+    return float(outcomes.mean() + 1) / 2 if outcomes.size else None
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the result has been collected, the one that really ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
