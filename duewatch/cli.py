@@ -15,7 +15,7 @@ from duewatch.config import RiskBands, Splits
 from duewatch.months import MonthRange, parse_month
 from duewatch.operators.browsing import drill_down, preview_rows, sort_rows
 from duewatch.session import build_session
-from duewatch.sources.files import export_csv, write_parquet
+from duewatch.sources.files import CSV_FORMAT
 
 
 def risk_bands(text: str) -> RiskBands:
@@ -106,9 +106,10 @@ def _add_setting(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _save(rows: DataFrame, path: str) -> None:
+    """Write to a new path; one that exists is an error."""
     if path.endswith(".csv"):
-        export_csv(rows, path)
+        rows.write.options(**CSV_FORMAT).csv(path)
     elif path.endswith(".json"):
-        rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+        rows.write.json(path, ignoreNullFields=False)
     else:
-        write_parquet(rows, path)
+        rows.write.parquet(path)

@@ -47,5 +47,5 @@ def money_total(amount: Column | str) -> Column:
 
 
 def round_to_hundredths(value: Column) -> Column:
-    """Round a double as numeric libraries do: scale it, take halves to even, scale back."""
+    """Two decimals as numeric libraries give them: scale up, take halves to even, scale back."""
     return F.rint(value * 100) / 100

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from duewatch.model.trees import Condition, Leaf, Split, Tree
 from duewatch.operators.features import FEATURES
-from duewatch.sources.files import write_parquet
+from duewatch.sources.files import exists, write_parquet
 from duewatch.sources.schemas import MODEL_TREES, ddl
 
 # A model is sent to every executor, so its size is bounded. 500 trees of depth 5 have 31,500 nodes.
@@ -59,8 +59,18 @@ def load_model(spark: SparkSession, path: str) -> TreeEnsemble:
     return TreeEnsemble(tuple(features), tuple(trees))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is free or holds a model, so that a mistyped path destroys nothing."""
+    if exists(spark, path):
+        try:
+            read_nodes(spark, path)
+        except Exception as error:
+            raise ModelError(f"{path} exists and is not a model") from error
+
+
 def save_model(spark: SparkSession, model: TreeEnsemble, path: str) -> None:
     """Replace the model at ``path``. The feature list shares one file with the trees."""
+    require_replaceable(spark, path)
     rows = [
         {"tree_id": number, "nodes": _listed(tree, model.features), "features": model.features}
         for number, tree in enumerate(model.trees, start=1)

@@ -74,11 +74,11 @@ def contributions(
     if too_deep or sum(path.pattern_count for path in paths) > MAX_PATTERNS:
         raise ModelError("the model's trees are too deep to explain exactly")
     if background is None:
-        shares = [_shares_by_cover(path) for path in paths]
+        rates = [_pass_rates_by_cover(path) for path in paths]
     else:
-        shares = _shares_in(background, model, paths)
-    tables = [_contribution_table(path, share) for path, share in zip(paths, shares)]
-    base_value = float(sum(path.value * share[-1] for path, share in zip(paths, shares)))
+        rates = _pass_rates_in(background, model, paths)
+    tables = [_contribution_table(path, rate) for path, rate in zip(paths, rates)]
+    base_value = float(sum(path.value * rate[-1] for path, rate in zip(paths, rates)))
     width = len(model.features)
 
     @F.arrow_udf("array<double>")
@@ -117,16 +117,19 @@ def _paths(node: Tree, gates: dict[int, Gate]) -> Iterator[Path]:
         yield from _paths(child, {**gates, feature: gate})
 
 
-def _shares_by_cover(path: Path) -> np.ndarray:
-    """How common each pattern is if every gate is passed independently, as often as in training."""
-    shares = np.ones(1)
+def _pass_rates_by_cover(path: Path) -> np.ndarray:
+    """For each set of gates, the chance of passing them all if each is passed as in training."""
+    rates = np.ones(1)
     for gate in path.gates.values():
-        shares = np.concatenate([shares * (1 - gate.share), shares * gate.share])
-    return shares
+        rates = np.concatenate([rates, rates * gate.share])
+    return rates
 
 
-def _shares_in(background: DataFrame, model: TreeEnsemble, paths: list[Path]) -> list[np.ndarray]:
-    """How common each pattern is among all background rows. The result has the model's size."""
+def _pass_rates_in(rows: DataFrame, model: TreeEnsemble, paths: list[Path]) -> list[np.ndarray]:
+    """For each path and set of gates, the share of the rows that pass them all.
+
+    What is fetched is one count per pattern, so its size is the model's and not the table's.
+    """
     ends = np.cumsum([path.pattern_count for path in paths])
 
     def count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +143,7 @@ def _shares_in(background: DataFrame, model: TreeEnsemble, paths: list[Path]) ->
         yield pa.record_batch({"cell": cells, "seen": seen[cells]})
 
     counted = (
-        background.select(*model_inputs(background, model))
+        rows.select(*model_inputs(rows, model))
         .mapInArrow(count_patterns, "cell bigint, seen bigint")
         .groupBy("cell")
         .agg(F.sum("seen").alias("seen"))
@@ -148,28 +151,36 @@ def _shares_in(background: DataFrame, model: TreeEnsemble, paths: list[Path]) ->
     )
     counts = np.zeros(ends[-1])
     counts[counted["cell"].to_numpy()] = counted["seen"].to_numpy()
-    return [part / max(part.sum(), 1) for part in np.split(counts, ends[:-1])]
+    by_path = np.split(counts, ends[:-1])
+    return [_is_subset(len(seen)) @ seen / max(seen.sum(), 1) for seen in by_path]
 
 
-def _contribution_table(path: Path, shares: np.ndarray) -> np.ndarray:
+def _contribution_table(path: Path, pass_rates: np.ndarray) -> list[np.ndarray]:
     """What each of the path's features contributes through its leaf, for each pattern.
 
     A coalition is worth the leaf's value if the row passes the coalition's gates, times the
     chance that a stand-in passes all the others.
     """
-    weights, is_subset = _coalitions(len(path.gates))
-    others_pass = (is_subset @ shares)[::-1]
-    return path.value * (weights * others_pass) @ is_subset
+    worth = path.value * pass_rates[::-1, None] * _is_subset(path.pattern_count)
+    return [
+        weights @ (worth[joined] - worth[others])
+        for others, joined, weights in _coalitions(len(path.gates))
+    ]
+
+
+@cache
+def _is_subset(sets: int) -> np.ndarray:
+    """Whether the set whose bits number the row lies within the one that numbers the column."""
+    masks = np.arange(sets)
+    return (masks[:, None] & masks) == masks[:, None]
 
 
 @cache
-def _coalitions(players: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each coalition's signed weight in each player's Shapley value, and the subset relation."""
-    masks = np.arange(1 << players)
-    weights = np.zeros((players, len(masks)))
+def _coalitions(players: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per player: the coalitions without them, the same with them, and the Shapley weights."""
+    found = []
     for player in range(players):
-        for mask in range(len(masks)):
-            is_member = mask >> player & 1
-            weight = 1 / (players * comb(players - 1, mask.bit_count() - is_member))
-            weights[player, mask] = weight if is_member else -weight
-    return weights, (masks[:, None] & masks == masks[:, None]).astype(float)
+        others = [mask for mask in range(1 << players) if not mask >> player & 1]
+        weights = [1 / (players * comb(players - 1, mask.bit_count())) for mask in others]
+        found.append((np.array(others), np.array(others) | 1 << player, np.array(weights)))
+    return found

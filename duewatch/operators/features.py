@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from duewatch.config import LABEL, Policy
 from duewatch.functions import repayment
-from duewatch.months import MonthLike
-from duewatch.operators.accounts import current_accounts, eligible_accounts
+from duewatch.months import MonthLike, MonthRange
+from duewatch.operators.accounts import ACCOUNT_KEY, current_accounts, eligible_accounts
 from duewatch.operators.ordering import ROW_NO, HistoryWindow, top_rows
-from duewatch.operators.panel import build_panel, panel_sizes
+from duewatch.operators.panel import build_panel
 from duewatch.sources.tables import Sources
 
 
@@ -86,6 +86,11 @@ def with_indicators(instalments: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
+def history_rows(panel: DataFrame, policy: Policy, *also: str) -> DataFrame:
+    """The panel cut down to what orders a history or feeds a feature, with its indicators."""
+    return with_indicators(panel.select(*ACCOUNT_KEY, "month", *HISTORY_ORDER, *also), policy)
+
+
 def feature_columns(
     window: WindowSpec, features: Mapping[str, Trailing] = REPAYMENT_FEATURES
 ) -> dict[str, Column]:
@@ -113,7 +118,7 @@ def feature_history(sources: Sources, policy: Policy, as_of: MonthLike | None) -
         before=LOOKBACK,
         after=1,
     )
-    return history.apply(with_indicators(panel, policy), panel_sizes(sources))
+    return history.apply(history_rows(panel, policy))
 
 
 def feature_snapshot(sources: Sources, policy: Policy, as_of: MonthLike) -> DataFrame:
@@ -155,7 +160,7 @@ def feature_snapshots(sources: Sources, policy: Policy, months: MonthRange) -> D
     first = F.greatest("_scored_from", F.lit(months.first))
     last = F.least(F.add_months("_replaced_in", -1), F.lit(months.last))
     return (
-        history.apply(with_indicators(panel, policy), panel_sizes(sources))
+        history.apply(history_rows(panel, policy))
         .where(F.col("_scored_from").isNotNull() & (first <= last))
         .withColumn("as_of", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
         .drop("_scored_from", "_replaced_in")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duewatch.config import BANDS, CLASS_THRESHOLD, LABEL, SCORE, RiskBands
 from duewatch.functions.dates import month_label
 from duewatch.functions.risk import is_contacted, predicted_class
-from duewatch.operators.ordering import BLOCK, in_blocks, running_totals
+from duewatch.operators.ordering import BLOCK, block_per_task, in_blocks, running_totals
 from duewatch.operators.splits import class_count_columns
 
 # A class is summarised by this many quantiles, each found to within 1 / SKETCH_ACCURACY of rank.
@@ -29,7 +29,8 @@ def exact_auc(
     """
     extras = [F.sum(value).alias(name) for name, value in (sums or {}).items()]
     per_score = _tied_pairs(scored.groupBy(*by, SCORE).agg(*class_count_columns(), *extras))
-    per_block = _ordered_pairs(in_blocks(per_score, by, [SCORE]), [*by, BLOCK], SCORE)
+    blocks = block_per_task(in_blocks(per_score, by, [SCORE]))
+    per_block = _ordered_pairs(blocks, [*by, BLOCK], SCORE)
     per_group = _ordered_pairs(per_block, by, BLOCK)
     pairs = F.col("positives").cast("double") * F.col("negatives")
     return per_group.withColumn("auc", F.try_divide("wins", pairs)).drop("wins")
@@ -158,7 +159,7 @@ def default_capture(scored: DataFrame, bands: RiskBands = BANDS) -> DataFrame:
 def reach_by_threshold(scored: DataFrame) -> DataFrame:
     """For each bound from 1% to 99%, the rows and the defaults that score at least that much."""
     score = F.col(SCORE)
-    # Multiplying can round across a bound, so the nearest one is checked by the real comparison.
+    # Multiplying can slip across a bound, so the nearest one is checked by the real comparison.
     nearest = F.rint(score * 100)
     percent = F.when(score >= nearest / 100, nearest).otherwise(nearest - 1).cast("int")
     found = scored.select(percent.alias("threshold_pct"), LABEL)

@@ -50,6 +50,12 @@ def in_blocks(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return rows.repartitionByRange(*by, *order).withColumn(BLOCK, F.spark_partition_id())
 
 
+def block_per_task(blocks: DataFrame) -> DataFrame:
+    """Prepare for a window within blocks, whose own hashing would heap several onto one task."""
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartitionById(tasks, BLOCK)
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Order, counts: Mapping[str, Column]
 ) -> DataFrame:
@@ -57,29 +63,31 @@ def running_totals(
 
     Each of ``counts`` must be a non-null integer. It gives a column of its name with the sum up
     to and including the row, and ``<name>_total`` with the sum over the group. Sums run within
-    blocks in parallel; only one row per block is needed to carry them from block to block.
-    ``by`` must not be null, and ``order`` should leave no large ties, as ties share a block.
+    blocks in parallel, and each block opens with one extra row that carries in the sum of all
+    earlier ones. ``order`` should leave no large ties, as ties share a block.
     """
     blocks = materialize(in_blocks(rows.withColumns(dict(counts)), by, order))
-    block_key = [*by, BLOCK]
+    sums = blocks.groupBy(*by, BLOCK).agg(*(F.sum(name).alias(name) for name in counts))
 
     across = Window.partitionBy(*by).orderBy(BLOCK)
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = blocks.groupBy(*block_key).agg(*(F.sum(name).alias(name) for name in counts))
-    carried = sums.select(
-        *block_key,
-        *(F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_before_{n}") for n in counts),
+    openings = sums.select(
+        *by,
+        BLOCK,
+        F.lit(True).alias("_opening"),
+        *(F.sum(name).over(earlier).alias(name) for name in counts),
         *(F.sum(name).over(everything).alias(f"{name}_total") for name in counts),
     )
 
-    inside = Window.partitionBy(*block_key).orderBy(*order)
+    inside = Window.partitionBy(*by, BLOCK).orderBy(F.asc_nulls_last("_opening"), *order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = [*counts, *(f"{name}_total" for name in counts)]
     return (
-        blocks.withColumns({name: F.sum(name).over(so_far) for name in counts})
-        .join(carried, block_key)
-        .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in counts})
-        .drop(BLOCK, *(f"_before_{name}" for name in counts))
+        block_per_task(blocks.unionByName(openings, allowMissingColumns=True))
+        .withColumns({name: F.sum(name).over(so_far) for name in summed})
+        .where(F.col("_opening").isNull())
+        .drop(BLOCK, "_opening")
     )
 
 
@@ -103,25 +111,29 @@ class HistoryWindow:
     after: int
     totals: Mapping[str, Column] = field(default_factory=dict)
 
-    def apply(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
-        """Add ``row_no``, the columns and the totals to ``rows``.
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add ``row_no``, the columns and the totals to ``rows``, which should be kept narrow.
 
-        ``sizes`` holds the key and ``count``, a cheap upper bound on the length of its history.
-        Histories above ``spark.duewatch.maxWindowRows`` are worked on in pieces and all others
-        whole. The values are the same either way.
+        The rows are materialized and counted first. Histories above
+        ``spark.duewatch.maxWindowRows`` are then worked on in pieces and all others whole. The
+        values are the same either way.
         """
         limit = int(rows.sparkSession.conf.get(MAX_WINDOW_ROWS_SETTING, str(MAX_WINDOW_ROWS)))
-        long_keys = sizes.where(F.col("count") > limit).select(self.key).dropna()
+        rows = materialize(rows)
+        long_keys = rows.groupBy(self.key).count().where(F.col("count") > limit).select(self.key)
         listed = [row[0] for row in long_keys.take(MAX_LISTED_KEYS + 1)]
         if not listed:
             return self._whole(rows)
+
+        # A row's place in the checkpoint breaks ties, and is the same if a task has to run again.
+        untied = rows.withColumn("_tie", F.monotonically_increasing_id())
         if len(listed) <= MAX_LISTED_KEYS:
             is_long = F.col(self.key).isin(listed)
-            short, long = rows.where(~is_long), rows.where(is_long)
+            short, long = rows.where(~is_long), untied.where(is_long)
         else:
             long_keys = materialize(long_keys)
             short = lookup_join(rows, long_keys, [self.key], "left_anti")
-            long = lookup_join(rows, long_keys, [self.key], "left_semi")
+            long = lookup_join(untied, long_keys, [self.key], "left_semi")
         piece_rows = max(limit, self.before, self.after, 1)
         return self._whole(short).unionByName(self._in_pieces(long, piece_rows))
 
@@ -136,9 +148,9 @@ class HistoryWindow:
         """Number the rows, cut them into even pieces, and lend each piece its neighbours' edges."""
         counts = {ROW_NO: F.lit(1), **self.totals}
         numbered = (
-            running_totals(rows, [self.key], [*self.order, F.xxhash64(*rows.columns)], counts)
+            running_totals(rows, [self.key], [*self.order, "_tie"], counts)
             .withColumns({name: F.col(f"{name}_total") for name in self.totals})
-            .drop(*(f"{name}_total" for name in counts))
+            .drop("_tie", *(f"{name}_total" for name in counts))
         )
 
         def piece_of(row_no: Column) -> Column:

@@ -16,9 +16,9 @@ from duewatch.operators.features import (
     REPAYMENT_FEATURES,
     Trailing,
     feature_columns,
+    history_rows,
     label_column,
     oldest_first,
-    with_indicators,
 )
 from duewatch.operators.ordering import HistoryWindow
 from duewatch.operators.panel import (
@@ -26,12 +26,12 @@ from duewatch.operators.panel import (
     MONTH_KEY,
     PAYMENT_MEASURES,
     instalments_of,
-    panel_sizes,
     payment_versions,
     with_idle_accounts,
 )
 from duewatch.sources.tables import Sources
 
+USAGE_COLUMNS = ["mean_energy", "inactive_days"]
 TRAILING_FEATURES = {
     **REPAYMENT_FEATURES,
     "avg_energy_3m": Trailing(F.avg, "mean_energy", 3),
@@ -64,12 +64,11 @@ def study_panel(sources: Sources, status_changes: DataFrame, policy: Policy) ->
     credit = without_blanks(sources.credit.select(*ACCOUNT_KEY, *credit_columns))
     readings = owned_readings(sources.accounts, status_changes, sources.telemetry, policy)
     usage = devices.monthly_usage(readings).withColumnRenamed(devices.DEVICE_MONTH, "month")
-    measures = [*PAYMENT_MEASURES, "mean_energy", "inactive_days"]
     panel = (
         instalments_of(accounts, credit)
         .join(usage, [*ACCOUNT_KEY, "month"], "left")
         .join(payment_versions(sources.payments, policy), MONTH_KEY, "left")
-        .select(*ACCOUNT_KEY, "month", *credit_columns, *measures)
+        .select(*ACCOUNT_KEY, "month", *credit_columns, *PAYMENT_MEASURES, *USAGE_COLUMNS)
     )
     return with_idle_accounts(money_as_double(panel), accounts, credit)
 
@@ -84,9 +83,9 @@ def study_history(sources: Sources, status_changes: DataFrame, policy: Policy) -
         after=1,
         totals={"months_active": flag(F.col("month").isNotNull())},
     )
-    panel = with_indicators(study_panel(sources, status_changes, policy), policy)
+    panel = study_panel(sources, status_changes, policy)
     return (
-        history.apply(panel, panel_sizes(sources))
+        history.apply(history_rows(panel, policy, *USAGE_COLUMNS))
         .withColumns({name: _scaled_by_tenure(name) for name in TRAILING_FEATURES})
         .withColumn(TREND, F.col("avg_payment_ratio_3m") - F.col("avg_payment_ratio_6m"))
     )

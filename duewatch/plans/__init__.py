@@ -72,6 +72,7 @@ from duewatch.plans.predictions.lookups import (
 )
 from duewatch.plans.predictions.publishing import (
     prediction_history_upsert,
+    publish_features,
     publish_month,
     store_validation,
 )
@@ -159,6 +160,7 @@ __all__ = [
     "prediction_history_upsert",
     "prediction_reasons",
     "profile_sources",
+    "publish_features",
     "publish_month",
     "repayment_features",
     "repossession_intervals",

@@ -50,7 +50,7 @@ def scored_outcomes(
 
 
 def roc_auc(spark: SparkSession, data_dir: str, *, splits: Splits = SPLITS) -> DataFrame:
-    """The exact ROC AUC of each period, which judges the ranking regardless of any threshold."""
+    """The exact ROC AUC of each period, which rates the ranking regardless of any threshold."""
     return metrics.exact_auc(read_cases(spark, data_dir, splits), ["dataset"])
 
 

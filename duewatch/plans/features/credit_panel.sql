@@ -1,6 +1,12 @@
 -- Latest accounts joined to instalments, payments and device use, with equal rows merged.
+WITH instalments AS MATERIALIZED (
+    SELECT a.customer_id, a.account_id, c.* EXCLUDE (customer_id, account_id)
+    FROM $latest_account a
+    LEFT JOIN (SELECT *, date_trunc('month', expected_date)::DATE AS month FROM credit_history) c
+        ON c.customer_id = a.customer_id AND c.account_id = a.account_id AND c.month <= $as_of
+)
 SELECT DISTINCT
-       a.customer_id, a.account_id, c.month, c.account_type, c.installment_type, c.expected_date,
+       c.customer_id, c.account_id, c.month, c.account_type, c.installment_type, c.expected_date,
        c.expected_amount::DOUBLE AS expected_amount,
        c.final_amount_paid::DOUBLE AS final_amount_paid,
        c.final_paid_date, c.amount_due::DOUBLE AS amount_due, c.days_late,
@@ -13,10 +19,8 @@ SELECT DISTINCT
            AS avg_energy_consumption_kwh,
        if(isnan(t.total_energy_consumption_kwh), NULL, t.total_energy_consumption_kwh)
            AS total_energy_consumption_kwh
-FROM $latest_account a
-LEFT JOIN (SELECT *, date_trunc('month', expected_date)::DATE AS month FROM credit_history) c
-    ON c.customer_id = a.customer_id AND c.account_id = a.account_id AND c.month <= $as_of
+FROM instalments c
 LEFT JOIN monthly_payments p
-    ON p.customer_id = a.customer_id AND p.payment_month = c.month AND p.country = 'kenya'
+    ON p.customer_id = c.customer_id AND p.payment_month = c.month AND p.country = 'kenya'
 LEFT JOIN device_telemetry t
-    ON t.customer_id = a.customer_id AND t.device_timestamp_month = c.month AND t.country = 'kenya'
+    ON t.customer_id = c.customer_id AND t.device_timestamp_month = c.month AND t.country = 'kenya'

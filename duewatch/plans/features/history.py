@@ -121,6 +121,6 @@ def all_account_features(
         after=1,
         totals={"months_active": F.lit(1)},
     )
-    return history.apply(instalments, credit.groupBy("customer_id").count()).select(
+    return history.apply(instalments).select(
         *ROW_KEY, "account_id", "expected_date", *ALL_ACCOUNT_FEATURES, "months_active", LABEL
     )

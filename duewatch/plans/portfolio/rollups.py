@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.config import REGION
@@ -11,6 +11,7 @@ from duewatch.functions.repayment import late_payment
 from duewatch.functions.values import money_total, total
 from duewatch.operators import devices
 from duewatch.operators.cleaning import with_values_in
+from duewatch.operators.panel import MONTH_KEY
 from duewatch.sources.schemas import CREDIT_HISTORY, DEVICE_TELEMETRY
 from duewatch.sources.tables import read_table
 
@@ -18,17 +19,29 @@ from duewatch.sources.tables import read_table
 def monthly_credit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer owed, paid and had open per month over all accounts, and how late.
 
-    Spark's exact median keeps a count per distinct value and merges those counts across tasks.
-    Lateness is a whole number of days, so that stays small however many instalments a month has.
+    Instalments are first reduced to one row per number of days late. The exact median is read off
+    those counts, so a month with any number of instalments is never held in one place.
     """
     credit = read_table(spark, data_dir, CREDIT_HISTORY)
     amounts = ("expected_amount", "final_amount_paid", "total_balance")
-    return (
+    by_lateness = (
         with_values_in(credit, "customer_id", "expected_date")
-        .groupBy("customer_id", month_of("expected_date").alias("month"))
+        .groupBy("customer_id", month_of("expected_date").alias("month"), "days_late")
+        .agg(F.count("days_late").alias("times"), *(F.sum(name).alias(name) for name in amounts))
+    )
+    in_order = Window.partitionBy(*MONTH_KEY).orderBy("days_late")
+    so_far, overall = (
+        F.sum("times").over(in_order.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
+    # One value covers the halfway point, or two meet there.
+    is_middle = (overall / 2).between(so_far - F.col("times"), so_far)
+    return (
+        by_lateness.withColumn("middle", F.when(is_middle, F.col("days_late")))
+        .groupBy(*MONTH_KEY)
         .agg(
             *(money_total(name).alias(name) for name in amounts),
-            F.median("days_late").alias("median_days_late"),
+            F.avg("middle").alias("median_days_late"),
         )
         .withColumn("late_payment", late_payment(F.col("total_balance")))
     )

@@ -33,7 +33,7 @@ def research_model_study(
     splits: Splits = SPLITS,
     boosting: Boosting = STANDARD,
 ) -> DataFrame:
-    """Fit a model on the tenure-scaled features and judge it from every angle.
+    """Fit a model on the tenure-scaled features and measure it from every angle.
 
     Reports the error tree by tree, AUC, precision and recall, default rates by segment and decile
     and, for the test split, gains, outreach groups and capture rate. Returns all scored rows.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from duewatch.config import AS_OF, BATCH, EXPORT, LABEL, SCORE, SPLITS, Policy, Splits
 from duewatch.functions.dates import up_to, within
-from duewatch.model.ensemble import TreeEnsemble, load_model, save_model
+from duewatch.model.ensemble import TreeEnsemble, load_model, require_replaceable, save_model
 from duewatch.model.scoring import error_history, with_scores
 from duewatch.model.training import STANDARD, Boosting, fit_model
 from duewatch.months import MonthLike, MonthRange, previous_month, shift_month
@@ -39,6 +39,7 @@ def fit_and_save(
 ) -> TreeEnsemble:
     """Fit on the train split and save. The reloaded model is returned, to be the one measured."""
     spark = split_rows.sparkSession
+    require_replaceable(spark, model_path)
     save_model(spark, fit_model(only(split_rows, "train"), features, boosting), model_path)
     log.info("saved the model to %s", model_path)
     return load_model(spark, model_path)
@@ -134,7 +135,7 @@ def walk_forward_retraining(
     splits: Splits = SPLITS,
     boosting: Boosting = STANDARD,
 ) -> DataFrame:
-    """Replay quarterly retraining, to judge whether it would beat a model left alone.
+    """Replay quarterly retraining, to see whether it would beat a model left alone.
 
     The first fold starts with the validation period and each further one a quarter later. A fold
     learns from all months before its start and scores its own three. Folds are fitted side by side.

@@ -73,6 +73,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_apart(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Refuse to write copies of tables into the very folder from which they are being read."""
+    folders = (_locate(spark, folder) for folder in (data_dir, output_dir))
+    source, target = (file_system.makeQualified(place).toString() for file_system, place in folders)
+    if source == target:
+        raise ValueError(f"the output would replace the input tables in {data_dir}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

@@ -101,8 +101,10 @@ def instalment(customer_id: int, due: date | None, **changes: object) -> dict:
     }
 
 
-def random_trees(rng: random.Random, features: Sequence[str] = FEATURES, trees: int = 12) -> list[dict]:
-    """A model with gaps in its ids, shuffled nodes, a lone leaf and features used twice on a path."""
+def random_trees(
+    rng: random.Random, features: Sequence[str] = FEATURES, trees: int = 12
+) -> list[dict]:
+    """A model with gaps in its ids, shuffled nodes, a lone leaf and features twice on a path."""
 
     def grow(depth: int, ids: count) -> list[dict]:
         node = {"node_id": next(ids), "cover": rng.uniform(1, 50)}
@@ -133,7 +135,8 @@ def awkward_book(seed: int = 7, customers: int = 60) -> Book:
         if rng.random() < 0.6:
             spelling = rng.choice(["{}", "{}", " {} ", "00{}"]).format(customer_id)
             book[schemas.CUSTOMER_REQUESTS].append({"customerid": spelling})
-    due = {(r["customer_id"], r["expected_date"].replace(day=1)) for r in book[schemas.CREDIT_HISTORY]}
+    credit = book[schemas.CREDIT_HISTORY]
+    due = {(row["customer_id"], row["expected_date"].replace(day=1)) for row in credit}
     for customer_id, month in sorted(due):
         _add_month(book, rng, customer_id, month)
     book[schemas.CUSTOMER_REQUESTS] += [{"customerid": text} for text in [*BROKEN_IDS, "1", "999"]]

@@ -13,7 +13,6 @@ from duewatch.months import MonthRange, shift_month
 from duewatch.operators import features
 from duewatch.operators.features import FEATURES
 from duewatch.operators.ordering import MAX_WINDOW_ROWS_SETTING
-from duewatch.operators.panel import panel_sizes
 from duewatch.plans.definitions import sql_definition
 from duewatch.sources.schemas import ACCOUNTS, CREDIT_HISTORY, DEVICE_TELEMETRY, MONTHLY_PAYMENTS
 from duewatch.sources.tables import read_sources
@@ -118,10 +117,8 @@ def test_an_account_without_credit_shows_in_the_panel_only(spark, small_book, hi
 
 def test_the_batch_scores_the_last_labelled_row_and_exports_the_very_last(spark, small_book):
     sources = read_sources(spark, small_book)
-    batch, export = (
-        dict(rows_of(features.feature_snapshot(sources, p, "2026-03").select("customer_id", "month")))
-        for p in (BATCH, EXPORT)
-    )
+    snapshots = (features.feature_snapshot(sources, p, "2026-03") for p in (BATCH, EXPORT))
+    batch, export = (dict(rows_of(rows.select("customer_id", "month"))) for rows in snapshots)
     assert (batch[1], export[1]) == (date(2026, 2, 1), date(2026, 3, 1))
     assert 2 in export and 2 not in batch
 
@@ -134,7 +131,7 @@ def test_the_due_date_comes_from_beyond_the_cutoff(spark, small_book):
 
 def test_a_newer_record_abroad_drops_a_customer_from_the_study_only(spark, small_book):
     assert column(records(plans.latest_account(spark, small_book)), 6, "account_id") == [600]
-    assert column(records(plans.latest_account_any_region(spark, small_book)), 6, "account_id") == []
+    assert plans.latest_account_any_region(spark, small_book).where("customer_id = 6").isEmpty()
     abroad = plans.latest_account(spark, small_book, policy=replace(BATCH, region="uganda"))
     assert rows_of(abroad.select("account_id")) == [(601,)]
 
@@ -150,18 +147,13 @@ def test_tenure_counts_future_instalments_and_scales_the_long_ratio_twice(spark,
 def test_one_pass_gives_the_same_snapshots_as_separate_runs(spark, book, policy):
     sources, months = read_sources(spark, book), MonthRange.of("2025-12", "2026-01")
     columns = ["customer_id", "month", *FEATURES]
-    together = rows_of(features.feature_snapshots(sources, policy, months).select("as_of", *columns))
+    snapshots = features.feature_snapshots(sources, policy, months)
+    together = rows_of(snapshots.select("as_of", *columns))
     for month in months:
         alone = rows_of(features.feature_snapshot(sources, policy, month).select(*columns))
         assert [row[1:] for row in together if row[0] == month] == alone
 
 
-def test_the_size_estimate_is_never_below_a_historys_length(spark, book):
-    bounds = dict(rows_of(panel_sizes(read_sources(spark, book))))
-    for row in records(run_sql(book, sql_definition("repayment_features"))):
-        assert row["row_no"] <= bounds.get(row["customer_id"], 1)
-
-
 @pytest.mark.parametrize(
     "job", ["repayment_features", "research_features", "all_account_features", "scoring_backfill"]
 )

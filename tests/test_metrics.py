@@ -140,8 +140,9 @@ def test_calibration_is_fitted_on_validation_and_checked_on_test(spark, book):
 
     checked = records(plans.calibration_check(spark, book))
     assert len(checked) == 3
+    test_cases = [case for case in cases if case["dataset"] == "test"]
     for row in checked:
-        own = [c for c in cases if (c["dataset"], c["risk_segment"]) == ("test", row["risk_segment"])]
+        own = [case for case in test_cases if case["risk_segment"] == row["risk_segment"]]
         scores = np.clip([case[SCORE] for case in own], 0.000001, 0.999999)
         corrected = 1 / (1 + math.exp(-fit.intercept) * (1 / scores - 1) ** fit.slope)
         assert row["avg_calibrated"] == pytest.approx(corrected.mean())

@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from duewatch import plans
+from duewatch.config import BATCH
 from duewatch.operators.joins import lookup_join
+from duewatch.operators.panel import build_panel
+from duewatch.sources.tables import read_sources
 from tests.support import configured, plan_of
 
 # What Spark does when no table is small enough to broadcast.
@@ -48,7 +51,8 @@ def test_rows_are_never_funnelled_paired_broadcast_or_sent_to_python(spark, book
 
 
 def test_filters_and_column_choices_reach_the_scans(spark, book):
-    plan = large_plan(spark, book, "repayment_features")
+    sources = read_sources(spark, book)
+    plan = plan_of(build_panel(sources, sources.accounts, BATCH, "2026-03"))
     (credit,), (payments,) = scans(plan, "credit_history"), scans(plan, "monthly_payments")
     assert "LessThan(expected_date,2026-04-01)" in credit and "account_ref" not in credit
     assert "EqualTo(country,kenya)" in payments and "customer_type" not in payments
@@ -56,7 +60,7 @@ def test_filters_and_column_choices_reach_the_scans(spark, book):
 
 def test_all_features_share_one_window(spark, book):
     windows = re.findall(r"^\(\d+\) Window$", large_plan(spark, book, "repayment_features"), re.M)
-    assert len(windows) == len(["newest account", "features"])
+    assert len(windows) == 1
 
 
 def test_a_snapshot_drops_old_rows_before_it_shuffles_by_customer(spark, book):

@@ -49,6 +49,12 @@ def test_features_can_be_built_from_a_landed_extract(spark, book, tmp_path):
     assert_same_rows(plans.repayment_features(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("job", [plans.extract_sources, plans.clean_sources])
+def test_copies_never_land_on_top_of_their_originals(spark, book, job):
+    with pytest.raises(ValueError, match="replace the input"):
+        job(spark, book, output_dir=f"file:{book}/")
+
+
 def test_cleaning_drops_valueless_columns_but_keeps_blank_ones(spark, tmp_path):
     schema = "nothing string, nans double, blanks string, `odd.name` double"
     raw = frame(spark, schema, [(None, math.nan, "", 1.0), (None, None, "", math.nan)])
@@ -86,6 +92,7 @@ def test_customer_estimates_stay_within_three_percent(spark, book, scale):
         for table, day in ACTIVITY_DATES.items()
         for layout in ("%Y-%m", "%Y", "all")
     )
-    exact, estimated = rows_of(run_sql(data, counts)), rows_of(plans.approx_distinct_customers(spark, data))
+    exact = rows_of(run_sql(data, counts))
+    estimated = rows_of(plans.approx_distinct_customers(spark, data))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.03)

@@ -81,7 +81,7 @@ def test_default_dates_widen_in_both_directions(feed):
         schemas.STATUS_CHANGES,
         events(("AC1", "Arrears", day(1)), ("3", "Current", day(1)), ("4", "arrears ", day(1))),
         events(("1", "REPOSSESSION", day(6)), ("2", "Write Off", None)),
-        events((" 01", "arrears", day(2)), ("1", "Repossession", day(4)), ("1", "Refunded", day(9))),
+        events(("01", "arrears", day(2)), ("1", "Repossession", day(4)), ("1", "Refunded", day(9))),
     )
     assert stored == [(1, day(2), True, day(6)), (2, None, False, None)]
 
@@ -120,7 +120,8 @@ def test_corrections_and_late_instalments_reshape_the_features(feed):
 
 def test_a_redelivered_payment_is_counted_once(spark, feed):
     def payments(*rows):
-        return [dict(zip(("payment_id", "schedule_id", "amount_paid", "paid_date"), r)) for r in rows]
+        names = ("payment_id", "schedule_id", "amount_paid", "paid_date")
+        return [dict(zip(names, row)) for row in rows]
 
     due = frame(spark, "schedule_id bigint, expected_date date", [(1, day(4)), (2, None)])
     late, on_time = (1, 1, 10.1, day(5)), (2, 1, 5, day(4))

@@ -134,7 +134,8 @@ def auc_of(rows: list[dict]) -> float:
 def test_held_out_rows_are_ranked_better_than_by_lateness(runs, data, job, source, first, last):
     history = records(run_sql(data, sql_definition(source)))
     dated = [row for row in history if row["month"] and row[LABEL] is not None]
-    expected, found = keyed([r for r in dated if first <= r["month"] <= last]), keyed(runs[job].rows)
+    expected = keyed([row for row in dated if first <= row["month"] <= last])
+    found = keyed(runs[job].rows)
     assert {k: row[LABEL] for k, row in found.items()} == {k: r[LABEL] for k, r in expected.items()}
 
     later = {key: row for key, row in expected.items() if row["month"] >= date(2025, 9, 1)}
@@ -179,7 +180,7 @@ def test_later_months_have_no_influence_on_a_fit(spark, runs, data, tmp_path):
 def test_a_freshly_trained_model_exports_what_it_would_as_a_saved_one(spark, runs, data):
     run = runs["train_and_predict"]
     again = records(plans.predict_to_csv(spark, data, model_path=str(run.folder / "model")))
-    own_account = "(SELECT * FROM credit_history JOIN $latest_account USING (customer_id, account_id))"
+    own_account = "(FROM credit_history JOIN $latest_account USING (customer_id, account_id))"
     due = records(run_sql(data, sql_definition("next_due_date", instalments=own_account)))
     due_dates = {row["customer_id"]: row["expected_date"] for row in due}
     assert {row["customer_id"]: row for row in run.rows} == {
@@ -215,7 +216,8 @@ def test_the_forecast_scores_the_first_row_of_each_customers_latest_month(runs,
     assert set(forecast) == {first_rows[row["customer_id"], row["month"]] for row in population}
 
     was_late = {key for key in forecast if (history[key]["days_late_last_month"] or 0) >= 30}
-    late, others = ([forecast[k]["risk_score"] for k in ks] for ks in (was_late, forecast.keys() - was_late))
+    late = [forecast[key]["risk_score"] for key in was_late]
+    others = [forecast[key]["risk_score"] for key in forecast.keys() - was_late]
     assert fmean(late) > fmean(others)
     assert all(row["reach_out"] == (row["risk_segment"] != "Low") for row in run.rows)
     assert keyed(run.report("contact_list")) == keyed([r for r in run.rows if r["reach_out"]])
