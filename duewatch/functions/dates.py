@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,4 +39,4 @@ def business_time(instant: Column | str, utc_offset: timedelta = BUSINESS_UTC_OF
 
 def clock_time(text: str) -> Column:
     """A literal time without a zone, as load and run times are stored."""
-    return F.lit(text).cast("timestamp_ntz")
+    return F.lit(datetime.fromisoformat(text).isoformat()).cast("timestamp_ntz")

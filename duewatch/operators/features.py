@@ -133,7 +133,7 @@ def feature_snapshot(sources: Sources, policy: Policy, as_of: MonthLike) -> Data
     ending = top_rows(panel, ["customer_id"], newest_first, place + LOOKBACK, "_from_end")
     window = Window.partitionBy("customer_id").orderBy(F.desc("_from_end"))
     return (
-        with_indicators(ending, policy)
+        history_rows(ending, policy, "_from_end")
         .withColumns(feature_columns(window))
         .where(F.col("_from_end") == place)
         .drop("_from_end")

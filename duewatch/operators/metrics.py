@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duewatch.config import BANDS, CLASS_THRESHOLD, LABEL, SCORE, RiskBands
 from duewatch.functions.dates import month_label
 from duewatch.functions.risk import is_contacted, predicted_class
+from duewatch.functions.values import flag
 from duewatch.operators.ordering import BLOCK, block_per_task, in_blocks, running_totals
 from duewatch.operators.splits import class_count_columns
 
@@ -60,6 +61,20 @@ def sketched_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return _ordered_pairs(per_score, group, SCORE).select(*by, "classes.*", auc.alias("auc"))
 
 
+def scorecard(scored: DataFrame, by: str, bands: RiskBands = BANDS) -> DataFrame:
+    """Per group its size, mean score, exact AUC, and the share of defaults that outreach covers."""
+    caught = flag(is_contacted(F.col(SCORE), bands) & (F.col(LABEL) == 1))
+    size = F.col("positives") + F.col("negatives")
+    return exact_auc(scored, [by], sums={"score_sum": F.col(SCORE), "caught": caught}).select(
+        by,
+        size.alias("row_count"),
+        "positives",
+        (F.col("score_sum") / size).alias("avg_probability"),
+        "auc",
+        F.try_divide("caught", "positives").alias("capture_rate"),
+    )
+
+
 def class_report(
     scored: DataFrame, by: Sequence[str], threshold: float = CLASS_THRESHOLD
 ) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duewatch.operators.joins import lookup_join
+from duewatch.session import SHUFFLE_PARTITIONS
 from duewatch.workspace import materialize
 
 MAX_WINDOW_ROWS_SETTING = "spark.duewatch.maxWindowRows"
 MAX_WINDOW_ROWS = 50_000
-# Up to this many long histories are named in a filter; more are picked out by a join.
-MAX_LISTED_KEYS = 10_000
+# Up to this many keys of long histories are broadcast; more are joined through a shuffle.
+MAX_BROADCAST_KEYS = 100_000
 
 BLOCK = "_block"
 ROW_NO = "row_no"
@@ -29,8 +30,8 @@ Order = Sequence[Column | str]
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
     """Keep each key's first ``n`` rows, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every task before the shuffle too, so a key of any size contributes
-    at most ``n`` rows per input partition.
+    Spark applies a limit of up to 1,000 in every task before the shuffle too, so a key of any
+    size contributes at most ``n`` rows per input partition.
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, number).where(F.col(rank) <= n)
@@ -52,7 +53,7 @@ def in_blocks(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
 
 def block_per_task(blocks: DataFrame) -> DataFrame:
     """Prepare for a window within blocks, whose own hashing would heap several onto one task."""
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(blocks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return blocks.repartitionById(tasks, BLOCK)
 
 
@@ -121,19 +122,17 @@ class HistoryWindow:
         limit = int(rows.sparkSession.conf.get(MAX_WINDOW_ROWS_SETTING, str(MAX_WINDOW_ROWS)))
         rows = materialize(rows)
         long_keys = rows.groupBy(self.key).count().where(F.col("count") > limit).select(self.key)
-        listed = [row[0] for row in long_keys.take(MAX_LISTED_KEYS + 1)]
-        if not listed:
+        long_count = long_keys.count()
+        if not long_count:
             return self._whole(rows)
 
+        long_keys = materialize(long_keys)
+        if long_count <= MAX_BROADCAST_KEYS:
+            long_keys = F.broadcast(long_keys)
         # A row's place in the checkpoint breaks ties, and is the same if a task has to run again.
         untied = rows.withColumn("_tie", F.monotonically_increasing_id())
-        if len(listed) <= MAX_LISTED_KEYS:
-            is_long = F.col(self.key).isin(listed)
-            short, long = rows.where(~is_long), untied.where(is_long)
-        else:
-            long_keys = materialize(long_keys)
-            short = lookup_join(rows, long_keys, [self.key], "left_anti")
-            long = lookup_join(untied, long_keys, [self.key], "left_semi")
+        long = lookup_join(untied, long_keys, [self.key], "left_semi")
+        short = lookup_join(rows, long_keys, [self.key], "left_anti")
         piece_rows = max(limit, self.before, self.after, 1)
         return self._whole(short).unionByName(self._in_pieces(long, piece_rows))
 

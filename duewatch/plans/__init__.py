@@ -31,6 +31,7 @@ from duewatch.plans.evaluation.saved_model import (
     compare_importances,
     evaluation_history,
     gain_importance,
+    model_comparison,
     saved_model_backtest,
     shap_values,
     shap_values_background,
@@ -144,6 +145,7 @@ __all__ = [
     "latest_account",
     "latest_account_any_region",
     "missed_defaults",
+    "model_comparison",
     "monthly_credit_rollup",
     "monthly_refresh",
     "monthly_scoring_batch",

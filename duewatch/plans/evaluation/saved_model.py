@@ -6,20 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.config import AS_OF, BATCH, LABEL, SCORE, SPLITS, Policy, Splits
-from duewatch.functions.risk import is_contacted
-from duewatch.functions.values import flag
 from duewatch.model.ensemble import read_nodes
 from duewatch.model.scoring import error_history, with_scores
 from duewatch.model.shapley import contributions
 from duewatch.months import MonthLike
 from duewatch.operators.cleaning import with_values_in
-from duewatch.operators.features import ROW_KEY
-from duewatch.operators.metrics import exact_auc
+from duewatch.operators.features import ROW_KEY, feature_snapshots
+from duewatch.operators.metrics import scorecard
+from duewatch.operators.outcomes import PREDICTION_KEY
 from duewatch.operators.splits import only, split_by_time
+from duewatch.plans.evaluation.outcomes import read_cases
 from duewatch.plans.locations import saved_model
 from duewatch.plans.training.datasets import labelled_features
 from duewatch.sources.schemas import MODEL_TREES
-from duewatch.sources.tables import table_path
+from duewatch.sources.tables import read_sources, table_path
 from duewatch.workspace import materialize
 
 
@@ -34,17 +34,28 @@ def saved_model_backtest(
     """The model's AUC, mean score and capture rate had it been in use in each past month."""
     rows = labelled_features(spark, data_dir, as_of, policy)
     scored = with_scores(rows, saved_model(spark, data_dir, model_path))
-    caught = flag(is_contacted(F.col(SCORE), policy.bands) & (F.col(LABEL) == 1))
-    monthly = exact_auc(scored, ["month"], sums={"score_sum": F.col(SCORE), "caught": caught})
-    size = F.col("positives") + F.col("negatives")
-    return monthly.select(
-        "month",
-        size.alias("row_count"),
-        "positives",
-        (F.col("score_sum") / size).alias("avg_probability"),
-        "auc",
-        F.try_divide("caught", "positives").alias("capture_rate"),
-    )
+    return scorecard(scored, "month", policy.bands)
+
+
+def model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_path: str | None = None,
+    policy: Policy = BATCH,
+    splits: Splits = SPLITS,
+) -> DataFrame:
+    """Whether a saved model beats the scores that were really issued in the test period.
+
+    Both are measured on just those customer-months that both score and that have an outcome.
+    """
+    snapshots = feature_snapshots(read_sources(spark, data_dir), policy, splits.test)
+    replayed = snapshots.withColumn("prediction_month", F.add_months("as_of", 1))
+    issued = read_cases(spark, data_dir, splits, "test").withColumnRenamed(SCORE, "issued")
+    model = saved_model(spark, data_dir, model_path)
+    both = with_scores(replayed.join(issued, PREDICTION_KEY), model)
+    rivals = both.unpivot(LABEL, ["issued", F.col(SCORE).alias("saved_model")], "scores", SCORE)
+    return scorecard(rivals, "scores", policy.bands)
 
 
 def evaluation_history(

@@ -1,12 +1,4 @@
--- The saved model's AUC, mean score and capture rate per month of labelled history.
-SELECT month, count(*) AS row_count, sum(par30_next_month)::BIGINT AS positives,
-       avg(par30_probability) AS avg_probability,
-       (sum(mean_rank * par30_next_month) - positives * (positives + 1) / 2)
-           / nullif(positives * (row_count - positives), 0) AS auc,
-       count(*) FILTER (par30_next_month = 1 AND risk_segment <> 'Low') / nullif(positives, 0)
-           AS capture_rate
-FROM (SELECT *, (rank() OVER by_score + count(*) OVER by_score) / 2 AS mean_rank
-      FROM $scored_history
-      WHERE par30_next_month IS NOT NULL
-      WINDOW by_score AS (PARTITION BY month ORDER BY par30_probability))
-GROUP BY month
+-- The saved model's scorecard per month of labelled history.
+-- set group = month
+-- set labelled_scores = (SELECT * FROM $scored_history WHERE par30_next_month IS NOT NULL)
+SELECT * FROM $scorecard

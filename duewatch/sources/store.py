@@ -113,7 +113,7 @@ class Store:
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
         if self._is_pending():
-            raise RuntimeError(f"a write to {self.path} was interrupted; run its job again")
+            raise RuntimeError(f"a write to {self.path} is under way or was interrupted")
         return self._scan().select(*self.layout.columns)
 
     def prepare(self, rows: DataFrame) -> Callable[[], None]:

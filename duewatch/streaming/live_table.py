@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from duewatch.sources.schemas import Table
+from duewatch.session import SHUFFLE_PARTITIONS, configured
+from duewatch.sources.schemas import Table, ddl, require_columns
 from duewatch.sources.store import Layout, Merge, Store
 from duewatch.workspace import join_path
 
@@ -18,13 +19,15 @@ FILES_PER_BATCH = 1_000
 def read_stream(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Follow the Parquet files of a table as they land in a folder.
+    """Follow the Parquet files that land in a folder, under the table's declared schema.
 
-    The files already there are checked against the table's declaration, so there must be one.
+    If some are there already, they are checked for missing columns first.
     """
-    landed = spark.read.parquet(folder).schema
-    reader = spark.readStream.schema(landed).option("maxFilesPerTrigger", files_per_batch)
-    return table.conform(reader.parquet(folder))
+    schema = ddl(table.columns)
+    if not spark.read.schema(schema).parquet(folder).isEmpty():
+        require_columns(spark.read.parquet(folder), table.required, f"the stream in {folder}")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,8 @@ class LiveTable:
         summarise: Reduces a batch to one row per key, if the stream does not already.
         merge: Combines stored rows with a summarised batch; by default the batch's rows win.
         bookkeeping: Stored columns that only merging needs and :meth:`read` leaves out.
+        state_partitions: Into how many parts Spark divides any state of its own. This is fixed by
+            the first start, and by default is the session's number of shuffle partitions.
     """
 
     changes: DataFrame
@@ -50,6 +55,7 @@ class LiveTable:
     summarise: Callable[[DataFrame], DataFrame] | None = None
     merge: Merge | None = None
     bookkeeping: tuple[str, ...] = ()
+    state_partitions: int | None = None
 
     @property
     def store(self) -> Store:
@@ -58,13 +64,15 @@ class LiveTable:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume the stream: at an interval such as ``"5 minutes"``, or until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.changes.writeStream.outputMode("update")
             .trigger(**trigger)
             .foreachBatch(lambda batch, _: self.take_in(batch))
             .option("checkpointLocation", join_path(self.folder, "progress"))
-            .start()
         )
+        settings = {SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        with configured(self.changes.sparkSession, settings):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has landed since the last run, stop, and return the table."""

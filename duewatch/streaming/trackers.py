@@ -26,7 +26,7 @@ from duewatch.sources.store import Layout, Merge
 from duewatch.streaming.live_table import LiveTable
 
 # Folders per stored table. Choose about one per gigabyte that the table is expected to reach.
-BUCKETS = 4
+BUCKETS = 64
 
 
 def track_latest_accounts(
@@ -115,7 +115,9 @@ def track_account_features(
     return _track_recent(versions, LOOKBACK + 1, shown, folder, buckets)
 
 
-def track_daily_collections(payments: DataFrame, schedules: DataFrame, folder: str) -> LiveTable:
+def track_daily_collections(
+    payments: DataFrame, schedules: DataFrame, folder: str, state_partitions: int | None = None
+) -> LiveTable:
     """Money collected per day, with the part that matched no schedule or came PAR30-late.
 
     Sums are not safe against repeats, so here Spark's state store holds the totals and the id of
@@ -134,7 +136,8 @@ def track_daily_collections(payments: DataFrame, schedules: DataFrame, folder: s
         F.count_if(is_late).alias("par30_payments"),
         money_total(F.when(is_late, F.col("amount_paid"))).alias("par30_amount"),
     )
-    return LiveTable(totals, Layout(dict(totals.dtypes), ("paid_date",)), folder)
+    layout = Layout(dict(totals.dtypes), ("paid_date",))
+    return LiveTable(totals, layout, folder, state_partitions=state_partitions)
 
 
 def _summarise_both(summarise: Callable[[DataFrame], DataFrame]) -> Merge:

@@ -14,10 +14,11 @@ from duewatch.operators import features
 from duewatch.operators.features import FEATURES
 from duewatch.operators.ordering import MAX_WINDOW_ROWS_SETTING
 from duewatch.plans.definitions import sql_definition
+from duewatch.session import configured
 from duewatch.sources.schemas import ACCOUNTS, CREDIT_HISTORY, DEVICE_TELEMETRY, MONTHLY_PAYMENTS
 from duewatch.sources.tables import read_sources
 from tests.books import account, instalment, write_tables
-from tests.support import MANY_TASKS, assert_same_rows, configured, records, rows_of, run_sql
+from tests.support import MANY_TASKS, assert_same_rows, records, rows_of, run_sql
 
 # A customer who pays ever later and then stops: due, expected, paid, days late, balance, received.
 SLIPPING = [

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from duewatch.config import ENQUIRY
 from duewatch.functions import repayment, risk, values
 from duewatch.functions.dates import business_time
+from duewatch.session import configured
 from tests.books import BROKEN_IDS
-from tests.support import configured, frame
+from tests.support import frame
 
 
 def evaluate(spark, data_type, inputs, function) -> list:

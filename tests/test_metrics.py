@@ -13,7 +13,8 @@ from duewatch import plans
 from duewatch.config import LABEL, SCORE
 from duewatch.operators import calibration, metrics, quantiles
 from duewatch.plans.definitions import sql_definition
-from tests.support import MANY_TASKS, configured, frame, pairwise_auc, records, rows_of, run_sql
+from duewatch.session import configured
+from tests.support import MANY_TASKS, frame, pairwise_auc, records, rows_of, run_sql
 
 
 def drawn(draw, size: int = 1500) -> list[tuple[float, int]]:

@@ -11,8 +11,9 @@ from duewatch import plans
 from duewatch.config import BATCH
 from duewatch.operators.joins import lookup_join
 from duewatch.operators.panel import build_panel
+from duewatch.session import configured
 from duewatch.sources.tables import read_sources
-from tests.support import configured, plan_of
+from tests.support import plan_of
 
 # What Spark does when no table is small enough to broadcast.
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -13,6 +13,7 @@ from duewatch.plans.definitions import sql_definition
 from duewatch.plans.locations import feature_store, prediction_history, prediction_store
 from duewatch.sources.files import read_csv
 from duewatch.sources.schemas import ACCOUNTS, CREDIT_HISTORY, SCORE_ARCHIVE
+from duewatch.sources.tables import read_table
 from tests.books import account, instalment, write_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -38,6 +39,17 @@ def test_a_run_fills_both_stores_and_they_serve_later_jobs(spark, book, tmp_path
     assert_same_rows(segments, predictions.select(*segments.columns))
 
 
+def test_runs_can_be_collected_into_a_history(spark, book, tmp_path):
+    path = str(tmp_path / "score_archive.parquet")
+    runs = {
+        as_of: plans.monthly_scoring_batch(spark, book, as_of=as_of, history_path=path)
+        for as_of in ("2026-02", "2026-03", "2026-03")
+    }
+    columns = ["customer_id", "prediction_month", "par30_probability"]
+    history = read_table(spark, str(tmp_path), SCORE_ARCHIVE).select(*columns)
+    assert_same_rows(history, runs["2026-02"].union(runs["2026-03"]).select(*columns))
+
+
 def test_one_customer_gets_the_answer_they_would_in_a_list(spark, book):
     answers = defined(book, "score_requested_customers")
     for found in (True, False):

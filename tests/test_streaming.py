@@ -52,6 +52,17 @@ def feed(spark, tmp_path, monkeypatch):
     return run
 
 
+def test_a_stream_may_start_empty_but_not_on_files_that_lack_a_column(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    events = streaming.read_stream(spark, str(inbox), schemas.STATUS_CHANGES)
+    assert streaming.track_defaults(events, str(tmp_path / "live")).catch_up().isEmpty()
+
+    write_rows(inbox / "wrong.parquet", schemas.CUSTOMER_REQUESTS, [{"customerid": "1"}])
+    with pytest.raises(schemas.SchemaError, match="status_date"):
+        streaming.read_stream(spark, str(inbox), schemas.STATUS_CHANGES)
+
+
 def test_an_older_account_record_never_displaces_a_newer_one(feed):
     old, new = (datetime(2026, month, 1, tzinfo=timezone.utc) for month in (1, 2))
     stored = feed(
