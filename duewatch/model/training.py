@@ -28,6 +28,9 @@ from duewatch.workspace import join_path, materialize, new_folder
 
 BEYOND_ANY_VALUE = 1e30
 
+# Values closer than this count as one, so that no split separates mere floating-point error.
+RESOLUTION = 2.0**-26
+
 # The logistic loss curves by at most this much per unit of weight. It converts thresholds on
 # curvature-weighted leaves and gains into the plain weights and variances that MLlib uses.
 MAX_CURVATURE = 0.25
@@ -116,11 +119,11 @@ def fit_classifier(
 
 def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add MLlib's ``features`` vector: each feature with missing values low, then high."""
-    copies = {
-        f"_{name}_{side}": F.coalesce(nan_to_null(F.col(name).cast("double")), F.lit(filler))
-        for name in features
-        for side, filler in (("low", -BEYOND_ANY_VALUE), ("high", BEYOND_ANY_VALUE))
-    }
+    copies = {}
+    for name in features:
+        value = F.rint(nan_to_null(F.col(name).cast("double")) / RESOLUTION) * RESOLUTION
+        copies[f"_{name}_low"] = F.coalesce(value, F.lit(-BEYOND_ANY_VALUE))
+        copies[f"_{name}_high"] = F.coalesce(value, F.lit(BEYOND_ANY_VALUE))
     assembler = VectorAssembler(inputCols=list(copies), outputCol="features")
     return assembler.transform(rows.withColumns(copies)).drop(*copies)
 

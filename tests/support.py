@@ -26,8 +26,11 @@ def sample_data(scale: str) -> str:
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run a query in DuckDB with the folder's tables visible under their names."""
-    with duckdb.connect() as connection:
+    """Run a query in DuckDB with the folder's tables visible under their names.
+
+    One thread is enough, and avoids a race in DuckDB 2.0's joins over dictionary-encoded files.
+    """
+    with duckdb.connect(config={"threads": 1}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")

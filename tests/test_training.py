@@ -80,6 +80,13 @@ def test_training_needs_both_classes(spark, labels):
         training.fit_model(rows, ["a", "b"], SHORT)
 
 
+def test_no_split_rests_on_floating_point_error(spark):
+    almost_equal = [(n, 1, 0.1 + 0.2 if n % 2 else 0.3, 0.0, n % 2) for n in range(400)]
+    rows = frame(spark, SCHEMA, almost_equal)
+    model = training.fit_model(rows, ["a", "b"], SHORT)
+    assert len({row[SCORE] for row in records(with_scores(rows, model))}) == 1
+
+
 def test_a_handful_of_rows_without_features_still_gives_probabilities(spark):
     rows = frame(spark, SCHEMA, [(1, 1, None, None, 0), (1, 2, None, 1.0, 1)])
     model = training.fit_model(rows, ["a", "b"], replace(SHORT, trees=12, row_sampling=0.3))
