@@ -1,7 +1,7 @@
 """Applying a model to a table.
 
-Written as a SQL expression, a few hundred trees outgrow what the JVM will compile and fall back to
-being interpreted. Whole-column NumPy operations on Arrow batches have no such cliff.
+Written as one SQL expression, a few hundred trees outgrow the largest method that the JVM accepts,
+and Spark gives up compiling the stage. Whole-column NumPy operations on Arrow batches are faster.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from duewatch.model.trees import FeatureBatch, running_margins
 from duewatch.sources.schemas import require_columns
 
 
-def model_inputs(rows: DataFrame, model: TreeEnsemble) -> list[Column]:
+def model_inputs(rows: DataFrame, model: TreeEnsemble) -> list[Column | str]:
     """The model's features as doubles, in its own order."""
     require_columns(rows, model.features, "the model's input")
-    return [F.col(name).cast("double").alias(name) for name in model.features]
+    types = dict(rows.dtypes)
+    return [n if types[n] == "double" else F.col(n).cast("double") for n in model.features]
 
 
 def with_scores(rows: DataFrame, model: TreeEnsemble, bands: RiskBands = BANDS) -> DataFrame:

@@ -93,16 +93,13 @@ def contributions(
         return pa.ListArray.from_arrays(offsets, sums.T.ravel())
 
     inputs = model_inputs(rows, model)
-    lines = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            value.alias("feature_value"),
-            F.col("_contributions")[index].alias("contribution"),
-        )
-        for index, (name, value) in enumerate(zip(model.features, inputs))
-    ]
-    explained = rows.withColumn("_contributions", explain(*inputs))
-    return explained.select(*keys, F.inline(F.array(*lines)), F.lit(base_value).alias("base_value"))
+    arrays = {
+        "feature": F.lit(list(model.features)),
+        "feature_value": F.array(*inputs),
+        "contribution": explain(*inputs),
+    }
+    lines = F.inline(F.arrays_zip(*arrays))
+    return rows.withColumns(arrays).select(*keys, lines, F.lit(base_value).alias("base_value"))
 
 
 def _paths(node: Tree, gates: dict[int, Gate]) -> Iterator[Path]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duewatch.config import Policy
 from duewatch.operators.cleaning import in_region, with_numeric_ids, with_values_in
-from duewatch.operators.joins import lookup_join
+from duewatch.operators.joins import key_filter, lookup_join
 from duewatch.operators.ordering import first_row
 
 ACCOUNT_KEY = ["customer_id", "account_id"]
@@ -60,8 +60,9 @@ def listed_customers(requests: DataFrame, column: str) -> DataFrame:
     return with_numeric_ids(ids, "customer_id").distinct()
 
 
-def of_customers(rows: DataFrame, customers: Customers) -> DataFrame:
-    """Keep the rows of some customers. A single id becomes a filter that reaches the scan."""
+def of_customers(customers: Customers, *tables: DataFrame) -> list[DataFrame]:
+    """Keep some customers' rows in each table. One id becomes a filter that reaches the scans."""
     if isinstance(customers, DataFrame):
-        return lookup_join(rows, customers, ["customer_id"], "left_semi")
-    return rows.where(F.col("customer_id") == customers)
+        wanted = key_filter(customers)
+        return [lookup_join(rows, wanted, ["customer_id"], "left_semi") for rows in tables]
+    return [rows.where(F.col("customer_id") == customers) for rows in tables]

@@ -8,7 +8,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.workspace import materialize
+
 KEY_HASH = "_key_hash"
+MAX_BROADCAST_KEYS = 500_000
+
+
+def key_filter(keys: DataFrame) -> DataFrame:
+    """Prepare a table of distinct ids for picking rows out of large tables.
+
+    The ids are computed once and counted. Few enough are broadcast, which spares each large table
+    a shuffle; any more are joined the ordinary way.
+    """
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -12,14 +12,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duewatch.operators.joins import lookup_join
+from duewatch.operators.joins import key_filter, lookup_join
 from duewatch.session import SHUFFLE_PARTITIONS
 from duewatch.workspace import materialize
 
 MAX_WINDOW_ROWS_SETTING = "spark.duewatch.maxWindowRows"
 MAX_WINDOW_ROWS = 50_000
-# Up to this many keys of long histories are broadcast; more are joined through a shuffle.
-MAX_BROADCAST_KEYS = 100_000
 
 BLOCK = "_block"
 ROW_NO = "row_no"
@@ -122,13 +120,10 @@ class HistoryWindow:
         limit = int(rows.sparkSession.conf.get(MAX_WINDOW_ROWS_SETTING, str(MAX_WINDOW_ROWS)))
         rows = materialize(rows)
         long_keys = rows.groupBy(self.key).count().where(F.col("count") > limit).select(self.key)
-        long_count = long_keys.count()
-        if not long_count:
+        if not long_keys.count():
             return self._whole(rows)
 
-        long_keys = materialize(long_keys)
-        if long_count <= MAX_BROADCAST_KEYS:
-            long_keys = F.broadcast(long_keys)
+        long_keys = key_filter(long_keys)
         # A row's place in the checkpoint breaks ties, and is the same if a task has to run again.
         untied = rows.withColumn("_tie", F.monotonically_increasing_id())
         long = lookup_join(untied, long_keys, [self.key], "left_semi")

@@ -36,7 +36,7 @@ def stored_segment_lookup(
 ) -> DataFrame:
     """The most recent segment of one or more customers, and whether each was ever scored."""
     requested = requested_customers(spark, data_dir, customers)
-    theirs = of_customers(stored_predictions(spark, data_dir, store_path), requested)
+    (theirs,) = of_customers(requested, stored_predictions(spark, data_dir, store_path))
     segment = risk_segment(F.col(SCORE), bands).alias("risk_segment")
     return answer_each(requested, current_predictions(theirs).select("customer_id", segment))
 

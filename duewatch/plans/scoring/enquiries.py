@@ -118,4 +118,4 @@ def explain_customers(
 
 
 def _sources_of(spark: SparkSession, data_dir: str, customers: Customers) -> Sources:
-    return Sources(*(of_customers(rows, customers) for rows in read_sources(spark, data_dir)))
+    return Sources(*of_customers(customers, *read_sources(spark, data_dir)))

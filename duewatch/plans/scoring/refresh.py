@@ -61,7 +61,7 @@ def incremental_feature_refresh(
 
     late_ids = (rows.where(is_late).select("customer_id") for rows in activity)
     customers = materialize(reduce(DataFrame.union, late_ids).distinct())
-    affected = Sources(*(of_customers(rows, customers) for rows in sources))
+    affected = Sources(*of_customers(customers, *sources))
 
     def replace_customers(stored: DataFrame, redone: DataFrame) -> DataFrame:
         return stored.join(customers, "customer_id", "left_anti").unionByName(redone)

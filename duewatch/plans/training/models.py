@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from duewatch.config import AS_OF, BATCH, EXPORT, LABEL, SCORE, SPLITS, Policy, Splits
 from duewatch.functions.dates import up_to, within
-from duewatch.model.ensemble import TreeEnsemble, load_model, require_replaceable, save_model
+from duewatch.model.ensemble import (
+    ModelError,
+    TreeEnsemble,
+    load_model,
+    require_replaceable,
+    save_model,
+)
 from duewatch.model.scoring import error_history, with_scores
 from duewatch.model.training import STANDARD, Boosting, fit_model
 from duewatch.months import MonthLike, MonthRange, previous_month, shift_month
@@ -40,9 +46,13 @@ def fit_and_save(
     """Fit on the train split and save. The reloaded model is returned, to be the one measured."""
     spark = split_rows.sparkSession
     require_replaceable(spark, model_path)
-    save_model(spark, fit_model(only(split_rows, "train"), features, boosting), model_path)
+    fitted = fit_model(only(split_rows, "train"), features, boosting)
+    save_model(spark, fitted, model_path)
+    reloaded = load_model(spark, model_path)
+    if reloaded != fitted:
+        raise ModelError(f"the model read back from {model_path} is not the one that was saved")
     log.info("saved the model to %s", model_path)
-    return load_model(spark, model_path)
+    return reloaded
 
 
 def report_quality(

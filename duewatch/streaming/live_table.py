@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duewatch.session import SHUFFLE_PARTITIONS, configured
@@ -14,6 +15,7 @@ from duewatch.sources.store import Layout, Merge, Store
 from duewatch.workspace import join_path
 
 FILES_PER_BATCH = 1_000
+BATCH_ID = "batch_id"
 
 
 def read_stream(
@@ -35,15 +37,15 @@ class LiveTable:
     """A stream and the stored table into which each of its batches is upserted.
 
     After a stop, Spark delivers the unfinished batch again. That is harmless as long as merging
-    the same rows twice changes nothing, which holds for every table in this package. None uses a
+    the same batch twice changes nothing, which holds for every table in this package. None uses a
     watermark, so no row is ever too late.
 
     Attributes:
         changes: The stream.
         layout: The stored table's definition.
         folder: Holds the table in ``table`` and the stream's progress in ``progress``.
-        summarise: Reduces a batch to one row per key, if the stream does not already.
-        merge: Combines stored rows with a summarised batch; by default the batch's rows win.
+        summarise: Reduces a batch, whose number is in ``batch_id``, to one row per key.
+        merge: Combines stored rows with a summarised batch.
         bookkeeping: Stored columns that only merging needs and :meth:`read` leaves out.
         state_partitions: Into how many parts Spark divides any state of its own. This is fixed by
             the first start, and by default is the session's number of shuffle partitions.
@@ -52,8 +54,8 @@ class LiveTable:
     changes: DataFrame
     layout: Layout
     folder: str
-    summarise: Callable[[DataFrame], DataFrame] | None = None
-    merge: Merge | None = None
+    summarise: Callable[[DataFrame], DataFrame]
+    merge: Merge
     bookkeeping: tuple[str, ...] = ()
     state_partitions: int | None = None
 
@@ -67,7 +69,7 @@ class LiveTable:
         writer = (
             self.changes.writeStream.outputMode("update")
             .trigger(**trigger)
-            .foreachBatch(lambda batch, _: self.take_in(batch))
+            .foreachBatch(self.take_in)
             .option("checkpointLocation", join_path(self.folder, "progress"))
         )
         settings = {SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
@@ -79,9 +81,10 @@ class LiveTable:
         self.start().awaitTermination()
         return self.read()
 
-    def take_in(self, batch: DataFrame) -> None:
+    def take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert one batch of the stream."""
-        self.store.upsert(self.summarise(batch) if self.summarise else batch, self.merge)
+        batch = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+        self.store.upsert(self.summarise(batch), self.merge)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""

@@ -15,19 +15,41 @@ from duewatch.config import AS_OF, BANDS, PAR_DAYS, REGION, SCORE, RiskBands
 from duewatch.functions import repayment
 from duewatch.functions.dates import up_to
 from duewatch.functions.risk import risk_segment
-from duewatch.functions.values import money_total
+from duewatch.functions.values import total
 from duewatch.months import MonthLike
 from duewatch.operators.accounts import newest_records
 from duewatch.operators.cleaning import in_region, with_numeric_ids, with_values_in
 from duewatch.operators.features import LOOKBACK
+from duewatch.operators.joins import key_filter
 from duewatch.operators.ordering import top_rows
 from duewatch.sources.schemas import ACCOUNTS
 from duewatch.sources.store import Layout, Merge
-from duewatch.streaming.live_table import LiveTable
+from duewatch.streaming.live_table import BATCH_ID, LiveTable
+from duewatch.workspace import materialize
 
 # Folders per stored table. Choose about one per gigabyte that the table is expected to reach.
 BUCKETS = 64
 
+# Money is carried from batch to batch as exact decimals, and shown as doubles.
+COLLECTION_SUMS = {
+    "payments": "bigint",
+    "unmatched_payments": "bigint",
+    "par30_payments": "bigint",
+    "amount": "decimal(28,2)",
+    "late_amount": "decimal(28,2)",
+}
+COLLECTIONS = Layout(
+    {
+        "paid_date": "date",
+        "payments": "bigint",
+        "amount_paid": "double",
+        **COLLECTION_SUMS,
+        "par30_amount": "double",
+        BATCH_ID: "bigint",
+    },
+    key=("paid_date",),
+)
+
 
 def track_latest_accounts(
     accounts: DataFrame, folder: str, region: str = REGION, buckets: int = BUCKETS
@@ -120,24 +142,41 @@ def track_daily_collections(
 ) -> LiveTable:
     """Money collected per day, with the part that matched no schedule or came PAR30-late.
 
-    Sums are not safe against repeats, so here Spark's state store holds the totals and the id of
-    every payment seen. A copy may come any time later, which is why no id is ever forgotten.
+    Sums are not safe against repeats, which come in two kinds. Spark's state store drops copies of
+    a payment, and never forgets an id because a copy may come any time later. And each stored day
+    remembers the last batch added to it, so that a batch delivered again is not added again.
     """
     unseen = with_values_in(payments, "paid_date").dropDuplicates(["payment_id"])
-    # Payments without a schedule id match nothing; their own id spreads them over the tasks.
-    spread = unseen.withColumn("salt", F.coalesce("schedule_id", "payment_id"))
-    due = schedules.withColumns({"salt": F.col("schedule_id"), "is_scheduled": F.lit(True)})
-    matched = spread.join(due, ["schedule_id", "salt"], "left")
     is_late = repayment.days_past_due(F.col("paid_date"), F.col("expected_date")) >= PAR_DAYS
-    totals = matched.groupBy("paid_date").agg(
-        F.count("*").alias("payments"),
-        money_total("amount_paid").alias("amount_paid"),
-        F.count_if(F.col("is_scheduled").isNull()).alias("unmatched_payments"),
-        F.count_if(is_late).alias("par30_payments"),
-        money_total(F.when(is_late, F.col("amount_paid"))).alias("par30_amount"),
-    )
-    layout = Layout(dict(totals.dtypes), ("paid_date",))
-    return LiveTable(totals, layout, folder, state_partitions=state_partitions)
+    count, amount = F.col("payments"), F.col("amount")
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        sums = (total(name).cast(kind).alias(name) for name, kind in COLLECTION_SUMS.items())
+        days = rows.groupBy("paid_date").agg(*sums, F.max(BATCH_ID).alias(BATCH_ID))
+        shown = {"amount_paid": amount, "par30_amount": F.col("late_amount")}
+        return days.withColumns({name: exact.cast("double") for name, exact in shown.items()})
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        # Adding up first leaves a schedule id, or null, no more rows than there are days.
+        paid = materialize(
+            batch.groupBy("schedule_id", "paid_date", BATCH_ID).agg(
+                F.count("*").alias("payments"), F.sum("amount_paid").alias("amount")
+            )
+        )
+        wanted = key_filter(paid.select("schedule_id").distinct())
+        due = schedules.join(wanted, "schedule_id", "left_semi").withColumn("known", F.lit(True))
+        parts = {
+            "unmatched_payments": F.when(F.col("known").isNull(), count),
+            "par30_payments": F.when(is_late, count),
+            "late_amount": F.when(is_late, amount),
+        }
+        return per_day(paid.join(due, "schedule_id", "left").withColumns(parts))
+
+    def add_once(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return per_day(stored.unionByName(batch).dropDuplicates(["paid_date", BATCH_ID]))
+
+    hidden = ("amount", "late_amount", BATCH_ID)
+    return LiveTable(unseen, COLLECTIONS, folder, summarise, add_once, hidden, state_partitions)
 
 
 def _summarise_both(summarise: Callable[[DataFrame], DataFrame]) -> Merge:

@@ -26,9 +26,9 @@ def feed(spark, tmp_path, monkeypatch):
     """
     take_in, batches = streaming.LiveTable.take_in, []
 
-    def take_in_then_crash(self, batch):
-        take_in(self, batch)
-        batches.append(batch)
+    def take_in_then_crash(self, batch, batch_id):
+        take_in(self, batch, batch_id)
+        batches.append(batch_id)
         if len(batches) == 2:
             raise InterruptedError("staged crash")
 
@@ -45,7 +45,7 @@ def feed(spark, tmp_path, monkeypatch):
         with pytest.raises(StreamingQueryException, match="staged crash"):
             live().catch_up()
         result = rows_of(live().catch_up())
-        assert len(batches) == len(files) + 1
+        assert batches == [0, 1, *range(1, len(files))]
         return result
 
     monkeypatch.setattr(streaming.LiveTable, "take_in", take_in_then_crash)
