@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ def blank_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def any_null(columns: Iterable[str]) -> Column:
+    """Whether at least one of the columns is null."""
+    return reduce(or_, map(F.isnull, columns))
+
+
 def numeric_id(text: Column) -> Column:
     """The number that a hand-typed id spells, or null if it is anything but plain digits."""
     return F.when(text.rlike(NUMERIC_ID), text.try_cast("bigint"))

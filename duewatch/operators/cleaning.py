@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, StringType
 
-from duewatch.functions.values import blank_to_null, nan_to_null, numeric_id
+from duewatch.functions.values import any_null, blank_to_null, nan_to_null, numeric_id
 from duewatch.sources.schemas import quoted
 
 
@@ -39,7 +39,7 @@ def with_numeric_ids(rows: DataFrame, column: str) -> DataFrame:
 
 def with_values_in(rows: DataFrame, *columns: str) -> DataFrame:
     """Drop rows with a null in any of the columns, in a form that reaches the scan."""
-    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+    return rows.where(~any_null(columns))
 
 
 def _change_columns(

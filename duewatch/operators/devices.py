@@ -12,7 +12,7 @@ from duewatch.functions.repayment import is_repossession
 from duewatch.functions.values import round_to_hundredths, total
 from duewatch.operators.accounts import ACCOUNT_KEY
 from duewatch.operators.cleaning import in_region, with_numeric_ids, with_values_in, without_nans
-from duewatch.operators.joins import lookup_join
+from duewatch.operators.joins import lookup_join, salted_join
 
 DEVICE_MONTH = "device_timestamp_month"
 USAGE_MEASURES = ["days_with_data", "total_time_interval_mins", "total_energy_consumption_kwh"]
@@ -50,7 +50,7 @@ def while_in_possession(readings: DataFrame, intervals: DataFrame) -> DataFrame:
     """
     start, end = F.col("start_month"), F.col("end_month")
     return (
-        lookup_join(readings, intervals, ["customer_id"], "left")
+        salted_join(readings, intervals, "customer_id", "left")
         .where(start.isNull() | end.isNull() | F.col(DEVICE_MONTH).between(start, end))
         .select(*ACCOUNT_KEY, DEVICE_MONTH, *USAGE_MEASURES)
     )

@@ -1,21 +1,30 @@
-"""Joins and unions that the other operators share."""
+"""Joins that stay balanced when one key dominates, and the union that reports share."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duewatch.functions.values import any_null
 from duewatch.workspace import materialize
 
-KEY_HASH = "_key_hash"
+MAX_ROWS_PER_KEY_SETTING = "spark.duewatch.maxRowsPerKey"
+MAX_ROWS_PER_KEY = 50_000
 MAX_BROADCAST_KEYS = 500_000
 
+SALT = "_salt"
+
+
+def max_rows_per_key(spark: SparkSession) -> int:
+    """How many rows of one key may go to a single task."""
+    return int(spark.conf.get(MAX_ROWS_PER_KEY_SETTING, str(MAX_ROWS_PER_KEY)))
+
 
 def key_filter(keys: DataFrame) -> DataFrame:
-    """Prepare a table of distinct ids for picking rows out of large tables.
+    """Prepare a narrow table of distinct ids for picking rows out of large tables.
 
     The ids are computed once and counted. Few enough are broadcast, which spares each large table
     a shuffle; any more are joined the ordinary way.
@@ -24,17 +33,52 @@ def key_filter(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def oversized_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The keys with too many rows for one task, and that number as ``_size``; None if none are."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
+    oversized = sizes.where(F.col("_size") > max_rows_per_key(rows.sparkSession))
+    return key_filter(oversized) if oversized.count() else None
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salt: str | None = None
+) -> DataFrame:
     """Join rows in which one key may dominate to a table with one row per key.
 
     Adaptive execution splits an oversized partition only if both sides of the join come straight
     from a shuffle. A lookup that was just grouped by the same keys would skip its shuffle and so
     pin the dominant key to one task. Joining on the keys' hash as well changes no result, but
     gives the small side that shuffle. Spark still broadcasts a lookup that it measures as small.
+
+    Rows with a null key match nothing, so they can be spread outright by their ``salt`` column.
     """
     key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn(KEY_HASH, key_hash), lookup.withColumn(KEY_HASH, key_hash)
-    return left.join(right, [*keys, KEY_HASH], how).drop(KEY_HASH)
+    spread = F.when(any_null(keys), F.xxhash64(salt)).otherwise(key_hash) if salt else key_hash
+    left, right = rows.withColumn(SALT, spread), lookup.withColumn(SALT, key_hash)
+    return left.join(right, [*keys, SALT], how).drop(SALT)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Join freshly scanned rows, copies and all, to a table with one row per key.
+
+    Adaptive execution measures compressed bytes, and a flood of copies compresses to almost
+    nothing. So rows are counted instead. Those of an oversized key are dealt into even pieces by
+    their place in the scan, which a repeated task finds unchanged, and each piece gets its own
+    copy of the lookup row.
+    """
+    oversized = oversized_keys(rows, key)
+    if oversized is None:
+        return rows.join(lookup, key, how)
+    pieces = F.coalesce(F.ceil(F.col("_size") / max_rows_per_key(rows.sparkSession)), F.lit(1))
+    place = F.col(SALT)
+    left = (
+        rows.withColumn(SALT, F.xxhash64(F.monotonically_increasing_id()))
+        .join(oversized, key, "left")
+        .withColumn(SALT, F.when(F.isnull(key), place).otherwise(F.pmod(place, pieces)))
+    )
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    right = lookup.join(oversized, key, "left").withColumn(SALT, every_piece)
+    return left.drop("_size").join(right.drop("_size"), [key, SALT], how).drop(SALT)
 
 
 def stack(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:

@@ -12,13 +12,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duewatch.operators.joins import key_filter, lookup_join
+from duewatch.operators.joins import lookup_join, max_rows_per_key, oversized_keys
 from duewatch.session import SHUFFLE_PARTITIONS
 from duewatch.workspace import materialize
 
-MAX_WINDOW_ROWS_SETTING = "spark.duewatch.maxWindowRows"
-MAX_WINDOW_ROWS = 50_000
-
 BLOCK = "_block"
 ROW_NO = "row_no"
 
@@ -114,21 +111,19 @@ class HistoryWindow:
         """Add ``row_no``, the columns and the totals to ``rows``, which should be kept narrow.
 
         The rows are materialized and counted first. Histories above
-        ``spark.duewatch.maxWindowRows`` are then worked on in pieces and all others whole. The
+        ``spark.duewatch.maxRowsPerKey`` are then worked on in pieces and all others whole. The
         values are the same either way.
         """
-        limit = int(rows.sparkSession.conf.get(MAX_WINDOW_ROWS_SETTING, str(MAX_WINDOW_ROWS)))
         rows = materialize(rows)
-        long_keys = rows.groupBy(self.key).count().where(F.col("count") > limit).select(self.key)
-        if not long_keys.count():
+        long_keys = oversized_keys(rows, self.key)
+        if long_keys is None:
             return self._whole(rows)
 
-        long_keys = key_filter(long_keys)
         # A row's place in the checkpoint breaks ties, and is the same if a task has to run again.
         untied = rows.withColumn("_tie", F.monotonically_increasing_id())
         long = lookup_join(untied, long_keys, [self.key], "left_semi")
         short = lookup_join(rows, long_keys, [self.key], "left_anti")
-        piece_rows = max(limit, self.before, self.after, 1)
+        piece_rows = max(max_rows_per_key(rows.sparkSession), self.before, self.after, 1)
         return self._whole(short).unionByName(self._in_pieces(long, piece_rows))
 
     def _whole(self, rows: DataFrame) -> DataFrame:

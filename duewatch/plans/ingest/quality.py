@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duewatch.config import AS_OF, BATCH, Policy
 from duewatch.functions.dates import month_label, month_of, up_to
-from duewatch.functions.values import money_total
+from duewatch.functions.values import any_null, money_total
 from duewatch.months import MonthLike
 from duewatch.operators import profiling
 from duewatch.operators.accounts import ACCOUNT_KEY, current_accounts, listed_customers
@@ -102,7 +102,7 @@ def join_loss_audit(
 ) -> DataFrame:
     """Where all instalment rows go: how many, whose and worth what are used or lost, and why."""
     accounts, credit = read_tables(spark, data_dir, schemas.ACCOUNTS, schemas.CREDIT_HISTORY)
-    lacks_key = F.expr("customer_id IS NULL OR account_id IS NULL OR expected_date IS NULL")
+    lacks_key = any_null([*ACCOUNT_KEY, "expected_date"])
     own_fault = F.when(lacks_key, "null_key").when(~up_to("expected_date", as_of), "after_cutoff")
     per_account = credit.groupBy(*ACCOUNT_KEY, own_fault.alias("own_fault")).agg(
         F.count("*").alias("row_count"), F.sum("expected_amount").alias("expected_amount")

@@ -10,7 +10,7 @@ from duewatch.functions.dates import month_of
 from duewatch.functions.repayment import days_past_due
 from duewatch.operators.accounts import ACCOUNT_KEY, current_accounts
 from duewatch.operators.cleaning import in_region, money_as_double, with_values_in
-from duewatch.operators.joins import lookup_join
+from duewatch.operators.joins import lookup_join, salted_join
 from duewatch.operators.ordering import first_row
 from duewatch.operators.panel import MONTH_KEY, PAYMENT_MEASURES
 from duewatch.sources.schemas import (
@@ -26,7 +26,8 @@ from duewatch.sources.tables import read_tables
 def scheduled_payments(payments: DataFrame, schedules: DataFrame) -> DataFrame:
     """Each payment once, however often it was delivered, with its schedule entry if it has one."""
     once = payments.select(*INSTALMENT_PAYMENTS.columns).dropDuplicates(["payment_id"])
-    return once.join(schedules.select(*INSTALMENT_SCHEDULES.columns), "schedule_id", "left")
+    entries = schedules.select(*INSTALMENT_SCHEDULES.columns)
+    return lookup_join(once, entries, ["schedule_id"], "left", salt="payment_id")
 
 
 def instalment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def instalment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("days_late").alias("credit_max_days_late"),
     )
     matched = scheduled_payments(payments, schedules).select("*", month)
-    ledger = lookup_join(matched, position, MONTH_KEY, "left").select(
+    ledger = lookup_join(matched, position, MONTH_KEY, "left", salt="payment_id").select(
         *INSTALMENT_PAYMENTS.columns,
         "customer_id",
         "expected_amount",
@@ -62,7 +63,7 @@ def payments_with_account(
     """The region's monthly payments, which name only a customer, tied to their newest account."""
     payments, accounts = read_tables(spark, data_dir, MONTHLY_PAYMENTS, ACCOUNTS)
     newest = current_accounts(accounts, policy).select(*ACCOUNT_KEY)
-    matched = lookup_join(in_region(payments, policy.region), newest, ["customer_id"], "inner")
+    matched = salted_join(in_region(payments, policy.region), newest, "customer_id", "inner")
     return money_as_double(matched.select(*ACCOUNT_KEY, "payment_month", *PAYMENT_MEASURES))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import AS_OF, BATCH, LABEL, POSITIVE_WEIGHT_FACTOR, SPLITS, Policy, Splits
+from duewatch.functions.values import any_null
 from duewatch.months import MonthLike
 from duewatch.operators.features import FEATURES, ROW_KEY, feature_history
 from duewatch.operators.profiling import describe_numbers
@@ -62,13 +63,12 @@ def split_summary(
     """Size, class balance and completeness of each split and of the ``unused`` rows outside."""
     dataset = F.coalesce(dataset_of("month", splits), F.lit("unused")).alias("dataset")
     positives, negatives = F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) == 0)
-    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))
     rows = labelled_features(spark, data_dir, as_of, policy)
     return rows.groupBy(dataset).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("customer_id").alias("customers"),
         positives.alias("positives"),
-        F.count_if(is_complete).alias("complete_rows"),
+        F.count_if(~any_null(FEATURES)).alias("complete_rows"),
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
         F.try_divide(POSITIVE_WEIGHT_FACTOR * negatives, positives).alias("positive_weight"),

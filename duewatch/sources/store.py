@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.dates import business_time
-from duewatch.functions.values import nan_to_null
+from duewatch.functions.values import any_null, nan_to_null
 from duewatch.sources.files import exists, touch, write_parquet
 from duewatch.sources.schemas import Columns, SchemaError, ddl, require_columns
 from duewatch.workspace import join_path, materialize
@@ -31,9 +29,8 @@ class KeyViolation(ValueError):
 
 def offending_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
     """The keys that are null or repeated, with their ``row_count`` and any further aggregates."""
-    has_null = reduce(or_, (F.col(name).isNull() for name in key))
     counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"), *details)
-    return counted.where(has_null | (F.col("row_count") > 1))
+    return counted.where(any_null(key) | (F.col("row_count") > 1))
 
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:

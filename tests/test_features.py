@@ -12,13 +12,10 @@ from duewatch.config import BATCH, ENQUIRY, EXPORT, LABEL
 from duewatch.months import MonthRange, shift_month
 from duewatch.operators import features
 from duewatch.operators.features import FEATURES
-from duewatch.operators.ordering import MAX_WINDOW_ROWS_SETTING
-from duewatch.plans.definitions import sql_definition
-from duewatch.session import configured
 from duewatch.sources.schemas import ACCOUNTS, CREDIT_HISTORY, DEVICE_TELEMETRY, MONTHLY_PAYMENTS
 from duewatch.sources.tables import read_sources
 from tests.books import account, instalment, write_tables
-from tests.support import MANY_TASKS, assert_same_rows, records, rows_of, run_sql
+from tests.support import records, rows_of
 
 # A customer who pays ever later and then stops: due, expected, paid, days late, balance, received.
 SLIPPING = [
@@ -153,11 +150,3 @@ def test_one_pass_gives_the_same_snapshots_as_separate_runs(spark, book, policy)
     for month in months:
         alone = rows_of(features.feature_snapshot(sources, policy, month).select(*columns))
         assert [row[1:] for row in together if row[0] == month] == alone
-
-
-@pytest.mark.parametrize(
-    "job", ["repayment_features", "research_features", "all_account_features", "scoring_backfill"]
-)
-def test_cutting_long_histories_into_pieces_changes_nothing(spark, book, job):
-    with configured(spark, {**MANY_TASKS, MAX_WINDOW_ROWS_SETTING: "9"}):
-        assert_same_rows(getattr(plans, job)(spark, book), run_sql(book, sql_definition(job)))

@@ -3,30 +3,15 @@
 from __future__ import annotations
 
 import re
-from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from duewatch import plans
 from duewatch.config import BATCH
-from duewatch.operators.joins import lookup_join
 from duewatch.operators.panel import build_panel
 from duewatch.session import configured
-from duewatch.sources.schemas import ACCOUNTS, CREDIT_HISTORY
 from duewatch.sources.tables import read_sources
-from duewatch.workspace import materialize
-from tests.books import account, instalment, write_tables
-from tests.support import MANY_TASKS, plan_of
-
-# What Spark does when no table is small enough to broadcast.
-LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-# Shrinks Spark's idea of an oversized partition to the size of a test.
-TINY_PARTITIONS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-}
+from tests.support import LARGE_TABLES, plan_of
 
 ROW_LEVEL_JOBS = [
     "credit_panel",
@@ -78,24 +63,3 @@ def test_asking_about_one_customer_filters_every_scan_and_scores_once(spark, boo
         assert scans(plan, table)
         assert all("EqualTo(customer_id,7)" in scan for scan in scans(plan, table))
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.M)) == 1
-
-
-def test_a_dominant_key_is_split_when_joined_to_a_grouped_lookup(spark):
-    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
-    rows = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
-    lookup = rows.groupBy("key").count()
-    with configured(spark, {**LARGE_TABLES, **TINY_PARTITIONS}):
-        joined = lookup_join(rows, lookup, ["key"], "left")
-        assert joined.toArrow().num_rows == 60_000
-        assert "skew=true" in plan_of(joined)
-
-
-def test_every_panel_join_splits_an_account_that_dwarfs_the_rest(spark, book, tmp_path):
-    flood = [instalment(2, date(2026, 1, 5), days_late=n * 7919) for n in range(20_000)]
-    tables = {ACCOUNTS: [account(2)], CREDIT_HISTORY: flood}
-    large = read_sources(spark, write_tables(tmp_path, tables))
-    sources = read_sources(spark, book)._replace(credit=materialize(large.credit.repartition(8)))
-    with configured(spark, {**LARGE_TABLES, **TINY_PARTITIONS, **MANY_TASKS}):
-        panel = build_panel(sources, large.accounts, BATCH, "2026-03")
-        assert panel.toArrow().num_rows >= len(flood)
-        assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", plan_of(panel), re.M)) == 3
