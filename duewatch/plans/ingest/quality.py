@@ -15,7 +15,7 @@ from duewatch.operators.cleaning import with_values_in
 from duewatch.operators.joins import lookup_join, stack
 from duewatch.operators.panel import MONTH_KEY, payment_versions, telemetry_versions
 from duewatch.sources import schemas
-from duewatch.sources.tables import SCORING_TABLES, read_tables
+from duewatch.sources.tables import SCORING_TABLES, read_table, read_tables
 
 # The columns on whose exact spelling some filter relies.
 CATEGORY_COLUMNS = {
@@ -31,8 +31,10 @@ SKETCH_BITS = 15
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at a new load: every column's type, how full it is, and the months it spans."""
     tables = (*SCORING_TABLES, schemas.STATUS_CHANGES, schemas.CUSTOMER_REQUESTS)
-    frames = zip(tables, read_tables(spark, data_dir, *tables))
-    profiles = {table.name: profiling.profile_columns(rows) for table, rows in frames}
+    profiles = {
+        table.name: profiling.profile_columns(read_table(spark, data_dir, table, keep_unknown=True))
+        for table in tables
+    }
     return stack(profiles, "source_table")
 
 

@@ -74,7 +74,7 @@ def stored_predictions(
 ) -> DataFrame:
     """The prediction store or history at ``store_path``, or else the data folder's archive."""
     rows = spark.read.parquet(store_path or table_path(data_dir, SCORE_ARCHIVE))
-    return SCORE_ARCHIVE.conform(rows).select(*SCORE_ARCHIVE.columns)
+    return SCORE_ARCHIVE.conform(rows)
 
 
 def requested_customers(spark: SparkSession, data_dir: str, customers: Requests) -> Customers:

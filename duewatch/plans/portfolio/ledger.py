@@ -25,9 +25,8 @@ from duewatch.sources.tables import read_tables
 
 def scheduled_payments(payments: DataFrame, schedules: DataFrame) -> DataFrame:
     """Each payment once, however often it was delivered, with its schedule entry if it has one."""
-    once = payments.select(*INSTALMENT_PAYMENTS.columns).dropDuplicates(["payment_id"])
-    entries = schedules.select(*INSTALMENT_SCHEDULES.columns)
-    return lookup_join(once, entries, ["schedule_id"], "left", salt="payment_id")
+    once = payments.dropDuplicates(["payment_id"])
+    return lookup_join(once, schedules, ["schedule_id"], "left", salt="payment_id")
 
 
 def instalment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

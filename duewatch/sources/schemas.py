@@ -55,16 +55,20 @@ class Table:
         """All declared columns."""
         return {**self.required, **self.optional}
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Check the required columns and cast the declared ones. Unknown columns pass through."""
+    def conform(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
+        """Check the required columns, and give the declared ones their order and types.
+
+        Other columns are tolerated but left out, so that they cannot collide with a job's own.
+        """
         require_columns(rows, self.required, f"table {self.name}")
-        found = dict(rows.dtypes)
-        casts = {
-            name: rows[name].cast(declared)
-            for name, declared in self.columns.items()
-            if found.get(name, declared) != declared
-        }
-        return rows.withColumns(casts) if casts else rows
+        found, declared = dict(rows.dtypes), self.columns
+        known = [
+            name if found[name] == data_type else f"CAST({name} AS {data_type}) AS {name}"
+            for name, data_type in declared.items()
+            if name in found
+        ]
+        unknown = [quoted(name) for name in found if keep_unknown and name not in declared]
+        return rows.selectExpr(*known, *unknown)
 
 
 ACCOUNTS = Table(

@@ -33,13 +33,15 @@ def table_path(data_dir: str, table: Table) -> str:
     return join_path(data_dir, f"{table.name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, table: Table, keep_unknown: bool = False
+) -> DataFrame:
     """Open a table under its declared schema.
 
     The declaration is checked against the files instead of being handed to the reader, because
     the reader would turn a missing column into nulls and the jobs into silent nonsense.
     """
-    return table.conform(spark.read.parquet(table_path(data_dir, table)))
+    return table.conform(spark.read.parquet(table_path(data_dir, table)), keep_unknown)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

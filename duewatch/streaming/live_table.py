@@ -23,11 +23,12 @@ def read_stream(
 ) -> DataFrame:
     """Follow the Parquet files that land in a folder, under the table's declared schema.
 
-    If some are there already, they are checked for missing columns first.
+    If some are there already, they are first checked for missing columns, optional ones included,
+    which the reader would fill with nulls.
     """
     schema = ddl(table.columns)
     if not spark.read.schema(schema).parquet(folder).isEmpty():
-        require_columns(spark.read.parquet(folder), table.required, f"the stream in {folder}")
+        require_columns(spark.read.parquet(folder), table.columns, f"the stream in {folder}")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 

@@ -13,10 +13,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs never repay the optimizing compiler or a concurrent collector.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xms2g"
-        ),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("duewatch tests", "local[*]", settings)

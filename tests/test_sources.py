@@ -20,12 +20,14 @@ from tests.support import assert_same_rows, frame, records, rows_of, run_sql, sa
 
 
 def test_declared_types_are_applied_and_extra_columns_tolerated(spark, tmp_path):
-    row = {"schedule_id": "7", "customer_id": 1, "expected_amount": 2.5, "note": "kept"}
+    row = {"schedule_id": "7", "customer_id": 1, "expected_amount": 2.5, "note": "extra"}
     path = tmp_path / "instalment_schedules.parquet"
     pq.write_table(pa.Table.from_pylist([row | {"expected_date": "2026-03-04"}]), path)
     schedules = read_table(spark, str(tmp_path), INSTALMENT_SCHEDULES)
-    assert dict(schedules.dtypes) == {**INSTALMENT_SCHEDULES.columns, "note": "string"}
-    assert rows_of(schedules) == [(7, 1, 2.5, "kept", date(2026, 3, 4))]
+    assert schedules.dtypes == list(INSTALMENT_SCHEDULES.columns.items())
+    assert rows_of(schedules) == [(7, 1, 2.5, date(2026, 3, 4))]
+    whole = read_table(spark, str(tmp_path), INSTALMENT_SCHEDULES, keep_unknown=True)
+    assert whole.columns == [*schedules.columns, "note"]
 
 
 def test_a_missing_column_is_an_error_instead_of_nulls(spark, tmp_path):
