@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duewatch.config import BANDS, CLASS_THRESHOLD, LABEL, SCORE, RiskBands
 from duewatch.functions.dates import month_label
 from duewatch.functions.risk import is_contacted, predicted_class
-from duewatch.functions.values import flag
+from duewatch.functions.values import flag, total
 from duewatch.operators.ordering import BLOCK, block_per_task, in_blocks, running_totals
 from duewatch.operators.splits import class_count_columns
 
@@ -177,22 +177,21 @@ def reach_by_threshold(scored: DataFrame) -> DataFrame:
     # Multiplying can slip across a bound, so the nearest one is checked by the real comparison.
     nearest = F.rint(score * 100)
     percent = F.when(score >= nearest / 100, nearest).otherwise(nearest - 1).cast("int")
-    found = scored.select(percent.alias("threshold_pct"), LABEL)
-    every_percent = scored.sparkSession.range(101).select(F.col("id").cast("int"), F.lit(None))
-    histogram = found.union(every_percent).groupBy("threshold_pct").agg(*class_count_columns())
-
-    # The window below runs over the histogram's 101 rows only.
-    from_the_top = Window.orderBy(F.desc("threshold_pct"))
-    everything = from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    caught = F.sum("positives").over(from_the_top)
-    reached = caught + F.sum("negatives").over(from_the_top)
-    return histogram.select(
-        "threshold_pct",
+    # One row of neither class keeps the bounds in the report even if there are no scores.
+    filler = scored.sparkSession.range(1).select(F.lit(0), F.lit(None))
+    found = scored.select(percent.alias("percent"), LABEL).union(filler)
+    histogram = found.groupBy("percent").agg(*class_count_columns())
+
+    is_reached = F.col("percent") >= F.col("threshold_pct")
+    caught = total(F.when(is_reached, F.col("positives")))
+    reached = caught + total(F.when(is_reached, F.col("negatives")))
+    bounds = histogram.withColumn("threshold_pct", F.explode(F.sequence(F.lit(1), F.lit(99))))
+    return bounds.groupBy("threshold_pct").agg(
         reached.alias("reached"),
         caught.alias("defaults_reached"),
         F.try_divide(caught, reached).alias("hit_rate"),
-        F.try_divide(caught, F.sum("positives").over(everything)).alias("capture_rate"),
-    ).where(F.col("threshold_pct").between(1, 99))
+        F.try_divide(caught, F.sum("positives")).alias("capture_rate"),
+    )
 
 
 def _tied_pairs(per_score: DataFrame) -> DataFrame:
