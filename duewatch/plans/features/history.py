@@ -15,6 +15,7 @@ from duewatch.operators import features, panel
 from duewatch.operators.accounts import ACCOUNT_KEY, current_accounts
 from duewatch.operators.features import FEATURES, ROW_KEY
 from duewatch.operators.ordering import HistoryWindow
+from duewatch.operators.predictions import with_account_details, with_due_dates
 from duewatch.sources.schemas import ACCOUNTS, CREDIT_HISTORY
 from duewatch.sources.tables import read_sources, read_table
 
@@ -90,10 +91,10 @@ def eligible_snapshot(
     sources = read_sources(spark, data_dir)
     newest = features.feature_snapshot(sources, replace(policy, score_labelled_row=False), as_of)
     accounts = current_accounts(sources.accounts, policy)
-    due = panel.due_dates(sources.credit, next_month(as_of))
+    dated = with_due_dates(newest, sources.credit, as_of)
     return (
-        newest.join(accounts.select("customer_id", "current_account_status"), "customer_id", "left")
-        .join(due.withColumnRenamed("expected_date", "next_due_date"), "customer_id", "left")
+        with_account_details(dated, accounts, "current_account_status")
+        .withColumnRenamed("expected_date", "next_due_date")
         .select(*ACCOUNT_KEY, "current_account_status", "month", "next_due_date", *FEATURES)
     )
 

@@ -41,9 +41,9 @@ def exposure_by_segment(
         .groupBy("customer_id")
         .agg(F.sum("owed").alias("owed"))
     )
+    rows = feature_snapshot(sources, policy, as_of).join(owed, "customer_id", "left")
     return (
-        with_scores(feature_snapshot(sources, policy, as_of), model, policy.bands)
-        .join(owed, "customer_id", "left")
+        with_scores(rows, model, policy.bands)
         .groupBy("risk_segment")
         .agg(
             F.count("*").alias("customers"),

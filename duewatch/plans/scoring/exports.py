@@ -10,7 +10,7 @@ from duewatch.months import MonthLike
 from duewatch.operators.accounts import current_accounts
 from duewatch.operators.features import feature_snapshot
 from duewatch.operators.panel import scored_credit
-from duewatch.operators.predictions import as_predictions
+from duewatch.operators.predictions import with_account_details, with_due_dates
 from duewatch.plans.locations import saved_model
 from duewatch.sources.files import export_csv
 from duewatch.sources.tables import read_sources
@@ -34,12 +34,11 @@ def predict_to_csv(
     """
     sources = read_sources(spark, data_dir)
     model = saved_model(spark, data_dir, model_path)
-    predictions = as_predictions(
-        with_scores(feature_snapshot(sources, policy, as_of), model, policy.bands),
-        current_accounts(sources.accounts, policy).select("customer_id", *ACCOUNT_DETAILS),
-        scored_credit(sources.credit, policy, as_of=None),
-        as_of,
-    ).select(
+    accounts = current_accounts(sources.accounts, policy)
+    schedule = scored_credit(sources.credit, policy, as_of=None)
+    rows = with_due_dates(feature_snapshot(sources, policy, as_of), schedule, as_of)
+    rows = with_account_details(rows, accounts, *ACCOUNT_DETAILS)
+    predictions = with_scores(rows, model, policy.bands).select(
         "customer_id", "prediction_month", "expected_date", *ACCOUNT_DETAILS, SCORE, "risk_segment"
     )
     output_dir = output_dir or new_folder(spark, "export")

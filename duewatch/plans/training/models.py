@@ -26,7 +26,7 @@ from duewatch.operators.accounts import ACCOUNT_KEY, eligible_accounts
 from duewatch.operators.features import FEATURES, ROW_KEY, feature_history
 from duewatch.operators.metrics import exact_auc
 from duewatch.operators.ordering import ROW_NO, first_row
-from duewatch.operators.predictions import as_predictions
+from duewatch.operators.predictions import with_account_details, with_due_dates
 from duewatch.operators.splits import only, split_by_time
 from duewatch.plans.scoring.exports import ACCOUNT_DETAILS
 from duewatch.plans.training.datasets import labelled_features
@@ -123,12 +123,10 @@ def train_and_predict(
 
     accounts = eligible_accounts(sources.accounts, policy)
     newest = first_row(history.where(up_to("month", as_of)), ["customer_id"], [F.desc(ROW_NO)])
-    predictions = as_predictions(
-        with_scores(newest.join(accounts, "customer_id", "left_semi"), model, policy.bands),
-        accounts.select("customer_id", *ACCOUNT_DETAILS),
-        sources.credit.join(accounts.select(*ACCOUNT_KEY), ACCOUNT_KEY, "left_semi"),
-        as_of,
-    ).select(
+    schedule = sources.credit.join(accounts, ACCOUNT_KEY, "left_semi")
+    dated = with_due_dates(newest.join(accounts, "customer_id", "left_semi"), schedule, as_of)
+    described = with_account_details(dated, accounts, *ACCOUNT_DETAILS)
+    predictions = with_scores(described, model, policy.bands).select(
         "customer_id", *ACCOUNT_DETAILS, "prediction_month", "expected_date", SCORE, "risk_segment"
     )
     return export_csv(predictions, join_path(output_dir, "predictions.csv"))

@@ -19,10 +19,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join even if the next join on the same keys must then shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Hash instead of sorting in joins whose partitions are all measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keeps the ids of all payments ever seen on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,6 +29,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 MAX_CONCURRENT_ACTIONS = 4
 
 
@@ -46,6 +43,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def split_skew_in_join_chains(spark: SparkSession) -> None:
+    """Let Spark split a skewed join even if the step after it must then shuffle again.
+
+    By default it would rather leave the skew. This costs nothing where there is none, and a session
+    that has made its own choice keeps it.
+    """
+    if spark.conf.get(ALWAYS_SPLIT_SKEW, None) is None:
+        spark.conf.set(ALWAYS_SPLIT_SKEW, "true")
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

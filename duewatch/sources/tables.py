@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.session import map_concurrently
+from duewatch.session import map_concurrently, split_skew_in_join_chains
 from duewatch.sources.schemas import (
     ACCOUNTS,
     CREDIT_HISTORY,
@@ -50,5 +50,6 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:
-    """Open the four scoring sources."""
+    """Open the four scoring sources, and ready the session for the chain of joins between them."""
+    split_skew_in_join_chains(spark)
     return Sources(*read_tables(spark, data_dir, *SCORING_TABLES))
