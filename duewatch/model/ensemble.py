@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from duewatch.model.trees import Condition, Leaf, Split, Tree
 from duewatch.operators.features import FEATURES
-from duewatch.sources.files import exists, write_parquet
+from duewatch.sources.files import holds_data, write_parquet
 from duewatch.sources.schemas import MODEL_TREES, ddl
 
 # A model is sent to every executor, so its size is bounded. 500 trees of depth 5 have 31,500 nodes.
@@ -61,7 +61,7 @@ def load_model(spark: SparkSession, path: str) -> TreeEnsemble:
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Fail unless ``path`` is free or holds a model, so that a mistyped path destroys nothing."""
-    if exists(spark, path):
+    if holds_data(spark, path):
         try:
             read_nodes(spark, path)
         except Exception as error:

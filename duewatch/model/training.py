@@ -85,8 +85,8 @@ def fit_classifier(
 ) -> GBTClassificationModel:
     """Fit MLlib's model on labelled history rows.
 
-    Row sampling follows the physical order, so the rows are first laid out by their key. The same
-    rows then give the same trees, however they arrived and whichever tasks had to run again.
+    Row sampling follows the physical order, so the rows are first laid out by their key. On one
+    cluster the same rows then give the same trees, in any order and whichever tasks run again.
     """
     classes = count_classes(train)
     if not all(classes):

@@ -1,8 +1,9 @@
-"""CSV exports, report tables and marker files, on any file system that Spark can reach."""
+"""CSV exports, report tables and flag files, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -73,6 +74,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds more than the markers and scraps that a stopped write leaves."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return any(entry.getPath().getName() not in ("_temporary", "_SUCCESS") for entry in entries)
+
+
 def require_apart(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Refuse to write copies of tables into the very folder from which they are being read."""
     folders = (_locate(spark, folder) for folder in (data_dir, output_dir))
@@ -81,10 +89,17 @@ def require_apart(spark: SparkSession, data_dir: str, output_dir: str) -> None:
         raise ValueError(f"the output would replace the input tables in {data_dir}")
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
+    """Record a yes or no in a tiny file. A stop half way through reads as no."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.writeBytes("yes" if raised else "")
+
+
+def is_flag_raised(spark: SparkSession, path: str) -> bool:
+    """What :func:`set_flag` last recorded; no if it never did."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
 
 
 def _locate(spark: SparkSession, path: str):

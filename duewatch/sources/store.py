@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.dates import business_time
 from duewatch.functions.values import any_null, nan_to_null
-from duewatch.sources.files import exists, touch, write_parquet
+from duewatch.sources.files import exists, is_flag_raised, set_flag, write_parquet
 from duewatch.sources.schemas import Columns, SchemaError, ddl, require_columns
 from duewatch.workspace import join_path, materialize
 
@@ -92,16 +92,20 @@ class Store:
         self.spark = spark
         self.path = join_path(path)
         self.layout = layout
-        self._pending = f"{self.path}.pending"
+        self._pending = f"{self.path}.pending/rows"
+        self._pending_flag = f"{self.path}.pending/UNAPPLIED"
+        self._filled_flag = f"{self.path}/_FILLED"
         self._stored_columns = dict(layout.columns)
         self._folders = [layout.partition_by] if layout.partition_by else []
         if layout.buckets:
             self._folders = ["bucket"]
             self._stored_columns["bucket"] = "int"
+            # With the count in the name, opening the table with another count is noticed.
+            self._filled_flag += f"_{layout.buckets}_BUCKETS"
 
     def is_filled(self) -> bool:
         """Whether a write has ever run to its end, and no replacement was cut short since."""
-        return self._is_pending() or exists(self.spark, self._filled_marker())
+        return self._is_pending() or is_flag_raised(self.spark, self._filled_flag)
 
     def has_partition(self, value: object) -> bool:
         """Whether the folder for one value of ``partition_by`` has been written."""
@@ -159,30 +163,31 @@ class Store:
         merged = (merge or self._prefer_load)(stored.select(*self.layout.columns), load)
         write_parquet(self._with_folder(self.layout.conform(merged)), self._pending)
         require_unique(self._read_parquet(self._pending), self.layout.key)
-        touch(self.spark, join_path(self._pending, "_READY"))
+        set_flag(self.spark, self._pending_flag, True)
         self._finish_pending()
 
     def _prefer_load(self, stored: DataFrame, load: DataFrame) -> DataFrame:
         return stored.join(load, list(self.layout.key), "left_anti").unionByName(load)
 
     def _is_pending(self) -> bool:
-        ready = exists(self.spark, join_path(self._pending, "_READY"))
-        return ready and not exists(self.spark, join_path(self._pending, "_APPLIED"))
+        return is_flag_raised(self.spark, self._pending_flag)
 
     def _finish_pending(self) -> None:
         if self._is_pending():
             self._write(self._read_parquet(self._pending), keep_others=bool(self._folders))
-            touch(self.spark, join_path(self._pending, "_APPLIED"))
+            set_flag(self.spark, self._pending_flag, False)
 
     def _write(self, rows: DataFrame, keep_others: bool) -> None:
+        if not keep_others:
+            set_flag(self.spark, self._filled_flag, False)
         write_parquet(rows, self.path, self._folders, keep_others)
-        touch(self.spark, self._filled_marker())
+        set_flag(self.spark, self._filled_flag, True)
 
     def _scan(self) -> DataFrame:
         if not exists(self.spark, self.path):
             nulls = (F.lit(None).cast(t).alias(name) for name, t in self._stored_columns.items())
             return self.spark.range(0).select(*nulls).limit(0)
-        if not exists(self.spark, self._filled_marker()):
+        if not is_flag_raised(self.spark, self._filled_flag):
             raise RuntimeError(f"{self.path} is half written or has another number of buckets")
         return self._read_parquet(self.path)
 
@@ -201,8 +206,3 @@ class Store:
 
     def _partition_path(self, value: object) -> str:
         return join_path(self.path, f"{self.layout.partition_by}={value}")
-
-    def _filled_marker(self) -> str:
-        """The name carries the bucket count, so that opening with another count is noticed."""
-        buckets = self.layout.buckets
-        return join_path(self.path, f"_FILLED_{buckets}_BUCKETS" if buckets else "_FILLED")

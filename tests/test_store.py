@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from math import nan
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -99,6 +100,18 @@ def test_a_stop_that_wrecks_the_table_mid_upsert_loses_no_row(spark, tmp_path, m
     assert rows_of(store.read()) == FIRST[:2] + SECOND
 
 
+def test_a_replacement_that_was_cut_short_is_not_taken_for_a_table(spark, tmp_path, monkeypatch):
+    store = filled(spark, tmp_path, "plain")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(store_module, "write_parquet", Mock(side_effect=InterruptedError))
+        store.replace(load(spark, SECOND))
+    assert not store.is_filled()
+    with pytest.raises(RuntimeError, match="half written"):
+        store.read()
+    store.replace(load(spark, SECOND))
+    assert rows_of(store.read()) == SECOND
+
+
 def test_a_table_cannot_be_reopened_with_other_buckets(spark, tmp_path):
     other = Store(spark, filled(spark, tmp_path, "bucketed").path, Layout(COLUMNS, KEY, buckets=5))
     with pytest.raises(RuntimeError, match="buckets"):
