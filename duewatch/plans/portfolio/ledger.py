@@ -25,8 +25,7 @@ from duewatch.sources.tables import read_tables
 
 def scheduled_payments(payments: DataFrame, schedules: DataFrame) -> DataFrame:
     """Each payment once, however often it was delivered, with its schedule entry if it has one."""
-    once = payments.dropDuplicates(["payment_id"])
-    return lookup_join(once, schedules, ["schedule_id"], "left", salt="payment_id")
+    return salted_join(payments, schedules, "schedule_id", "left").dropDuplicates(["payment_id"])
 
 
 def instalment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

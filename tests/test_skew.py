@@ -43,9 +43,11 @@ def rows_per_task(joined) -> list[tuple[int, ...]]:
         "scoring_backfill",
         "active_telemetry",
         "payments_with_account",
+        "instalment_ledger",
+        "payments_reconciliation",
     ],
 )
-def test_treating_most_customers_as_oversized_changes_nothing(spark, book, job):
+def test_treating_many_keys_as_oversized_changes_nothing(spark, book, job):
     with configured(spark, {**MANY_TASKS, MAX_ROWS_PER_KEY_SETTING: "9"}):
         assert_same_rows(getattr(plans, job)(spark, book), run_sql(book, sql_definition(job)))
 
