@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from duewatch.session import map_concurrently
 from duewatch.sources.schemas import quoted
-from duewatch.workspace import join_path
+from duewatch.workspace import join_path, locate
 
 # Standard CSV: a header, doubled quotes, and text left exactly as it is.
 CSV_FORMAT = {
@@ -70,20 +71,18 @@ def export_reports(
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds more than the markers and scraps that a stopped write leaves."""
-    file_system, location = _locate(spark, path)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return any(entry.getPath().getName() not in ("_temporary", "_SUCCESS") for entry in entries)
+    return any(name not in ("_temporary", "_SUCCESS") for name in list_names(spark, path))
 
 
 def require_apart(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Refuse to write copies of tables into the very folder from which they are being read."""
-    folders = (_locate(spark, folder) for folder in (data_dir, output_dir))
+    folders = (locate(spark, folder) for folder in (data_dir, output_dir))
     source, target = (file_system.makeQualified(place).toString() for file_system, place in folders)
     if source == target:
         raise ValueError(f"the output would replace the input tables in {data_dir}")
@@ -91,17 +90,36 @@ def require_apart(spark: SparkSession, data_dir: str, output_dir: str) -> None:
 
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     """Record a yes or no in a tiny file. A stop half way through reads as no."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location)) as stream:
         stream.writeBytes("yes" if raised else "")
 
 
 def is_flag_raised(spark: SparkSession, path: str) -> bool:
     """What :func:`set_flag` last recorded; no if it never did."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if there is no such folder."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all. The name must be free."""
+    file_system, location = locate(spark, path)
+    _, draft = locate(spark, join_path(location.getParent().toString(), f"_{uuid.uuid4().hex}"))
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"another writer has published {path} first")

@@ -8,7 +8,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duewatch.session import configured
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+SCRATCH_FORMAT = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -16,11 +20,17 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named in ``spark.checkpoint.dir`` and make sure checkpoints go there.
 
     Only a single-machine session may fall back on a temporary folder, because on a cluster each
-    machine would see a different one.
+    machine would see a different one. That folder goes when the application ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -28,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="duewatch-")
+        folder = _until_exit(spark, tempfile.mkdtemp(prefix="duewatch-"))
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -39,7 +49,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), "duewatch", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a fresh place in the shared folder that is removed when the application ends."""
+    return _until_exit(spark, new_folder(spark, purpose))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for results that are read repeatedly."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a compressed table in the shared folder.
+
+    Unlike a checkpoint, it can be read column by column, and the shuffle files that went into it
+    are freed at once. That suits the large steps of a long job.
+    """
+    spark = rows.sparkSession
+    path = join_path(scratch_folder(spark, purpose), "rows")
+    with configured(spark, FREE_SHUFFLE_FILES):
+        rows.write.options(**SCRATCH_FORMAT).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _until_exit(spark: SparkSession, own_folder: str) -> str:
+    file_system, location = locate(spark, own_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return own_folder
