@@ -2,7 +2,7 @@
 
 A *pattern* says how many items of each width share a bin. A linear programme asks how often to use
 each pattern so that all items fit in the fewest bins. There are too many patterns to list, so the
-simplex method starts with trivial ones and a knapsack over its prices proposes better ones. The
+simplex method starts with greedy ones and a knapsack over its prices proposes better ones. The
 work depends on the bin's capacity and not on the number of items.
 """
 
@@ -18,7 +18,7 @@ Pattern = tuple[int, ...]
 # The search ends when no plan can use fewer bins by more than this share.
 TOLERANCE = 1e-4
 # Guards against cycling. Every step of the search is a valid plan, so no item is ever left out.
-MAX_PRICINGS = 5_000
+MAX_PRICINGS = 2_000
 PIVOTS_PER_PRICING = 16
 ROUNDING_NOISE = 1e-9
 
@@ -50,9 +50,8 @@ def solve_relaxation(
     widths: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, as counts per ascending width, and the fractional number of bins for each."""
-    patterns = np.diag(capacity // widths)
-    inverse = np.diag(1 / patterns.diagonal())
-    amounts = inverse @ demand
+    patterns, amounts = _first_basis(widths, demand, capacity)
+    inverse = np.linalg.inv(patterns.T)
     volume = float(demand @ (widths / capacity))
     for _ in range(MAX_PRICINGS):
         prices = inverse.sum(axis=0)
@@ -79,6 +78,21 @@ def solve_relaxation(
     return patterns, amounts
 
 
+def _first_basis(
+    widths: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy patterns that each use up one width, which makes them linearly independent."""
+    left, in_stock = demand.astype(float), np.ones(len(widths), bool)
+    patterns, amounts = [], []
+    while in_stock.any():
+        counts = _fullest_pattern(widths, capacity * in_stock, capacity)
+        scarcest = min(np.flatnonzero(counts), key=lambda item: left[item] / counts[item])
+        patterns.append(counts)
+        amounts.append(left[scarcest] / counts[scarcest])
+        left, in_stock[scarcest] = np.maximum(left - amounts[-1] * counts, 0), False
+    return np.array(patterns), np.array(amounts)
+
+
 def _best_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each width, the dearest pattern that includes it, from one unbounded knapsack."""
     worth = np.zeros(capacity + 1)
@@ -105,9 +119,11 @@ def _fullest_pattern(widths: np.ndarray, demand: np.ndarray, capacity: int) -> n
     # Bit k of an entry says that the items before it can fill exactly k.
     reachable = [1]
     for width in widths[items].tolist():
+        if reachable[-1] >> room:
+            break
         reachable.append((reachable[-1] | reachable[-1] << width) & ((2 << room) - 1))
     filled = reachable.pop().bit_length() - 1
-    for item, without in zip(items[::-1].tolist(), reversed(reachable)):
+    for item, without in reversed(list(zip(items, reachable))):
         if not without >> filled & 1:
             counts[item] += 1
             filled -= int(widths[item])
