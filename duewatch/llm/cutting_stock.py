@@ -50,47 +50,61 @@ def solve_relaxation(
     widths: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, as counts per ascending width, and the fractional number of bins for each."""
-    patterns, amounts = _first_basis(widths, demand, capacity)
-    inverse = np.linalg.inv(patterns.T)
-    volume = float(demand @ (widths / capacity))
+    basis = _greedy_basis(widths, demand, capacity)
+    volume = (demand * (widths / capacity)).sum()
     for _ in range(MAX_PRICINGS):
-        prices = inverse.sum(axis=0)
-        offers = _best_patterns(widths, prices, capacity)
+        offers, bins = _best_patterns(widths, basis.prices(), capacity), basis.amounts.sum()
         # Two lower bounds on the bins: the items' volume, and the prices scaled to be feasible.
-        if amounts.sum() <= (1 + TOLERANCE) * max(volume, amounts.sum() / (offers @ prices).max()):
+        if bins <= (1 + TOLERANCE) * max(volume, bins / basis.worth(offers).max()):
             break
         for _ in range(PIVOTS_PER_PRICING):
-            gains = offers @ prices - 1
-            if gains.max() <= TOLERANCE:
+            worth = basis.worth(offers)
+            if worth.max() <= 1 + TOLERANCE:
                 break
-            entering = offers[gains.argmax()]
-            present = np.flatnonzero(entering)
-            direction = inverse[:, present] @ entering[present]
-            shrinking = np.flatnonzero(direction > ROUNDING_NOISE)
-            leaving = shrinking[(amounts[shrinking] / direction[shrinking]).argmin()]
+            basis.enter(offers[worth.argmax()])
+    return basis.patterns, basis.amounts
 
-            step, row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            touched = np.flatnonzero(np.abs(direction) > ROUNDING_NOISE)
-            inverse[touched] -= np.outer(direction[touched], row)
-            amounts = np.maximum(amounts - step * direction, 0)
-            patterns[leaving], inverse[leaving], amounts[leaving] = entering, row, step
-            prices -= gains.max() * row
-    return patterns, amounts
 
+class _Basis:
+    """One pattern per width and the amounts of them that meet the demand; at first, single items."""
 
-def _first_basis(
-    widths: np.ndarray, demand: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy patterns that each use up one width, which makes them linearly independent."""
-    left, in_stock = demand.astype(float), np.ones(len(widths), bool)
-    patterns, amounts = [], []
+    def __init__(self, demand: np.ndarray):
+        self.patterns = np.eye(len(demand), dtype=np.int64)
+        self.amounts = demand.astype(float)
+        self._inverse = np.eye(len(demand))
+
+    def prices(self) -> np.ndarray:
+        """The share of a bin that one more item of each width would cost."""
+        return self._inverse.sum(axis=0)
+
+    def worth(self, patterns: np.ndarray) -> np.ndarray:
+        """What each pattern's items cost at these prices. Above 1, using it saves bins."""
+        return np.einsum("ij,j->i", patterns, self.prices())
+
+    def enter(self, pattern: np.ndarray, leaving: int | None = None) -> None:
+        """Use a pattern until another, by default the first to run out, is no longer needed."""
+        present = np.flatnonzero(pattern)
+        direction = np.einsum("ij,j->i", self._inverse[:, present], pattern[present])
+        if leaving is None:
+            shrinking = np.flatnonzero(direction > ROUNDING_NOISE)
+            leaving = shrinking[(self.amounts[shrinking] / direction[shrinking]).argmin()]
+        step = self.amounts[leaving] / direction[leaving]
+        row = self._inverse[leaving] / direction[leaving]
+        touched = np.flatnonzero(np.abs(direction) > ROUNDING_NOISE)
+        self._inverse[touched] -= np.outer(direction[touched], row)
+        self.amounts = np.maximum(self.amounts - step * direction, 0)
+        self.patterns[leaving], self.amounts[leaving], self._inverse[leaving] = pattern, step, row
+
+
+def _greedy_basis(widths: np.ndarray, demand: np.ndarray, capacity: int) -> _Basis:
+    """Replace the single items by full patterns, each used until one of its widths runs out."""
+    basis, in_stock = _Basis(demand), np.ones(len(widths), bool)
     while in_stock.any():
         counts = _fullest_pattern(widths, capacity * in_stock, capacity)
-        scarcest = min(np.flatnonzero(counts), key=lambda item: left[item] / counts[item])
-        patterns.append(counts)
-        amounts.append(left[scarcest] / counts[scarcest])
-        left, in_stock[scarcest] = np.maximum(left - amounts[-1] * counts, 0), False
-    return np.array(patterns), np.array(amounts)
+        scarcest = min(np.flatnonzero(counts), key=lambda item: basis.amounts[item] / counts[item])
+        basis.enter(counts, scarcest)
+        in_stock[scarcest] = False
+    return basis
 
 
 def _best_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
