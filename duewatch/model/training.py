@@ -24,7 +24,7 @@ from duewatch.model.ensemble import MAX_NODES, ModelError, TreeEnsemble
 from duewatch.model.trees import Condition, Leaf, Split, Tree
 from duewatch.operators.features import ROW_KEY
 from duewatch.operators.splits import count_classes
-from duewatch.workspace import join_path, materialize, new_folder
+from duewatch.workspace import join_path, materialize, scratch_folder
 
 BEYOND_ANY_VALUE = 1e30
 
@@ -35,8 +35,9 @@ RESOLUTION = 2.0**-26
 # curvature-weighted leaves and gains into the plain weights and variances that MLlib uses.
 MAX_CURVATURE = 0.25
 
-# Every tree level is a Spark job, so tasks should be neither trivial nor too large to cache.
-MIN_ROWS_PER_TASK = 10_000
+# Every tree level is a Spark job, so tasks should be neither trivial nor too large to cache. Their
+# number and their size both grow with the root of the rows, until they reach the largest size.
+ROWS_OF_ONE_TASK = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -46,7 +47,7 @@ class Boosting:
 
     Attributes:
         row_sampling: The share of rows that each tree sees.
-        feature_sampling: The share of candidate columns that each split chooses from.
+        feature_sampling: The share of splits at which a feature is on offer.
         min_leaf_weight: The least curvature of the loss that a leaf must gather.
         min_split_gain: The least loss that a split must save, as measured at a tree's root.
         bins: How many candidate thresholds are kept per feature.
@@ -60,7 +61,7 @@ class Boosting:
     min_leaf_weight: float = 10.0
     min_split_gain: float = 1.0
     positive_weight_factor: float = POSITIVE_WEIGHT_FACTOR
-    bins: int = 64
+    bins: int = 256
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -75,7 +76,7 @@ DEEP = Boosting(trees=500, depth=5, min_leaf_weight=1.0, min_split_gain=0.0)
 def fit_model(
     train: DataFrame, features: Sequence[str], boosting: Boosting = STANDARD
 ) -> TreeEnsemble:
-    """Fit a model of the label. ``train`` is read twice and should be materialized."""
+    """Fit a model of the label. ``train`` is read once for its labels and once in full."""
     fitted = fit_classifier(train, features, boosting)
     return to_ensemble(train.sparkSession, fitted, features)
 
@@ -85,8 +86,9 @@ def fit_classifier(
 ) -> GBTClassificationModel:
     """Fit MLlib's model on labelled history rows.
 
-    Row sampling follows the physical order, so the rows are first laid out by their key. On one
-    cluster the same rows then give the same trees, in any order and whichever tasks run again.
+    Row sampling follows the physical order, so the rows are first laid out by their key, in as
+    many tasks as their number calls for. The same rows then give the same trees on any cluster, in
+    any order and whichever tasks run again.
     """
     classes = count_classes(train)
     if not all(classes):
@@ -94,7 +96,7 @@ def fit_classifier(
     positive_weight = classes.positive_weight(boosting.positive_weight_factor)
     curvature = MAX_CURVATURE * (classes.negatives + classes.positives * positive_weight)
 
-    tasks = _task_count(train.sparkSession, sum(classes))
+    tasks = _task_count(sum(classes))
     laid_out = train.repartition(tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
     examples = with_feature_vector(laid_out, features).select(
         "features",
@@ -109,7 +111,7 @@ def fit_classifier(
         maxBins=boosting.bins,
         stepSize=boosting.learning_rate,
         subsamplingRate=boosting.row_sampling,
-        featureSubsetStrategy=str(float(boosting.feature_sampling)),
+        featureSubsetStrategy=str(columns_per_split(len(features), boosting.feature_sampling)),
         minWeightFractionPerNode=min(boosting.min_leaf_weight / curvature, math.nextafter(0.5, 0)),
         minInfoGain=boosting.min_split_gain / (curvature * boosting.row_sampling),
         seed=boosting.seed,
@@ -117,6 +119,19 @@ def fit_classifier(
     return classifier.fit(materialize(examples))
 
 
+def columns_per_split(n_features: int, share: float) -> int:
+    """How many columns a split must draw for a feature to be on offer at ``share`` of splits.
+
+    A feature has two columns and is left out only if both are.
+    """
+    total = 2 * n_features
+
+    def miss(drawn: int) -> float:
+        return abs(1 - math.comb(total - 2, drawn) / math.comb(total, drawn) - share)
+
+    return min(range(total, 0, -1), key=miss)
+
+
 def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add MLlib's ``features`` vector: each feature with missing values low, then high."""
     copies = {}
@@ -132,7 +147,7 @@ def to_ensemble(
     spark: SparkSession, fitted: GBTClassificationModel, features: Sequence[str]
 ) -> TreeEnsemble:
     """Convert MLlib's model, by way of its saved node table, into one with the same scores."""
-    folder = new_folder(spark, "fitted-trees")
+    folder = join_path(scratch_folder(spark, "fitted-trees"), "model")
     fitted.write().save(folder)
     by_tree: dict[int, dict[int, Row]] = defaultdict(dict)
     saved = spark.read.parquet(join_path(folder, "data")).select("treeID", "nodeData")
@@ -157,6 +172,5 @@ def _converted(nodes: Mapping[int, Row], node_id: int, scale: float) -> Tree:
     return Split(Condition(feature, threshold, not is_high_copy), gain, weight, *children)
 
 
-def _task_count(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
+def _task_count(rows: int) -> int:
+    return math.ceil(max(math.sqrt(rows / ROWS_OF_ONE_TASK), rows / MAX_ROWS_PER_TASK))

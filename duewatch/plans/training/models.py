@@ -82,11 +82,10 @@ def train_par30_model(
     AUC and how the error fell tree by tree. Returns the scored validation rows.
     """
     output_dir = output_dir or new_folder(spark, "training")
-    split_rows = split_by_time(labelled_features(spark, data_dir, as_of, policy), splits)
-    rows = materialize(only(split_rows, "train", "validation"))
+    rows = split_by_time(labelled_features(spark, data_dir, as_of, policy), splits)
     model = fit_and_save(rows, FEATURES, boosting, model_path or join_path(output_dir, "model"))
 
-    validation = only(rows, "validation")
+    validation = materialize(only(rows, "validation"))
     scored = with_scores(validation, model)
     errors = {"error_history": error_history(validation, model)}
     report_quality(scored, "dataset", output_dir, errors)
