@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duewatch.config import Policy
 from duewatch.operators.cleaning import in_region, with_numeric_ids, with_values_in
-from duewatch.operators.joins import key_filter, lookup_join
+from duewatch.operators.joins import rows_with_keys
 from duewatch.operators.ordering import first_row
 
 ACCOUNT_KEY = ["customer_id", "account_id"]
@@ -39,14 +39,21 @@ def current_accounts(accounts: DataFrame, policy: Policy) -> DataFrame:
     return newest_records(in_region(accounts, policy.region, "company_region"))
 
 
+def has_scored_type(policy: Policy) -> Column:
+    """Whether an account record has the type that the policy scores."""
+    if policy.account_type is None:
+        return F.lit(True)
+    return F.col("account_type") == policy.account_type
+
+
+def has_scored_status(policy: Policy, column: str = "current_account_status") -> Column:
+    """Whether a status is one that the policy scores."""
+    return F.lit(True) if policy.statuses is None else F.col(column).isin(list(policy.statuses))
+
+
 def is_eligible(policy: Policy) -> Column:
     """Whether an account record has a type and a status that the policy scores."""
-    eligible = F.lit(True)
-    if policy.account_type is not None:
-        eligible &= F.col("account_type") == policy.account_type
-    if policy.statuses is not None:
-        eligible &= F.col("current_account_status").isin(list(policy.statuses))
-    return eligible
+    return has_scored_type(policy) & has_scored_status(policy)
 
 
 def eligible_accounts(accounts: DataFrame, policy: Policy) -> DataFrame:
@@ -63,6 +70,5 @@ def listed_customers(requests: DataFrame, column: str) -> DataFrame:
 def of_customers(customers: Customers, *tables: DataFrame) -> list[DataFrame]:
     """Keep some customers' rows in each table. One id becomes a filter that reaches the scans."""
     if isinstance(customers, DataFrame):
-        wanted = key_filter(customers)
-        return [lookup_join(rows, wanted, ["customer_id"], "left_semi") for rows in tables]
+        return rows_with_keys(customers, *tables)
     return [rows.where(F.col("customer_id") == customers) for rows in tables]

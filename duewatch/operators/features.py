@@ -121,13 +121,17 @@ def feature_history(sources: Sources, policy: Policy, as_of: MonthLike | None) -
     return history.apply(history_rows(panel, policy))
 
 
-def feature_snapshot(sources: Sources, policy: Policy, as_of: MonthLike) -> DataFrame:
+def feature_snapshot(
+    sources: Sources, policy: Policy, as_of: MonthLike, eligible: DataFrame | None = None
+) -> DataFrame:
     """The one panel row, with its features, on which the policy scores each eligible customer.
 
     Only the end of a history bears on that row, so everything earlier is dropped before the
-    shuffle by customer. The window then sees a handful of rows however large the customer is.
+    shuffle by customer. The window then sees a handful of rows however large the customer is. A
+    caller that already has the ``eligible`` accounts can pass them in.
     """
-    panel = build_panel(sources, eligible_accounts(sources.accounts, policy), policy, as_of)
+    eligible = eligible_accounts(sources.accounts, policy) if eligible is None else eligible
+    panel = build_panel(sources, eligible, policy, as_of)
     place = 2 if policy.score_labelled_row else 1
     newest_first = [F.desc_nulls_first(name) for name in HISTORY_ORDER]
     ending = top_rows(panel, ["customer_id"], newest_first, place + LOOKBACK, "_from_end")

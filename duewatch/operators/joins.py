@@ -29,59 +29,69 @@ def key_filter(keys: DataFrame) -> DataFrame:
     The ids are computed once and counted. Few enough are broadcast, which spares each large table
     a shuffle; any more are joined the ordinary way.
     """
-    keys = materialize(keys)
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    return _counted(keys)[0]
+
+
+def rows_with_keys(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """The rows of each table that match one of the distinct ``keys``, however many they are."""
+    wanted, count = _counted(keys)
+    if count <= MAX_BROADCAST_KEYS:
+        return [rows.join(wanted, keys.columns, "left_semi") for rows in tables]
+    return [salted_join(rows, wanted, keys.columns, "left_semi") for rows in tables]
 
 
-def oversized_keys(rows: DataFrame, key: str) -> DataFrame | None:
+def oversized_keys(rows: DataFrame, *keys: str) -> DataFrame | None:
     """The keys with too many rows for one task, and that number as ``_size``; None if none are."""
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
-    oversized = sizes.where(F.col("_size") > max_rows_per_key(rows.sparkSession))
-    return key_filter(oversized) if oversized.count() else None
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    oversized, count = _counted(sizes.where(F.col("_size") > max_rows_per_key(rows.sparkSession)))
+    return oversized if count else None
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salt: str | None = None
-) -> DataFrame:
-    """Join rows in which one key may dominate to a table with one row per key.
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows that are too costly to count first to a table with one row per key.
 
     Adaptive execution splits an oversized partition only if both sides of the join come straight
     from a shuffle. A lookup that was just grouped by the same keys would skip its shuffle and so
-    pin the dominant key to one task. Joining on the keys' hash as well changes no result, but
-    gives the small side that shuffle. Spark still broadcasts a lookup that it measures as small.
-
-    Rows with a null key match nothing, so they can be spread outright by their ``salt`` column.
+    pin a dominant key to one task. Joining on the keys' hash as well changes no result, but gives
+    the small side that shuffle. Spark still broadcasts a lookup that it measures as small.
     """
-    key_hash = F.xxhash64(*keys)
-    spread = F.when(any_null(keys), F.xxhash64(salt)).otherwise(key_hash) if salt else key_hash
-    left, right = rows.withColumn(SALT, spread), lookup.withColumn(SALT, key_hash)
+    left, right = (side.withColumn(SALT, F.xxhash64(*keys)) for side in (rows, lookup))
     return left.join(right, [*keys, SALT], how).drop(SALT)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    """Join freshly scanned rows, copies and all, to a table with one row per key.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str
+) -> DataFrame:
+    """Join scanned or materialized rows, copies and all, to a table with one row per key.
 
     Adaptive execution measures compressed bytes, and a flood of copies compresses to almost
     nothing. So rows are counted instead. Those of an oversized key are dealt into even pieces by
     their place in the scan, which a repeated task finds unchanged, and each piece gets its own
-    copy of the lookup row.
+    copy of the lookup row. Rows with a null key match nothing and are simply scattered.
     """
-    oversized = oversized_keys(rows, key)
+    keys = [key] if isinstance(key, str) else list(key)
+    oversized = oversized_keys(rows, *keys)
     if oversized is None:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, keys, how)
     pieces = F.coalesce(F.ceil(F.col("_size") / max_rows_per_key(rows.sparkSession)), F.lit(1))
     place = F.col(SALT)
     left = (
         rows.withColumn(SALT, F.xxhash64(F.monotonically_increasing_id()))
-        .join(oversized, key, "left")
-        .withColumn(SALT, F.when(F.isnull(key), place).otherwise(F.pmod(place, pieces)))
+        .join(oversized, keys, "left")
+        .withColumn(SALT, F.when(any_null(keys), place).otherwise(F.pmod(place, pieces)))
     )
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    right = lookup.join(oversized, key, "left").withColumn(SALT, every_piece)
-    return left.drop("_size").join(right.drop("_size"), [key, SALT], how).drop(SALT)
+    right = lookup.join(oversized, keys, "left").withColumn(SALT, every_piece)
+    return left.drop("_size").join(right.drop("_size"), [*keys, SALT], how).drop(SALT)
 
 
 def stack(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """Put frames with the same columns below each other, naming each row's origin in ``tag``."""
     tagged = (rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
     return reduce(DataFrame.unionByName, tagged)
+
+
+def _counted(keys: DataFrame) -> tuple[DataFrame, int]:
+    keys = materialize(keys)
+    count = keys.count()
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys, count

@@ -18,6 +18,8 @@ from duewatch.workspace import materialize
 
 BLOCK = "_block"
 ROW_NO = "row_no"
+# Up to this many rows per key, Spark applies a limit in every task before the shuffle too.
+MAX_PARTIAL_LIMIT = 1_000
 
 Order = Sequence[Column | str]
 
@@ -25,9 +27,12 @@ Order = Sequence[Column | str]
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
     """Keep each key's first ``n`` rows, numbered from 1 in the column ``rank``.
 
-    Spark applies a limit of up to 1,000 in every task before the shuffle too, so a key of any
-    size contributes at most ``n`` rows per input partition.
+    A key of any size contributes at most ``n`` rows per input partition to the shuffle or, if
+    ``n`` is too large for that, is ranked by many tasks together.
     """
+    if n > MAX_PARTIAL_LIMIT:
+        ranked = running_totals(rows, keys, order, {rank: F.lit(1)}).drop(f"{rank}_total")
+        return ranked.where(F.col(rank) <= n).withColumn(rank, F.col(rank).cast("int"))
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, number).where(F.col(rank) <= n)
 

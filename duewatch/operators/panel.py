@@ -8,6 +8,9 @@ multiplied with the copies on the other side.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from duewatch.functions.dates import month_of, up_to, within
 from duewatch.months import MonthLike, MonthRange
 from duewatch.operators.accounts import ACCOUNT_KEY
 from duewatch.operators.cleaning import in_region, money_as_double, with_values_in, without_nans
+from duewatch.operators.joins import lookup_join
 from duewatch.sources.schemas import CREDIT_HISTORY
 from duewatch.sources.tables import Sources
 
@@ -38,13 +42,15 @@ def build_panel(
     credit = scored_credit(sources.credit, policy, as_of)
     if not policy.compare_whole_rows:
         credit = credit.select(*ACCOUNT_KEY, *INSTALMENT_COLUMNS)
-    panel = (
-        instalments_of(accounts, credit)
-        .join(payment_versions(sources.payments, policy, as_of), MONTH_KEY, "left")
-        .join(telemetry_versions(sources.telemetry, policy, as_of), MONTH_KEY, "left")
-        .select(*ACCOUNT_KEY, "month", *INSTALMENT_COLUMNS, *PAYMENT_MEASURES, *DEVICE_MEASURES)
-    )
-    return money_as_double(panel)
+    reports = {
+        "payment": _payment_reports(sources.payments, policy, as_of),
+        "reading": _telemetry_reports(sources.telemetry, policy, as_of),
+    }
+    panel = lookup_join(instalments_of(accounts, credit), _versions(reports), MONTH_KEY, "left")
+    for name in reports:
+        panel = panel.select("*", F.inline_outer(name)).drop(name)
+    measures = [*PAYMENT_MEASURES, *DEVICE_MEASURES]
+    return money_as_double(panel.select(*ACCOUNT_KEY, "month", *INSTALMENT_COLUMNS, *measures))
 
 
 def scored_credit(credit: DataFrame, policy: Policy, as_of: MonthLike | None) -> DataFrame:
@@ -67,19 +73,14 @@ def payment_versions(
     payments: DataFrame, policy: Policy, as_of: MonthLike | None = None
 ) -> DataFrame:
     """The different payment totals reported for each customer and month in the region."""
-    compared = ["customer_created_date"] if policy.compare_whole_rows else []
-    rows = _dated(in_region(payments, policy.region), "payment_month", as_of)
-    month = F.col("payment_month").alias("month")
-    return rows.select("customer_id", month, *PAYMENT_MEASURES, *compared).distinct()
+    return _payment_reports(payments, policy, as_of).distinct()
 
 
 def telemetry_versions(
     telemetry: DataFrame, policy: Policy, as_of: MonthLike | None = None
 ) -> DataFrame:
     """The different device readings reported for each customer and month in the region."""
-    rows = _dated(in_region(telemetry, policy.region), "device_timestamp_month", as_of)
-    month = F.col("device_timestamp_month").alias("month")
-    return without_nans(rows.select("customer_id", month, *DEVICE_MEASURES)).distinct()
+    return _telemetry_reports(telemetry, policy, as_of).distinct()
 
 
 def with_idle_accounts(panel: DataFrame, accounts: DataFrame, credit: DataFrame) -> DataFrame:
@@ -98,6 +99,34 @@ def due_dates(credit: DataFrame, month: MonthLike) -> DataFrame:
     return due.groupBy("customer_id").agg(F.min("expected_date").alias("expected_date"))
 
 
+def _payment_reports(payments: DataFrame, policy: Policy, as_of: MonthLike | None) -> DataFrame:
+    compared = ["customer_created_date"] if policy.compare_whole_rows else []
+    rows = _dated(in_region(payments, policy.region), "payment_month", as_of)
+    month = F.col("payment_month").alias("month")
+    return rows.select("customer_id", month, *PAYMENT_MEASURES, *compared)
+
+
+def _telemetry_reports(telemetry: DataFrame, policy: Policy, as_of: MonthLike | None) -> DataFrame:
+    rows = _dated(in_region(telemetry, policy.region), "device_timestamp_month", as_of)
+    month = F.col("device_timestamp_month").alias("month")
+    # Adding zero turns a negative zero into the plain one, so that the two count as copies.
+    measures = ((F.col(name) + 0).alias(name) for name in DEVICE_MEASURES)
+    return without_nans(rows.select("customer_id", month, *measures))
+
+
+def _versions(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per customer and month, with the few different reports of each source as an array.
+
+    All sources share one shuffle, and their copies are removed before it.
+    """
+    packed = (
+        rows.select(*MONTH_KEY, F.struct(*rows.drop(*MONTH_KEY).columns).alias(name))
+        for name, rows in reports.items()
+    )
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+    return together.groupBy(*MONTH_KEY).agg(*(F.collect_set(name).alias(name) for name in reports))
+
+
 def _dated(rows: DataFrame, column: str, as_of: MonthLike | None) -> DataFrame:
     rows = with_values_in(rows, "customer_id", column)
     return rows if as_of is None else rows.where(up_to(column, as_of))

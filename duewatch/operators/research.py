@@ -30,6 +30,7 @@ from duewatch.operators.panel import (
     with_idle_accounts,
 )
 from duewatch.sources.tables import Sources
+from duewatch.workspace import materialize
 
 USAGE_COLUMNS = ["mean_energy", "inactive_days"]
 TRAILING_FEATURES = {
@@ -52,17 +53,21 @@ TENURE_DIVISIONS = {
 def owned_readings(
     accounts: DataFrame, status_changes: DataFrame, telemetry: DataFrame, policy: Policy
 ) -> DataFrame:
-    """The region's device readings, less those from before a sale or after a repossession."""
-    intervals = devices.possession_intervals(current_accounts(accounts, policy), status_changes)
+    """The region's device readings, less those from before a sale or after a repossession.
+
+    ``accounts`` holds the current record of each customer.
+    """
+    intervals = devices.possession_intervals(accounts, status_changes)
     return devices.while_in_possession(devices.device_readings(telemetry, policy.region), intervals)
 
 
 def study_panel(sources: Sources, status_changes: DataFrame, policy: Policy) -> DataFrame:
     """All instalments of each customer's current account, future and undated ones included."""
-    accounts = current_accounts(sources.accounts, policy)
+    current = current_accounts(sources.accounts, policy)
+    accounts = materialize(current.select(*ACCOUNT_KEY, "account_created_at"))
     credit_columns = ["country", *INSTALMENT_COLUMNS]
     credit = without_blanks(sources.credit.select(*ACCOUNT_KEY, *credit_columns))
-    readings = owned_readings(sources.accounts, status_changes, sources.telemetry, policy)
+    readings = owned_readings(accounts, status_changes, sources.telemetry, policy)
     usage = devices.monthly_usage(readings).withColumnRenamed(devices.DEVICE_MONTH, "month")
     panel = (
         instalments_of(accounts, credit)

@@ -12,10 +12,11 @@ from duewatch.months import MonthLike
 from duewatch.operators import profiling
 from duewatch.operators.accounts import ACCOUNT_KEY, current_accounts, listed_customers
 from duewatch.operators.cleaning import with_values_in
-from duewatch.operators.joins import lookup_join, stack
+from duewatch.operators.joins import salted_join, stack
 from duewatch.operators.panel import MONTH_KEY, payment_versions, telemetry_versions
 from duewatch.sources import schemas
 from duewatch.sources.tables import SCORING_TABLES, read_table, read_tables
+from duewatch.workspace import materialize
 
 # The columns on whose exact spelling some filter relies.
 CATEGORY_COLUMNS = {
@@ -123,7 +124,7 @@ def join_loss_audit(
     )
     customers = known.join(current, "customer_id", "left")
     return (
-        lookup_join(per_account, customers, ["customer_id"], "left")
+        salted_join(materialize(per_account), customers, "customer_id", "left")
         .groupBy(outcome.alias("outcome"))
         .agg(
             F.sum("row_count").alias("row_count"),

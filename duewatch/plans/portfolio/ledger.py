@@ -10,7 +10,7 @@ from duewatch.functions.dates import month_of
 from duewatch.functions.repayment import days_past_due
 from duewatch.operators.accounts import ACCOUNT_KEY, current_accounts
 from duewatch.operators.cleaning import in_region, money_as_double, with_values_in
-from duewatch.operators.joins import lookup_join, salted_join
+from duewatch.operators.joins import salted_join
 from duewatch.operators.ordering import first_row
 from duewatch.operators.panel import MONTH_KEY, PAYMENT_MEASURES
 from duewatch.sources.schemas import (
@@ -21,6 +21,7 @@ from duewatch.sources.schemas import (
     MONTHLY_PAYMENTS,
 )
 from duewatch.sources.tables import read_tables
+from duewatch.workspace import materialize
 
 
 def scheduled_payments(payments: DataFrame, schedules: DataFrame) -> DataFrame:
@@ -31,7 +32,8 @@ def scheduled_payments(payments: DataFrame, schedules: DataFrame) -> DataFrame:
 def instalment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with what it was for, how late it came, and what else was open that month.
 
-    Credit is summed per customer and month before the join, so no payment is multiplied.
+    Credit is summed per customer and month before the join, so no payment is multiplied, and the
+    payments of a customer-month that is too large for one task are dealt over several.
     """
     tables = (INSTALMENT_PAYMENTS, INSTALMENT_SCHEDULES, CREDIT_HISTORY)
     payments, schedules, credit = read_tables(spark, data_dir, *tables)
@@ -41,8 +43,8 @@ def instalment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("amount_due").alias("credit_amount_due"),
         F.max("days_late").alias("credit_max_days_late"),
     )
-    matched = scheduled_payments(payments, schedules).select("*", month)
-    ledger = lookup_join(matched, position, MONTH_KEY, "left", salt="payment_id").select(
+    matched = materialize(scheduled_payments(payments, schedules).select("*", month))
+    ledger = salted_join(matched, position, MONTH_KEY, "left").select(
         *INSTALMENT_PAYMENTS.columns,
         "customer_id",
         "expected_amount",

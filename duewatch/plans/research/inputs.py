@@ -50,8 +50,8 @@ def repossession_intervals(
 
 def active_telemetry(spark: SparkSession, data_dir: str, *, policy: Policy = RESEARCH) -> DataFrame:
     """Device readings without those taken while a repossessed device was in other hands."""
-    tables = read_tables(spark, data_dir, ACCOUNTS, STATUS_CHANGES, DEVICE_TELEMETRY)
-    return research.owned_readings(*tables, policy)
+    accounts, *others = read_tables(spark, data_dir, ACCOUNTS, STATUS_CHANGES, DEVICE_TELEMETRY)
+    return research.owned_readings(current_accounts(accounts, policy), *others, policy)
 
 
 def telemetry_summary(

@@ -19,17 +19,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Splits a skewed join even if the step after it must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Keeps the ids of all payments ever seen on disk instead of on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 MAX_CONCURRENT_ACTIONS = 4
 
 
@@ -43,14 +40,12 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def split_skew_in_join_chains(spark: SparkSession) -> None:
-    """Let Spark split a skewed join even if the step after it must then shuffle again.
-
-    By default it would rather leave the skew. This costs nothing where there is none, and a session
-    that has made its own choice keeps it.
-    """
-    if spark.conf.get(ALWAYS_SPLIT_SKEW, None) is None:
-        spark.conf.set(ALWAYS_SPLIT_SKEW, "true")
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere those recommended settings that it has left open."""
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.isModifiable(name) and spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

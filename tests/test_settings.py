@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 
 from duewatch.config import SPLITS, RiskBands, Splits
 from duewatch.months import MonthRange, next_month, parse_month, previous_month, shift_month
+from duewatch.session import configured, prepare_session
+from duewatch.sources.tables import read_sources
 from duewatch.workspace import CHECKPOINT_SETTING, new_folder, shared_folder
 
 
@@ -66,8 +68,19 @@ def test_a_cluster_works_in_the_folder_that_it_names():
     assert cluster.sparkContext.getCheckpointDir() == "hdfs://store/shared/"
 
 
-def test_only_a_single_machine_falls_back_on_a_temporary_folder():
+def test_only_a_single_machine_falls_back_on_a_temporary_folder(spark):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(fake_session("yarn", {}))
     laptop = fake_session("local[2]", {})
+    laptop._jvm, laptop._jsc = spark._jvm, spark._jsc
     assert shared_folder(laptop) == shared_folder(laptop)
+
+
+def test_a_session_changes_only_when_it_is_prepared_and_keeps_its_own_choices(spark, book):
+    left_open, chosen = "spark.sql.adaptive.forceOptimizeSkewedJoin", "spark.sql.adaptive.enabled"
+    with configured(spark, {left_open: "false", chosen: "false"}):
+        spark.conf.unset(left_open)
+        read_sources(spark, book)
+        assert spark.conf.get(left_open, None) is None
+        prepare_session(spark)
+        assert (spark.conf.get(left_open), spark.conf.get(chosen)) == ("true", "false")
