@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import AS_OF, BATCH, SCORE, Policy
-from duewatch.functions.dates import within
+from duewatch.functions.dates import up_to, within
 from duewatch.functions.values import money_total, total
 from duewatch.model.scoring import with_scores
 from duewatch.model.shapley import contributions
 from duewatch.months import MonthLike, MonthRange, next_month
 from duewatch.operators.accounts import ACCOUNT_KEY
 from duewatch.operators.features import feature_snapshot
-from duewatch.operators.ordering import top_rows
+from duewatch.operators.ordering import first_row, top_rows
 from duewatch.operators.panel import scored_credit
 from duewatch.plans.locations import saved_model
 from duewatch.sources.tables import read_sources
 
+# The greatest by these columns is an instalment's valid version. The load time decides if it can.
+VERSION_ORDER = ("sync_timestamp", "expected_amount", "final_amount_paid", "final_paid_date")
+
 
 def exposure_by_segment(
     spark: SparkSession,
@@ -27,20 +30,20 @@ def exposure_by_segment(
     model_path: str | None = None,
     policy: Policy = BATCH,
 ) -> DataFrame:
-    """How much money falls due next month in each risk segment, and that weighted by the scores.
+    """How much money is still owed for next month in each risk segment, and that weighted by score.
 
-    Where an account has several rows for one due date, the largest amount counts, once.
+    The version of an instalment that was loaded last counts. What was paid on it by the end of the
+    as-of month is taken off, so a prepaid one adds nothing. The source dates only the last payment,
+    so an instalment that was still being paid after that month counts in full.
     """
     sources = read_sources(spark, data_dir)
     model = saved_model(spark, data_dir, model_path)
-    owed = (
-        scored_credit(sources.credit, policy, as_of=None)
-        .where(within("expected_date", MonthRange.of(next_month(as_of))))
-        .groupBy(*ACCOUNT_KEY, "expected_date")
-        .agg(F.max("expected_amount").alias("owed"))
-        .groupBy("customer_id")
-        .agg(F.sum("owed").alias("owed"))
-    )
+    schedule = scored_credit(sources.credit, policy, as_of=None)
+    due = schedule.where(within("expected_date", MonthRange.of(next_month(as_of))))
+    newest = first_row(due, [*ACCOUNT_KEY, "expected_date"], [*map(F.desc, VERSION_ORDER)])
+    paid_ahead = F.when(up_to("final_paid_date", as_of), F.col("final_amount_paid"))
+    open_amount = F.greatest(F.col("expected_amount") - F.coalesce(paid_ahead, F.lit(0)), F.lit(0))
+    owed = newest.groupBy("customer_id").agg(F.sum(open_amount).alias("owed"))
     rows = feature_snapshot(sources, policy, as_of).join(owed, "customer_id", "left")
     return (
         with_scores(rows, model, policy.bands)
