@@ -5,6 +5,7 @@ keyword. Jobs that write take ``output_dir``, and without it use a fresh folder
 ``spark.checkpoint.dir``.
 """
 
+from duewatch.plans.evaluation.hindsight import month_end_snapshots, point_in_time_backtest
 from duewatch.plans.evaluation.monitoring import (
     approx_decile_edges,
     approx_roc_auc,
@@ -45,7 +46,12 @@ from duewatch.plans.features.history import (
     next_due_date,
     repayment_features,
 )
-from duewatch.plans.ingest.landing import clean_sources, extract_database, extract_sources
+from duewatch.plans.ingest.landing import (
+    clean_sources,
+    extract_database,
+    extract_sources,
+    land_database_sources,
+)
 from duewatch.plans.ingest.quality import (
     approx_distinct_customers,
     category_counts,
@@ -75,6 +81,7 @@ from duewatch.plans.predictions.publishing import (
     prediction_history_upsert,
     publish_features,
     publish_month,
+    publish_monthly_batch,
     store_validation,
 )
 from duewatch.plans.research.inputs import (
@@ -88,13 +95,14 @@ from duewatch.plans.research.inputs import (
     research_panel,
     telemetry_summary,
 )
-from duewatch.plans.research.study import research_forecast, research_model_study, train_deep_model
-from duewatch.plans.scoring.backfill import saved_model_scores, scoring_backfill
-from duewatch.plans.scoring.batch import (
-    monthly_refresh,
-    monthly_scoring_batch,
-    scheduled_monthly_refresh,
+from duewatch.plans.research.study import (
+    explain_research_model,
+    research_forecast,
+    research_model_study,
+    train_deep_model,
 )
+from duewatch.plans.scoring.backfill import saved_model_scores, scoring_backfill
+from duewatch.plans.scoring.batch import monthly_refresh, monthly_scoring_batch
 from duewatch.plans.scoring.briefings import exposure_by_segment, prediction_reasons
 from duewatch.plans.scoring.enquiries import (
     customer_history_export,
@@ -130,6 +138,7 @@ __all__ = [
     "eligible_snapshot",
     "evaluation_history",
     "explain_customers",
+    "explain_research_model",
     "exposure_by_segment",
     "extract_database",
     "extract_sources",
@@ -141,11 +150,13 @@ __all__ = [
     "instalment_flags",
     "instalment_ledger",
     "join_loss_audit",
+    "land_database_sources",
     "last_repossession",
     "latest_account",
     "latest_account_any_region",
     "missed_defaults",
     "model_comparison",
+    "month_end_snapshots",
     "monthly_credit_rollup",
     "monthly_refresh",
     "monthly_scoring_batch",
@@ -158,12 +169,14 @@ __all__ = [
     "par30_transitions",
     "payments_reconciliation",
     "payments_with_account",
+    "point_in_time_backtest",
     "predict_to_csv",
     "prediction_history_upsert",
     "prediction_reasons",
     "profile_sources",
     "publish_features",
     "publish_month",
+    "publish_monthly_batch",
     "repayment_features",
     "repossession_intervals",
     "research_features",
@@ -175,7 +188,6 @@ __all__ = [
     "roc_auc",
     "saved_model_backtest",
     "saved_model_scores",
-    "scheduled_monthly_refresh",
     "score_calibration",
     "score_drift",
     "score_requested_customers",

@@ -19,8 +19,9 @@ from duewatch.operators.cleaning import with_values_in
 from duewatch.operators.outcomes import PREDICTION_KEY, with_outcomes
 from duewatch.operators.quantiles import with_deciles
 from duewatch.operators.splits import dataset_of, only
-from duewatch.sources.schemas import CREDIT_HISTORY, SCORE_ARCHIVE
-from duewatch.sources.tables import read_tables
+from duewatch.plans.locations import stored_predictions
+from duewatch.sources.schemas import CREDIT_HISTORY
+from duewatch.sources.tables import read_table
 from duewatch.workspace import materialize
 
 
@@ -30,7 +31,8 @@ def read_cases(
     """The cases of the periods from ``first`` to ``last``; other months are not even scanned."""
     predicted = splits.shifted(1)
     months = MonthRange(predicted.by_name[first].first, predicted.by_name[last].last)
-    cases = with_outcomes(*read_tables(spark, data_dir, SCORE_ARCHIVE, CREDIT_HISTORY), months)
+    credit = read_table(spark, data_dir, CREDIT_HISTORY)
+    cases = with_outcomes(stored_predictions(spark, data_dir), credit, months)
     dataset = dataset_of("prediction_month", predicted).alias("dataset")
     return with_values_in(cases.select(*PREDICTION_KEY, dataset, SCORE, LABEL), "dataset")
 

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.config import AS_OF, BATCH, LABEL, SCORE, SPLITS, Policy, Splits
-from duewatch.model.ensemble import read_nodes
+from duewatch.config import AS_OF, BATCH, LABEL, RESEARCH, SCORE, SPLITS, Policy, Splits
+from duewatch.functions.dates import up_to
+from duewatch.model.ensemble import TreeEnsemble, read_nodes
+from duewatch.model.rankings import by_contribution, split_gains, top_by_gain
 from duewatch.model.scoring import error_history, with_scores
 from duewatch.model.shapley import contributions
 from duewatch.months import MonthLike
-from duewatch.operators.cleaning import with_values_in
 from duewatch.operators.features import ROW_KEY, feature_snapshots
 from duewatch.operators.metrics import scorecard
 from duewatch.operators.outcomes import PREDICTION_KEY
-from duewatch.operators.splits import only, split_by_time
+from duewatch.operators.research import TREND
+from duewatch.operators.splits import labelled, only, split_by_time
 from duewatch.plans.evaluation.outcomes import read_cases
 from duewatch.plans.locations import saved_model
+from duewatch.plans.research.inputs import research_features
 from duewatch.plans.training.datasets import labelled_features
 from duewatch.sources.schemas import MODEL_TREES
 from duewatch.sources.tables import read_sources, table_path
@@ -32,8 +37,8 @@ def saved_model_backtest(
     policy: Policy = BATCH,
 ) -> DataFrame:
     """The model's AUC, mean score and capture rate had it been in use in each past month."""
-    rows = labelled_features(spark, data_dir, as_of, policy)
-    scored = with_scores(rows, saved_model(spark, data_dir, model_path))
+    model = saved_model(spark, data_dir, model_path)
+    scored = with_scores(_labelled_rows(spark, data_dir, model, as_of, policy), model)
     return scorecard(scored, "month", policy.bands)
 
 
@@ -68,8 +73,8 @@ def evaluation_history(
     splits: Splits = SPLITS,
 ) -> DataFrame:
     """Train and validation error as each tree is added, to see where more trees stop helping."""
-    rows = split_by_time(labelled_features(spark, data_dir, as_of, policy), splits)
     model = saved_model(spark, data_dir, model_path)
+    rows = split_by_time(_labelled_rows(spark, data_dir, model, as_of, policy), splits)
     return error_history(only(rows, "train", "validation"), model)
 
 
@@ -77,8 +82,7 @@ def gain_importance(
     spark: SparkSession, data_dir: str, *, top: int = 20, model_path: str | None = None
 ) -> DataFrame:
     """The ``top`` features by how much loss their average split saved in training."""
-    ranked = _split_gains(spark, data_dir, model_path).withColumn("gain_rank", _rank_by("gain"))
-    return ranked.where(F.col("gain_rank") <= top)
+    return top_by_gain(_split_gains(spark, data_dir, model_path), top)
 
 
 def shap_values(
@@ -91,8 +95,9 @@ def shap_values(
     splits: Splits = SPLITS,
 ) -> DataFrame:
     """How much each feature moved each test row's log-odds away from the training average."""
-    rows = only(split_by_time(labelled_features(spark, data_dir, as_of, policy), splits), "test")
-    return contributions(rows, saved_model(spark, data_dir, model_path), ROW_KEY)
+    model = saved_model(spark, data_dir, model_path)
+    rows = _labelled_rows(spark, data_dir, model, as_of, policy)
+    return contributions(only(split_by_time(rows, splits), "test"), model, ROW_KEY)
 
 
 def shap_values_background(
@@ -105,9 +110,9 @@ def shap_values_background(
     splits: Splits = SPLITS,
 ) -> DataFrame:
     """How much each feature sets each test row apart from the test period as a whole."""
-    split_rows = split_by_time(labelled_features(spark, data_dir, as_of, policy), splits)
-    rows = materialize(only(split_rows, "test"))
     model = saved_model(spark, data_dir, model_path)
+    split_rows = split_by_time(_labelled_rows(spark, data_dir, model, as_of, policy), splits)
+    rows = materialize(only(split_rows, "test"))
     return contributions(rows, model, ROW_KEY, background=rows).drop("feature_value")
 
 
@@ -124,18 +129,18 @@ def compare_importances(
     explained = shap_values_background(
         spark, data_dir, as_of=as_of, model_path=model_path, policy=policy, splits=splits
     )
-    impact = explained.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs_shap"))
-    gains = _split_gains(spark, data_dir, model_path).drop("splits")
-    both = impact.join(gains, "feature", "full").fillna(0.0)
-    return both.withColumn("shap_rank", _rank_by("mean_abs_shap"))
+    return by_contribution(explained, _split_gains(spark, data_dir, model_path))
 
 
-def _split_gains(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
-    nodes = read_nodes(spark, model_path or table_path(data_dir, MODEL_TREES))
-    by_feature = with_values_in(nodes, "feature").groupBy("feature")
-    return by_feature.agg(F.count("*").alias("splits"), F.avg("gain").alias("gain"))
+def _labelled_rows(
+    spark: SparkSession, data_dir: str, model: TreeEnsemble, as_of: MonthLike, policy: Policy
+) -> DataFrame:
+    """The history that a model reads. Only the study's has the trend, and scales the others."""
+    if TREND not in model.features:
+        return labelled_features(spark, data_dir, as_of, policy)
+    history = research_features(spark, data_dir, policy=replace(RESEARCH, region=policy.region))
+    return labelled(history).where(up_to("month", as_of))
 
 
-def _rank_by(measure: str) -> Column:
-    """Rank a table that has one row per feature, and so needs no partitioning."""
-    return F.row_number().over(Window.orderBy(F.desc(measure), "feature"))
+def _split_gains(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
+    return split_gains(read_nodes(spark, model_path or table_path(data_dir, MODEL_TREES)))

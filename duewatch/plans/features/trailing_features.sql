@@ -2,11 +2,12 @@
 -- set panel = (SELECT * FROM $credit_panel WHERE month IS NOT NULL)
 -- set undefined_ratio = 0
 -- set unpaid_is_partial = false
+-- set known_order = customer_id,
 WITH marked AS (
     SELECT *,
            row_number() OVER (
                PARTITION BY customer_id
-               ORDER BY expected_date NULLS LAST, expected_amount NULLS LAST,
+               ORDER BY $known_order expected_date NULLS LAST, expected_amount NULLS LAST,
                         final_amount_paid NULLS LAST, days_late NULLS LAST,
                         total_balance NULLS LAST, total_payment_count NULLS LAST,
                         total_payment_amount NULLS LAST, account_type NULLS LAST) AS row_no,

@@ -9,8 +9,9 @@ from duewatch.config import SCORE
 from duewatch.model.ensemble import TreeEnsemble, load_model
 from duewatch.operators.accounts import Customers, listed_customers
 from duewatch.operators.features import FEATURES
+from duewatch.operators.outcomes import final_predictions
 from duewatch.sources.schemas import CUSTOMER_REQUESTS, MODEL_TREES, SCORE_ARCHIVE
-from duewatch.sources.store import CREATED_AT, Layout, Store
+from duewatch.sources.store import CREATED_AT, Layout, Store, newest_version
 from duewatch.sources.tables import read_table, table_path
 from duewatch.workspace import join_path
 
@@ -61,7 +62,12 @@ def prediction_store(spark: SparkSession, output_dir: str) -> Store:
 
 def prediction_history(spark: SparkSession, output_dir: str) -> Store:
     """The final predictions of all months."""
-    return Store(spark, join_path(output_dir, "prediction_history"), PREDICTION_HISTORY)
+    return history_at(spark, join_path(output_dir, "prediction_history"))
+
+
+def history_at(spark: SparkSession, path: str) -> Store:
+    """A prediction history. Only a later run replaces a row, so order and replays do not matter."""
+    return Store(spark, path, PREDICTION_HISTORY, combine=final_predictions)
 
 
 def saved_model(spark: SparkSession, data_dir: str, model_path: str | None) -> TreeEnsemble:
@@ -69,12 +75,18 @@ def saved_model(spark: SparkSession, data_dir: str, model_path: str | None) -> T
     return load_model(spark, model_path or table_path(data_dir, MODEL_TREES))
 
 
+def predictions_as_found(spark: SparkSession, data_dir: str, store_path: str | None) -> DataFrame:
+    """The published rows of a store, or else a plain Parquet table, in the types that they have."""
+    path = store_path or table_path(data_dir, SCORE_ARCHIVE)
+    version = newest_version(spark, path)
+    return Store(spark, path, version.layout).read() if version else spark.read.parquet(path)
+
+
 def stored_predictions(
     spark: SparkSession, data_dir: str, store_path: str | None = None
 ) -> DataFrame:
     """The prediction store or history at ``store_path``, or else the data folder's archive."""
-    rows = spark.read.parquet(store_path or table_path(data_dir, SCORE_ARCHIVE))
-    return SCORE_ARCHIVE.conform(rows)
+    return SCORE_ARCHIVE.conform(predictions_as_found(spark, data_dir, store_path))
 
 
 def requested_customers(spark: SparkSession, data_dir: str, customers: Requests) -> Customers:

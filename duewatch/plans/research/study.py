@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from duewatch.config import AS_OF, LABEL, RESEARCH, SCORE, SPLITS, Policy, Splits
 from duewatch.functions.risk import is_contacted
-from duewatch.model.ensemble import load_model
+from duewatch.functions.values import recode
+from duewatch.model.ensemble import load_model, read_nodes
+from duewatch.model.rankings import by_contribution, split_gains, top_by_gain
 from duewatch.model.scoring import error_history, with_scores
+from duewatch.model.shapley import contributions
 from duewatch.model.training import DEEP, STANDARD, Boosting
 from duewatch.months import MonthLike
 from duewatch.operators import metrics
@@ -124,6 +127,50 @@ def train_deep_model(
     return scored
 
 
+def explain_research_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    top: int = 20,
+    model_path: str | None = None,
+    output_dir: str | None = None,
+    policy: Policy = RESEARCH,
+    splits: Splits = SPLITS,
+    boosting: Boosting = STANDARD,
+) -> DataFrame:
+    """Explain the study's model on the test months, fitting it unless ``model_path`` names one.
+
+    Each row and feature gets two signed contributions to the row's ``margin``: one measured from
+    the training average and one from the test rows as a background. Reports the ``top`` features by
+    split gain, and all features by their mean background contribution.
+    """
+    output_dir = output_dir or new_folder(spark, "explanation")
+    rows = split_by_time(_study_rows(spark, data_dir, policy), splits)
+    if model_path:
+        model = load_model(spark, model_path)
+    else:
+        model_path = join_path(output_dir, "model")
+        model = fit_and_save(rows, MODEL_FEATURES, boosting, model_path)
+
+    test = only(rows, "test")
+    from_background = materialize(contributions(test, model, ROW_KEY, background=test))
+    gains = materialize(split_gains(read_nodes(spark, model_path)))
+    reports = {
+        "gain_importance": top_by_gain(gains, top),
+        "importances": by_contribution(from_background, gains),
+    }
+    export_reports(spark, reports, output_dir)
+
+    gain_of = dict.fromkeys(model.features, 0.0) | dict(gains.select("feature", "gain").collect())
+    renamed = {name: f"background_{name}" for name in ("contribution", "base_value")}
+    return (
+        contributions(with_scores(test, model), model, [*ROW_KEY, "margin"])
+        .select(*ROW_KEY, "feature", "feature_value", "margin", *renamed)
+        .join(from_background.drop("feature_value").withColumnsRenamed(renamed), [*ROW_KEY, "feature"])
+        .withColumn("gain", recode(F.col("feature"), gain_of))
+    )
+
+
 def _study_rows(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
     history = research_features(spark, data_dir, policy=policy)
     return materialize(history.select(*ROW_KEY, "month", *MODEL_FEATURES, LABEL))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from duewatch.config import AS_OF, BATCH, ENQUIRY, SCORE, Policy
 from duewatch.model.scoring import with_scores
 from duewatch.months import MonthLike
-from duewatch.operators.accounts import Customers, of_customers
+from duewatch.operators.accounts import Customers, eligible_accounts, of_customers
 from duewatch.operators.features import FEATURES, ROW_KEY, feature_history
 from duewatch.operators.ordering import ROW_NO, first_row
 from duewatch.operators.panel import PAYMENT_MEASURES, scored_credit
@@ -61,7 +61,9 @@ def score_requested_customers(
     """
     requested = locations.requested_customers(spark, data_dir, customers)
     model = locations.saved_model(spark, data_dir, model_path)
-    predictions = predict_next_month(_sources_of(spark, data_dir, requested), model, policy, as_of)
+    sources = _sources_of(spark, data_dir, requested)
+    eligible = eligible_accounts(sources.accounts, policy)
+    predictions = predict_next_month(sources, eligible, model, policy, as_of)
     columns = [name for name in PREDICTION_STORE.columns if name != CREATED_AT]
     return locations.answer_each(requested, predictions.select(*columns))
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from duewatch.config import AS_OF, BATCH, Policy
 from duewatch.functions.dates import clock_time
-from duewatch.months import MonthLike
-from duewatch.operators.accounts import of_customers
+from duewatch.months import MonthLike, parse_month
+from duewatch.operators.accounts import ACCOUNT_KEY, of_customers
 from duewatch.operators.features import feature_snapshot
 from duewatch.plans.locations import feature_store
 from duewatch.sources.store import CREATED_AT
@@ -31,7 +31,8 @@ def feature_store_refresh(
 ) -> DataFrame:
     """Rebuild the feature store with the row on which the monthly batch scores each customer."""
     store = feature_store(spark, output_dir or new_folder(spark, "features"))
-    store.replace(feature_snapshot(read_sources(spark, data_dir), policy, as_of))
+    rows = feature_snapshot(read_sources(spark, data_dir), policy, as_of)
+    store.replace(rows, label=str(parse_month(as_of)))
     return store.read().drop(CREATED_AT)
 
 
@@ -47,26 +48,27 @@ def incremental_feature_refresh(
     """Correct the feature store for source rows that were loaded at or after ``late_from``.
 
     Features depend on one customer's rows only, so just the customers with late rows are worked
-    out again, from their whole history. An existing store must be of the same as-of month; a
-    missing one is first filled from the rows that came in time. ``refreshed`` marks who was redone.
+    out again, from their whole history, and only their rows are written. A store of another as-of
+    month is refused, and a missing one is first filled from the rows that came in time.
+    ``refreshed`` marks who was redone.
     """
     store = feature_store(spark, output_dir or new_folder(spark, "features"))
+    month = str(parse_month(as_of))
+    if store.is_filled() and store.label() != month:
+        raise ValueError(f"the store is as of {store.label()}, not {month}; refresh it whole")
     sources = read_sources(spark, data_dir)
     accounts, *activity = sources
     loaded = F.col("sync_timestamp")
     is_late = loaded >= clock_time(late_from)
     if not store.is_filled():
         in_time = Sources(accounts, *(rows.where(loaded.isNull() | ~is_late) for rows in activity))
-        store.replace(feature_snapshot(in_time, policy, as_of))
+        store.replace(feature_snapshot(in_time, policy, as_of), label=month)
 
     late_ids = (rows.where(is_late).select("customer_id") for rows in activity)
     customers = materialize(reduce(DataFrame.union, late_ids).distinct())
-    affected = Sources(*of_customers(customers, *sources))
-
-    def replace_customers(stored: DataFrame, redone: DataFrame) -> DataFrame:
-        return stored.join(customers, "customer_id", "left_anti").unionByName(redone)
-
-    store.upsert(feature_snapshot(affected, policy, as_of), replace_customers)
+    theirs, *affected = of_customers(customers, store.read(), *sources)
+    redone = materialize(feature_snapshot(Sources(*affected), policy, as_of))
+    store.upsert(redone, deleted_keys=theirs.join(redone, ACCOUNT_KEY, "left_anti"))
     marks = customers.withColumn("refreshed", F.lit(True))
     stored = store.read().drop(CREATED_AT)
     return stored.join(marks, "customer_id", "left").fillna({"refreshed": False})

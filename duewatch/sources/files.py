@@ -1,4 +1,4 @@
-"""CSV exports, report tables and flag files, on any file system that Spark can reach."""
+"""CSV exports, report tables and small text files, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -38,16 +38,14 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), keep_others: bool = False
-) -> None:
-    """Replace a Parquet table or, with ``keep_others``, only the partitions that have rows.
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a Parquet table.
 
     Rebalancing gives each partition few files, yet spreads a large one over many tasks.
     """
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
@@ -69,12 +67,6 @@ def export_reports(
     return dict(zip(reports, map_concurrently(spark, export, reports)))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, location = locate(spark, path)
-    return file_system.exists(location)
-
-
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds more than the markers and scraps that a stopped write leaves."""
     return any(name not in ("_temporary", "_SUCCESS") for name in list_names(spark, path))
@@ -88,19 +80,6 @@ def require_apart(spark: SparkSession, data_dir: str, output_dir: str) -> None:
         raise ValueError(f"the output would replace the input tables in {data_dir}")
 
 
-def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
-    """Record a yes or no in a tiny file. A stop half way through reads as no."""
-    file_system, location = locate(spark, path)
-    with closing(file_system.create(location)) as stream:
-        stream.writeBytes("yes" if raised else "")
-
-
-def is_flag_raised(spark: SparkSession, path: str) -> bool:
-    """What :func:`set_flag` last recorded; no if it never did."""
-    file_system, location = locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what a folder holds; none if there is no such folder."""
     file_system, location = locate(spark, folder)

@@ -1,26 +1,41 @@
-"""Parquet tables with a declared schema and a primary key, which refuse loads that break them."""
+"""Parquet tables with a declared schema and a primary key, which refuse loads that break them.
+
+A store never changes a file. Each write makes a new folder under ``_data`` and then publishes a
+small pointer under ``_versions`` that names the folders which now make up the table. Readers follow
+the newest pointer, so they see a write whole or not at all, and a stopped write costs nothing.
+"""
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.dates import business_time
 from duewatch.functions.values import any_null, nan_to_null
-from duewatch.sources.files import exists, is_flag_raised, set_flag, write_parquet
+from duewatch.operators.ordering import first_row
+from duewatch.sources.files import list_names, publish_text, read_text, write_parquet
 from duewatch.sources.schemas import Columns, SchemaError, ddl, require_columns
-from duewatch.workspace import join_path, materialize
+from duewatch.workspace import join_path
 
 CREATED_AT = "created_at"
+VERSIONS, DATA = "_versions", "_data"
+# Marks a row that only says that its key is gone.
+DELETED = "_deleted"
+# A folder of changes is merged into the one before it once it has this share of that one's rows.
+MERGE_SHARE = 0.5
 
 # Types that a load may use in place of the declared one.
 WIDENS_TO = {"bigint": ("tinyint", "smallint", "int"), "double": ("float", "int", "bigint")}
 
-# Combines the stored rows (first) with a load (second) into the rows to keep.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# Reduces the rows of several loads to one per key, whatever their order and however often applied.
+Combine = Callable[[DataFrame], DataFrame]
 
 
 class KeyViolation(ValueError):
@@ -35,7 +50,7 @@ def offending_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> Dat
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise :class:`KeyViolation`, quoting a few offenders, unless ``key`` identifies every row."""
-    examples = offending_keys(rows, key).take(5)
+    examples = offending_keys(rows, key).take(5) if key else []
     if examples:
         raise KeyViolation(f"null or repeated keys, such as {[row.asDict() for row in examples]}")
 
@@ -46,20 +61,17 @@ class Layout:
 
     Attributes:
         columns: The columns in order. ``created_at`` defaults to the time of the load.
-        key: The primary key.
-        partition_by: A key column with few values, such as a month, that names the folders.
-        buckets: Alternatively, the number of folders to hash the key into, so that a small load
-            rewrites only some of them. It cannot change once the table is written.
+        key: The primary key. A table without one can be replaced but not upserted.
+        partition_by: A column of the key with few values, such as a month, that divides the files.
     """
 
     columns: Columns
     key: tuple[str, ...]
     partition_by: str | None = None
-    buckets: int | None = None
 
     def __post_init__(self) -> None:
-        if self.partition_by and (self.buckets or self.partition_by not in self.key):
-            raise ValueError("divide a table either by one of its key columns or into buckets")
+        if self.key and self.partition_by not in (None, *self.key):
+            raise ValueError("a table can be divided only by a column of its key")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Check a load's columns and types, put them in order, and turn NaN into null."""
@@ -75,134 +87,181 @@ class Layout:
             values.append((nan_to_null(value) if declared == "double" else value).alias(name))
         return rows.select(*values)
 
-    def accept(self, rows: DataFrame) -> DataFrame:
-        """Conform a load, pin it down, and check its keys: what was checked is what is written."""
-        load = materialize(self.conform(rows))
-        require_unique(load, self.key)
-        return load
+
+class Folder(NamedTuple):
+    """The files of one write. Of a divided table, only the listed partitions are still valid."""
+
+    name: str
+    partitions: list[str] | None = None
+
+
+class Version(NamedTuple):
+    """What a pointer says: the table's definition, its folders from oldest to newest, and a label."""
+
+    number: int
+    layout: Layout
+    folders: list[Folder]
+    label: str | None
+
+
+def newest_version(spark: SparkSession, path: str) -> Version | None:
+    """The current version of the store at ``path``; None if nothing was ever published there."""
+    names = [name for name in list_names(spark, join_path(path, VERSIONS)) if name.isdigit()]
+    if not names:
+        return None
+    pointer = json.loads(read_text(spark, join_path(path, VERSIONS, names[-1])))
+    layout = Layout(pointer["columns"], tuple(pointer["key"]), pointer["partition_by"])
+    folders = [Folder(*folder) for folder in pointer["folders"]]
+    return Version(int(names[-1]), layout, folders, pointer["label"])
 
 
 class Store:
     """A keyed Parquet table with one writer at a time.
 
-    Every write is checked first, leaves the table as it was if refused, and can be repeated.
+    Every write is checked before it is published and can be repeated. It may carry a ``label``,
+    such as the month or batch that the table then stands for, which is published along with the
+    rows. Without ``combine``, an upserted row replaces the stored row with its key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, combine: Combine | None = None
+    ) -> None:
         self.spark = spark
         self.path = join_path(path)
         self.layout = layout
-        self._pending = f"{self.path}.pending/rows"
-        self._pending_flag = f"{self.path}.pending/UNAPPLIED"
-        self._filled_flag = f"{self.path}/_FILLED"
-        self._stored_columns = dict(layout.columns)
-        self._folders = [layout.partition_by] if layout.partition_by else []
-        if layout.buckets:
-            self._folders = ["bucket"]
-            self._stored_columns["bucket"] = "int"
-            # With the count in the name, opening the table with another count is noticed.
-            self._filled_flag += f"_{layout.buckets}_BUCKETS"
+        self._combine = combine
 
     def is_filled(self) -> bool:
-        """Whether a write has ever run to its end, and no replacement was cut short since."""
-        return self._is_pending() or is_flag_raised(self.spark, self._filled_flag)
+        """Whether a write has ever been published."""
+        return self._version().number > 0
+
+    def label(self) -> str | None:
+        """The label of the last write."""
+        return self._version().label
 
     def has_partition(self, value: object) -> bool:
-        """Whether the folder for one value of ``partition_by`` has been written."""
-        return self.is_filled() and exists(self.spark, self._partition_path(value))
+        """Whether one value of ``partition_by`` has been written, if only without rows."""
+        return any(str(value) in folder.partitions for folder in self._version().folders)
+
+    def unused_folders(self) -> list[str]:
+        """What older versions and refused loads left. They can go once no job is reading them."""
+        used = {folder.name for folder in self._version().folders}
+        names = list_names(self.spark, join_path(self.path, DATA))
+        return [join_path(self.path, DATA, name) for name in names if name not in used]
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
-        if self._is_pending():
-            raise RuntimeError(f"a write to {self.path} is under way or was interrupted")
-        return self._scan().select(*self.layout.columns)
+        folders = self._version().folders
+        rows = self._scan(folders) if self.layout.partition_by else self._resolve(folders)
+        return rows.where(F.isnull(DELETED)).select(*self.layout.columns)
 
-    def prepare(self, rows: DataFrame) -> Callable[[], None]:
-        """Check a replacement now and return the step that writes it.
+    def prepare(self, rows: DataFrame, label: str | None = None) -> Callable[[], None]:
+        """Write and check a replacement now, and return the step that switches to it.
 
         A job that fills several stores prepares them all first, so a refusal changes none.
         """
-        load = self._with_folder(self.layout.accept(rows))
-
-        def write() -> None:
-            self._finish_pending()
-            self._write(load, keep_others=False)
-
-        return write
+        version, folder = self._version(), self._write(self.layout.conform(rows))
+        return lambda: self._publish(version, [folder], label)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        self.prepare(rows)()
+        self.prepare(rows, label)()
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Make ``rows`` the content of these partitions, emptying those for which it has none."""
-        load = self.layout.accept(rows)
-        filled, named = set(self._folder_values(load)), set(values)
-        if filled - named:
-            raise ValueError(f"the load also has rows for {sorted(filled - named)}")
-        self._finish_pending()
-        self._write(load, keep_others=True)
-        for value in named - filled:
-            write_parquet(load.drop(*self._folders).limit(0), self._partition_path(value))
-
-    def upsert(self, rows: DataFrame, merge: Merge | None = None) -> None:
-        """Merge a load into the table, reading and rewriting only the folders it falls into.
-
-        Without ``merge``, a loaded row replaces the stored row with its key. The merged rows are
-        saved beside the table before it is touched, because they cannot be rebuilt from a
-        half-rewritten table; the next write finishes whatever a stopped one left undone.
+        version, named = self._version(), set(map(str, values))
+        written = self._write(self.layout.conform(rows))
+        if strays := set(written.partitions) - named:
+            raise ValueError(f"the load also has rows for {sorted(strays)}")
+        older = (Folder(name, sorted(set(held) - named)) for name, held in version.folders)
+        folders = [*older, Folder(written.name, sorted(named))]
+        self._publish(version, [folder for folder in folders if folder.partitions], version.label)
+
+    def upsert(
+        self, rows: DataFrame, deleted_keys: DataFrame | None = None, label: str | None = None
+    ) -> None:
+        """Merge a load with one row per key into the table, at a cost that follows the load.
+
+        A divided table rewrites the partitions that the load mentions. Any other just adds the load
+        as a folder, and merges folders only when they are of similar size. It therefore has few of
+        them, and a row is rewritten only a logarithmic number of times.
         """
-        self._finish_pending()
-        load = materialize(self.layout.conform(rows))
-        stored = self._scan()
-        if self._folders:
-            touched = self._folder_values(self._with_folder(load))
-            if not touched:
-                return
-            stored = stored.where(F.col(*self._folders).isin(touched))
-        merged = (merge or self._prefer_load)(stored.select(*self.layout.columns), load)
-        write_parquet(self._with_folder(self.layout.conform(merged)), self._pending)
-        require_unique(self._read_parquet(self._pending), self.layout.key)
-        set_flag(self.spark, self._pending_flag, True)
-        self._finish_pending()
-
-    def _prefer_load(self, stored: DataFrame, load: DataFrame) -> DataFrame:
-        return stored.join(load, list(self.layout.key), "left_anti").unionByName(load)
-
-    def _is_pending(self) -> bool:
-        return is_flag_raised(self.spark, self._pending_flag)
-
-    def _finish_pending(self) -> None:
-        if self._is_pending():
-            self._write(self._read_parquet(self._pending), keep_others=bool(self._folders))
-            set_flag(self.spark, self._pending_flag, False)
-
-    def _write(self, rows: DataFrame, keep_others: bool) -> None:
-        if not keep_others:
-            set_flag(self.spark, self._filled_flag, False)
-        write_parquet(rows, self.path, self._folders, keep_others)
-        set_flag(self.spark, self._filled_flag, True)
-
-    def _scan(self) -> DataFrame:
-        if not exists(self.spark, self.path):
-            nulls = (F.lit(None).cast(t).alias(name) for name, t in self._stored_columns.items())
+        version, load = self._version(), self.layout.conform(rows)
+        if deleted_keys is not None:
+            if self._combine or self.layout.partition_by:
+                raise ValueError("only an undivided table of plain rows can delete keys")
+            gone = deleted_keys.select(*self.layout.key, F.lit(True).alias(DELETED))
+            load = load.unionByName(gone, allowMissingColumns=True)
+        newest = self._write(load)
+
+        if self.layout.partition_by:
+            touched = set(newest.partitions)
+            rivals = [Folder(name, sorted(touched & set(held))) for name, held in version.folders]
+            rivals = [folder for folder in rivals if folder.partitions]
+            older = [Folder(name, sorted(set(held) - touched)) for name, held in version.folders]
+            older = [folder for folder in older if folder.partitions]
+        else:
+            older, rivals = list(version.folders), []
+            while older and self._count([*rivals, newest]) >= MERGE_SHARE * self._count(older[-1:]):
+                rivals.insert(0, older.pop())
+        if rivals:
+            merged = self._resolve([*rivals, newest])
+            newest = self._write(merged if older else merged.where(F.isnull(DELETED)))
+        self._publish(version, [*older, newest], label or version.label)
+
+    def _version(self) -> Version:
+        version = newest_version(self.spark, self.path) or Version(0, self.layout, [], None)
+        if version.layout != self.layout:
+            raise SchemaError(f"{self.path} holds a table of another definition: {version.layout}")
+        return version
+
+    def _publish(self, previous: Version, folders: list[Folder], label: str | None) -> None:
+        pointer = json.dumps({**vars(self.layout), "folders": folders, "label": label})
+        name = f"{previous.number + 1:012d}"
+        publish_text(self.spark, join_path(self.path, VERSIONS, name), pointer)
+
+    def _write(self, rows: DataFrame) -> Folder:
+        """Write a new folder and check it there, so that what was checked is what is published."""
+        folder, divider = Folder(uuid.uuid4().hex), self.layout.partition_by
+        path = join_path(self.path, DATA, folder.name)
+        write_parquet(rows, path, [divider] if divider else [])
+        require_unique(self._scan([folder]), self.layout.key)
+        if not divider:
+            return folder
+        values = self._scan([folder]).select(divider).distinct().collect()
+        return Folder(folder.name, sorted(str(value) for (value,) in values))
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        """All valid rows of some folders, with ``_age`` rising from the newest folder."""
+        columns = {**self.layout.columns, DELETED: "boolean"}
+
+        def rows_of(age: int, folder: Folder) -> DataFrame:
+            path = join_path(self.path, DATA, folder.name)
+            rows = self.spark.read.schema(ddl(columns)).parquet(path)
+            if folder.partitions is not None:
+                divider = F.col(self.layout.partition_by).cast("string")
+                rows = rows.where(divider.isin(folder.partitions))
+            return rows.withColumn("_age", F.lit(age))
+
+        if not folders:
+            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
             return self.spark.range(0).select(*nulls).limit(0)
-        if not is_flag_raised(self.spark, self._filled_flag):
-            raise RuntimeError(f"{self.path} is half written or has another number of buckets")
-        return self._read_parquet(self.path)
-
-    def _read_parquet(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self._stored_columns)).parquet(path)
-
-    def _with_folder(self, rows: DataFrame) -> DataFrame:
-        if not self.layout.buckets:
-            return rows
-        bucket = F.pmod(F.xxhash64(*self.layout.key), F.lit(self.layout.buckets))
-        return rows.withColumn("bucket", bucket.cast("int"))
-
-    def _folder_values(self, rows: DataFrame) -> list[object]:
-        """One value per folder, so no more than a listing of the table would hold."""
-        return [row[0] for row in rows.select(*self._folders).distinct().collect()]
-
-    def _partition_path(self, value: object) -> str:
-        return join_path(self.path, f"{self.layout.partition_by}={value}")
+        return reduce(DataFrame.unionByName, map(rows_of, range(len(folders)), reversed(folders)))
+
+    def _count(self, folders: Sequence[Folder]) -> int:
+        return self._scan(folders).count()
+
+    def _resolve(self, folders: Sequence[Folder]) -> DataFrame:
+        """One row per key. Rows of the oldest folder that no later one touches pass straight on."""
+        if len(folders) < 2:
+            return self._scan(folders)
+        key = list(self.layout.key)
+        oldest = self._scan(folders[:1]).withColumn("_age", F.lit(len(folders)))
+        changes = self._scan(folders[1:])
+        rivals = oldest.join(changes, key, "left_semi").unionByName(changes)
+        if self._combine:
+            winners = self.layout.conform(self._combine(rivals.select(*self.layout.columns)))
+        else:
+            winners = first_row(rivals, key, ["_age"])
+        untouched = oldest.join(changes, key, "left_anti")
+        return untouched.unionByName(winners, allowMissingColumns=True).drop("_age")

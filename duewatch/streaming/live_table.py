@@ -6,16 +6,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duewatch.session import SHUFFLE_PARTITIONS, configured
 from duewatch.sources.schemas import Table, ddl, require_columns
-from duewatch.sources.store import Layout, Merge, Store
+from duewatch.sources.store import Combine, Layout, Store
 from duewatch.workspace import join_path
 
 FILES_PER_BATCH = 1_000
-BATCH_ID = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(
@@ -37,17 +37,17 @@ def read_stream(
 class LiveTable:
     """A stream and the stored table into which each of its batches is upserted.
 
-    After a stop, Spark delivers the unfinished batch again. That is harmless as long as merging
-    the same batch twice changes nothing, which holds for every table in this package. None uses a
-    watermark, so no row is ever too late.
+    A batch writes only the keys that it changes, and never reads the rest of the table. Its number
+    is published together with its rows, so when Spark delivers it again after a stop, it is known
+    and left out. No watermark is used, so no row is ever too late.
 
     Attributes:
         changes: The stream.
         layout: The stored table's definition.
         folder: Holds the table in ``table`` and the stream's progress in ``progress``.
-        summarise: Reduces a batch, whose number is in ``batch_id``, to one row per key.
-        merge: Combines stored rows with a summarised batch.
-        bookkeeping: Stored columns that only merging needs and :meth:`read` leaves out.
+        summarise: Reduces a batch to one row per key.
+        combine: Reduces the summaries of several batches to one row per key.
+        bookkeeping: Stored columns that only combining needs and :meth:`read` leaves out.
         state_partitions: Into how many parts Spark divides any state of its own. This is fixed by
             the first start, and by default is the session's number of shuffle partitions.
     """
@@ -56,16 +56,20 @@ class LiveTable:
     layout: Layout
     folder: str
     summarise: Callable[[DataFrame], DataFrame]
-    merge: Merge
+    combine: Combine
     bookkeeping: tuple[str, ...] = ()
     state_partitions: int | None = None
 
     @property
     def store(self) -> Store:
-        return Store(self.changes.sparkSession, join_path(self.folder, "table"), self.layout)
+        path = join_path(self.folder, "table")
+        return Store(self.changes.sparkSession, path, self.layout, self.combine)
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume the stream: at an interval such as ``"5 minutes"``, or until it has caught up."""
+        """Resume the stream: at an interval such as ``"5 minutes"``, or until it has caught up.
+
+        Spark's own state goes to disk and not to the heap, unless the session has chosen otherwise.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes.writeStream.outputMode("update")
@@ -73,8 +77,11 @@ class LiveTable:
             .foreachBatch(self.take_in)
             .option("checkpointLocation", join_path(self.folder, "progress"))
         )
-        settings = {SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
-        with configured(self.changes.sparkSession, settings):
+        spark = self.changes.sparkSession
+        settings = {STATE_STORE: spark.conf.get(STATE_STORE, None) or STATE_ON_DISK}
+        if self.state_partitions:
+            settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
+        with configured(spark, settings):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -83,9 +90,12 @@ class LiveTable:
         return self.read()
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert one batch of the stream."""
-        batch = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-        self.store.upsert(self.summarise(batch), self.merge)
+        """Upsert one batch of the stream, unless the table already holds it."""
+        if batch_id > int(self.store.label() or -1):
+            self.store.upsert(self.summarise(batch), label=str(batch_id))
+        else:
+            # Spark rebuilds its own state only from a batch that is read to its end.
+            batch.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""

@@ -1,13 +1,11 @@
 """The live tables. Each function takes a stream of one source table and a folder to work in.
 
-All but the last keep their state in the stored table itself, a bounded amount per key. Their
-merges take a least, a greatest or the newest few, so neither order nor repetition matters.
+All but the last keep their state in the stored table itself, a bounded amount per key. They take a
+least, a greatest or the newest few, so neither the order of rows nor their repetition matters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +21,10 @@ from duewatch.operators.features import LOOKBACK
 from duewatch.operators.joins import key_filter
 from duewatch.operators.ordering import top_rows
 from duewatch.sources.schemas import ACCOUNTS
-from duewatch.sources.store import Layout, Merge
-from duewatch.streaming.live_table import BATCH_ID, LiveTable
+from duewatch.sources.store import Layout
+from duewatch.streaming.live_table import LiveTable
 from duewatch.workspace import materialize
 
-# Folders per stored table. Choose about one per gigabyte that the table is expected to reach.
-BUCKETS = 64
-
 # Money is carried from batch to batch as exact decimals, and shown as doubles.
 COLLECTION_SUMS = {
     "payments": "bigint",
@@ -45,28 +40,25 @@ COLLECTIONS = Layout(
         "amount_paid": "double",
         **COLLECTION_SUMS,
         "par30_amount": "double",
-        BATCH_ID: "bigint",
     },
     key=("paid_date",),
 )
 
 
-def track_latest_accounts(
-    accounts: DataFrame, folder: str, region: str = REGION, buckets: int = BUCKETS
-) -> LiveTable:
+def track_latest_accounts(accounts: DataFrame, folder: str, region: str = REGION) -> LiveTable:
     """Each customer's newest account record in the region; an older one never displaces it."""
     columns = {"customer_id": "bigint", **ACCOUNTS.columns}
     return LiveTable(
         in_region(accounts, region, "company_region"),
-        Layout(columns, ("customer_id",), buckets=buckets),
+        Layout(columns, ("customer_id",)),
         folder,
         newest_records,
-        _summarise_both(newest_records),
+        newest_records,
         bookkeeping=("company_region", "account_created_at"),
     )
 
 
-def track_defaults(status_changes: DataFrame, folder: str, buckets: int = BUCKETS) -> LiveTable:
+def track_defaults(status_changes: DataFrame, folder: str) -> LiveTable:
     """For each account that ever defaulted, when it first did and when it was last repossessed."""
     status, day = F.col("current_status"), F.col("status_date")
     defaults = status_changes.where(repayment.is_default_status(status))
@@ -84,13 +76,11 @@ def track_defaults(status_changes: DataFrame, folder: str, buckets: int = BUCKET
             F.max("last_repossession_date").alias("last_repossession_date"),
         )
 
-    layout = Layout(dict(events.dtypes), ("account_id",), buckets=buckets)
-    return LiveTable(events, layout, folder, summarise, _summarise_both(summarise))
+    layout = Layout(dict(events.dtypes), ("account_id",))
+    return LiveTable(events, layout, folder, summarise, summarise)
 
 
-def track_segments(
-    predictions: DataFrame, folder: str, bands: RiskBands = BANDS, buckets: int = BUCKETS
-) -> LiveTable:
+def track_segments(predictions: DataFrame, folder: str, bands: RiskBands = BANDS) -> LiveTable:
     """Each customer's segment in their two latest predicted months, by the last run of each."""
     segment = risk_segment(F.col(SCORE), bands).alias("risk_segment")
     runs = predictions.select("customer_id", "prediction_month", "created_at", segment)
@@ -100,12 +90,10 @@ def track_segments(
         "previous_month": _recent(1)["prediction_month"],
         "previous_segment": _recent(1)["risk_segment"],
     }
-    return _track_recent(runs, 2, shown, folder, buckets)
+    return _track_recent(runs, 2, shown, folder)
 
 
-def track_account_features(
-    credit: DataFrame, folder: str, as_of: MonthLike = AS_OF, buckets: int = BUCKETS
-) -> LiveTable:
+def track_account_features(credit: DataFrame, folder: str, as_of: MonthLike = AS_OF) -> LiveTable:
     """Each account's lateness over the instalments before its latest one up to ``as_of``.
 
     A correction replaces the instalment's earlier version. Of versions loaded at the same time,
@@ -134,7 +122,7 @@ def track_account_features(
         "missed_payments_3m": misses(3),
         "missed_payments_6m": misses(6),
     }
-    return _track_recent(versions, LOOKBACK + 1, shown, folder, buckets)
+    return _track_recent(versions, LOOKBACK + 1, shown, folder)
 
 
 def track_daily_collections(
@@ -143,7 +131,7 @@ def track_daily_collections(
     """Money collected per day, with the part that matched no schedule or came PAR30-late.
 
     Sums are not safe against repeats, which come in two kinds. Spark's state store drops copies of
-    a payment, and never forgets an id because a copy may come any time later. And each stored day
+    a payment, and never forgets an id because a copy may come any time later. And the table
     remembers the last batch added to it, so that a batch delivered again is not added again.
     """
     unseen = with_values_in(payments, "paid_date").dropDuplicates(["payment_id"])
@@ -152,14 +140,14 @@ def track_daily_collections(
 
     def per_day(rows: DataFrame) -> DataFrame:
         sums = (total(name).cast(kind).alias(name) for name, kind in COLLECTION_SUMS.items())
-        days = rows.groupBy("paid_date").agg(*sums, F.max(BATCH_ID).alias(BATCH_ID))
+        days = rows.groupBy("paid_date").agg(*sums)
         shown = {"amount_paid": amount, "par30_amount": F.col("late_amount")}
         return days.withColumns({name: exact.cast("double") for name, exact in shown.items()})
 
     def summarise(batch: DataFrame) -> DataFrame:
         # Adding up first leaves a schedule id, or null, no more rows than there are days.
         paid = materialize(
-            batch.groupBy("schedule_id", "paid_date", BATCH_ID).agg(
+            batch.groupBy("schedule_id", "paid_date").agg(
                 F.count("*").alias("payments"), F.sum("amount_paid").alias("amount")
             )
         )
@@ -172,24 +160,15 @@ def track_daily_collections(
         }
         return per_day(paid.join(due, "schedule_id", "left").withColumns(parts))
 
-    def add_once(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return per_day(stored.unionByName(batch).dropDuplicates(["paid_date", BATCH_ID]))
-
-    hidden = ("amount", "late_amount", BATCH_ID)
-    return LiveTable(unseen, COLLECTIONS, folder, summarise, add_once, hidden, state_partitions)
-
-
-def _summarise_both(summarise: Callable[[DataFrame], DataFrame]) -> Merge:
-    return lambda stored, batch: summarise(stored.unionByName(batch))
+    hidden = ("amount", "late_amount")
+    return LiveTable(unseen, COLLECTIONS, folder, summarise, per_day, hidden, state_partitions)
 
 
 def _recent(back: int) -> Column:
     return F.get("recent", back)
 
 
-def _track_recent(
-    events: DataFrame, keep: int, shown: dict[str, Column], folder: str, buckets: int
-) -> LiveTable:
+def _track_recent(events: DataFrame, keep: int, shown: dict[str, Column], folder: str) -> LiveTable:
     """Store each key's ``keep`` latest entries, newest first, in the array ``recent``.
 
     The columns of ``events`` are the key, the entry's date, and then what ranks versions of one
@@ -203,8 +182,8 @@ def _track_recent(
         recent = F.sort_array(F.collect_list("entry"), asc=False).alias("recent")
         return latest.groupBy(key).agg(recent).withColumns(shown)
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return summarise(stored.unionByName(batch).select(key, F.inline("recent")))
+    def combine(summaries: DataFrame) -> DataFrame:
+        return summarise(summaries.select(key, F.inline("recent")))
 
-    layout = Layout(dict(summarise(events).dtypes), (key,), buckets=buckets)
-    return LiveTable(events, layout, folder, summarise, merge, bookkeeping=("recent",))
+    layout = Layout(dict(summarise(events).dtypes), (key,))
+    return LiveTable(events, layout, folder, summarise, combine, bookkeeping=("recent",))

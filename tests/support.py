@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -78,6 +79,11 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
+def rows_written(folder: Path) -> int:
+    """How many rows all Parquet files below a folder hold."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def pairwise_auc(scored: Iterable[tuple[float, int]]) -> float | None:
     """ROC AUC by its definition, comparing every positive with every negative."""
     scores, labels = map(np.array, zip(*scored))

@@ -48,6 +48,26 @@ def test_filters_and_column_choices_reach_the_scans(spark, book):
     assert "EqualTo(country,kenya)" in payments and "customer_type" not in payments
 
 
+@pytest.mark.parametrize(
+    "job, shuffles, account_scans",
+    [("repayment_features", 8, 1), ("monthly_scoring_batch", 9, 1), ("research_features", 20, 1)],
+)
+def test_shuffles_and_scans_are_bounded_before_checkpoints_too(
+    spark, book, monkeypatch, job, shuffles, account_scans
+):
+    frame_class, steps = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def noted_checkpoint(rows):
+        steps.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", noted_checkpoint)
+    whole = "\n\n".join([large_plan(spark, book, job), *steps])
+    assert len(re.findall(r"^\(\d+\) Exchange$", whole, re.M)) <= shuffles
+    assert len(scans(whole, "accounts")) == account_scans
+
+
 def test_all_features_share_one_window(spark, book):
     windows = re.findall(r"^\(\d+\) Window$", large_plan(spark, book, "repayment_features"), re.M)
     assert len(windows) == 1

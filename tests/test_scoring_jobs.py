@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from datetime import date, datetime
-from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from duewatch import plans
 from duewatch.plans.definitions import sql_definition
-from duewatch.plans.locations import feature_store, prediction_history, prediction_store
+from duewatch.plans.locations import (
+    feature_store,
+    prediction_history,
+    prediction_store,
+    stored_predictions,
+)
 from duewatch.sources.files import read_csv
-from duewatch.sources.schemas import ACCOUNTS, CREDIT_HISTORY, SCORE_ARCHIVE
-from duewatch.sources.tables import read_table
+from duewatch.sources.schemas import ACCOUNTS, CREDIT_HISTORY, SCORE_ARCHIVE, SchemaError
 from tests.books import account, instalment, write_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -22,10 +26,6 @@ def defined(book: str, name: str, **settings: str):
     return run_sql(book, sql_definition(name, **settings))
 
 
-def files_in(folder: Path) -> list[Path]:
-    return sorted(folder.glob("*.parquet"))
-
-
 def test_a_run_fills_both_stores_and_they_serve_later_jobs(spark, book, tmp_path):
     output, june = str(tmp_path), {"as_of": "DATE '2025-06-01'"}
     predictions = plans.monthly_refresh(spark, book, run_date="2025-07-15", output_dir=output)
@@ -46,7 +46,7 @@ def test_runs_can_be_collected_into_a_history(spark, book, tmp_path):
         for as_of in ("2026-02", "2026-03", "2026-03")
     }
     columns = ["customer_id", "prediction_month", "par30_probability"]
-    history = read_table(spark, str(tmp_path), SCORE_ARCHIVE).select(*columns)
+    history = stored_predictions(spark, str(tmp_path)).select(*columns)
     assert_same_rows(history, runs["2026-02"].union(runs["2026-03"]).select(*columns))
 
 
@@ -82,11 +82,9 @@ def test_a_backfill_resumes_and_redoes_months_without_touching_others(spark, boo
         return plans.scoring_backfill(spark, book, output_dir=str(tmp_path), **settings)
 
     backfill(first_as_of="2025-12", last_as_of="2025-12")
-    january = tmp_path / "backfill" / "prediction_month=2026-01-01"
-    done = files_in(january)
     backfill(resume=True)
     assert_same_rows(backfill(first_as_of="2026-03"), defined(book, "scoring_backfill"))
-    assert files_in(january) == done != []
+    assert len(list(tmp_path.rglob("prediction_month=2026-01-01"))) == 1
 
 
 def test_late_rows_redo_only_their_customers_however_often_they_come(spark, tmp_path):
@@ -106,11 +104,39 @@ def test_late_rows_redo_only_their_customers_however_often_they_come(spark, tmp_
     assert stamps[0][1] == stamps[1][1] < stamps[0][2] < stamps[1][2]
 
 
+def test_late_rows_are_not_mixed_into_the_store_of_another_month(spark, book, tmp_path):
+    february = rows_of(plans.feature_store_refresh(spark, book, as_of="2026-02", output_dir=tmp_path))
+    with pytest.raises(ValueError, match="as of 2026-02-01, not 2026-03-01"):
+        plans.incremental_feature_refresh(spark, book, output_dir=tmp_path)
+    assert rows_of(feature_store(spark, tmp_path).read().drop("created_at")) == february
+
+
+def test_lookups_do_not_see_a_run_that_stopped_before_its_switch(spark, book, tmp_path):
+    published = plans.monthly_scoring_batch(spark, book, output_dir=tmp_path)
+    store = prediction_store(spark, tmp_path)
+    store.prepare(published.withColumn("customer_id", -published.customer_id))
+    segments = plans.stored_segments(spark, book, store_path=store.path)
+    assert_same_rows(segments, published.select(*segments.columns))
+
+
+def test_redoing_one_month_of_snapshots_leaves_the_others(spark, book, tmp_path):
+    plans.month_end_snapshots(spark, book, output_dir=tmp_path)
+    january = {"first_as_of": "2026-01", "last_as_of": "2026-01"}
+    redone = plans.month_end_snapshots(spark, book, output_dir=tmp_path, **january)
+    assert_same_rows(redone, defined(book, "month_end_snapshots"))
+    assert len(list(tmp_path.rglob("as_of_month=*"))) == 7
+
+
 def test_only_a_clean_load_replaces_the_history(spark, book, tmp_path):
     run = {"prediction_month": date(2026, 3, 1), "created_at": datetime(2026, 3, 1)}
     clean = write_tables(tmp_path / "data", {SCORE_ARCHIVE: [run | {"customer_id": 5}]})
     assert plans.store_validation(spark, clean, output_dir=str(tmp_path)).isEmpty()
     assert not plans.store_validation(spark, book, output_dir=str(tmp_path)).isEmpty()
+
+    mistyped = stored_predictions(spark, clean)
+    mistyped.withColumn("customer_id", mistyped.customer_id + 2.9).write.parquet(f"{tmp_path}/load")
+    with pytest.raises(SchemaError, match="customer_id is double"):
+        plans.store_validation(spark, clean, store_path=f"{tmp_path}/load", output_dir=tmp_path)
     assert rows_of(prediction_history(spark, str(tmp_path)).read().select("customer_id")) == [(5,)]
 
 

@@ -13,8 +13,15 @@ from duewatch.config import BATCH
 from duewatch.operators.joins import MAX_ROWS_PER_KEY_SETTING, lookup_join, salted_join
 from duewatch.operators.panel import build_panel
 from duewatch.plans.definitions import sql_definition
+from duewatch.plans.ingest import quality
+from duewatch.plans.portfolio import ledger
 from duewatch.session import configured
-from duewatch.sources.schemas import ACCOUNTS, CREDIT_HISTORY
+from duewatch.sources.schemas import (
+    ACCOUNTS,
+    CREDIT_HISTORY,
+    INSTALMENT_PAYMENTS,
+    INSTALMENT_SCHEDULES,
+)
 from duewatch.sources.tables import read_sources
 from duewatch.workspace import materialize
 from tests.books import account, instalment, write_tables
@@ -45,6 +52,9 @@ def rows_per_task(joined) -> list[tuple[int, ...]]:
         "payments_with_account",
         "instalment_ledger",
         "payments_reconciliation",
+        "join_loss_audit",
+        "month_end_snapshots",
+        "point_in_time_backtest",
     ],
 )
 def test_treating_many_keys_as_oversized_changes_nothing(spark, book, job):
@@ -70,12 +80,37 @@ def test_a_dominant_key_is_split_when_joined_to_a_grouped_lookup(spark):
         assert "skew=true" in plan_of(joined)
 
 
-def test_rows_without_a_key_are_spread_even_if_spark_does_not_adapt(spark):
-    rows = spark.range(4_000).withColumn("key", F.when(F.col("id") < 100, F.col("id")))
-    lookup = spark.range(50).selectExpr("id AS key", "true AS matched")
-    with configured(spark, {**LARGE_TABLES, **NO_ADAPTING}):
-        sizes, matches = rows_per_task(lookup_join(rows, lookup, ["key"], "left", salt="id"))
-    assert (sum(sizes), sum(matches)) == (4_000, 50) and max(sizes) < 1_000
+@pytest.mark.parametrize("job, module", [("instalment_ledger", ledger), ("join_loss_audit", quality)])
+def test_a_third_of_the_rows_on_one_customer_month_are_spread_without_adapting(
+    spark, tmp_path, monkeypatch, job, module
+):
+    due, owners = date(2026, 1, 5), [n if n % 3 else 0 for n in range(6_000)]
+    credit = [instalment(owner, due, account_id=n) for n, owner in enumerate(owners)]
+    tables = {
+        ACCOUNTS: [account(owner, account_id=n) for n, owner in enumerate(owners)],
+        CREDIT_HISTORY: credit,
+        INSTALMENT_SCHEDULES: [row | {"schedule_id": n} for n, row in enumerate(credit)],
+        INSTALMENT_PAYMENTS: [{"payment_id": n, "schedule_id": n} for n in range(len(owners))],
+    }
+    data, joins = write_tables(tmp_path, tables), []
+    monkeypatch.setattr(module, "salted_join", lambda *a: joins.append(salted_join(*a)) or joins[-1])
+    with configured(spark, {**LARGE_TABLES, **NO_ADAPTING, MAX_ROWS_PER_KEY_SETTING: "20"}):
+        assert_same_rows(getattr(plans, job)(spark, data), run_sql(data, sql_definition(job)))
+        sizes, _ = rows_per_task(joins[-1].withColumn("matched", F.lit(True)))
+    assert sum(sizes) == 6_000 and max(sizes) < 1.4 * 6_000 / 8
+
+
+def test_too_many_customers_to_broadcast_are_picked_out_all_the_same(spark, book, monkeypatch):
+    monkeypatch.setattr("duewatch.operators.joins.MAX_BROADCAST_KEYS", 0)
+    job = "score_requested_customers"
+    with configured(spark, {MAX_ROWS_PER_KEY_SETTING: "9"}):
+        assert_same_rows(getattr(plans, job)(spark, book), run_sql(book, sql_definition(job)))
+
+
+def test_a_long_top_list_is_ranked_by_many_tasks_with_the_same_result(spark, book):
+    with configured(spark, MANY_TASKS):
+        long_list = plans.top_risk_customers(spark, book, top=5_000).where("risk_rank <= 100")
+        assert_same_rows(long_list, run_sql(book, sql_definition("top_risk_customers")))
 
 
 def test_every_panel_join_splits_an_account_that_dwarfs_the_rest(spark, book, tmp_path):
@@ -86,4 +121,4 @@ def test_every_panel_join_splits_an_account_that_dwarfs_the_rest(spark, book, tm
     with configured(spark, {**LARGE_TABLES, **TINY_PARTITIONS, **MANY_TASKS}):
         panel = build_panel(sources, large.accounts, BATCH, "2026-03")
         assert panel.toArrow().num_rows >= len(flood)
-        assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", plan_of(panel), re.M)) == 3
+        assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", plan_of(panel), re.M)) == 2

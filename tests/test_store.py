@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 from math import nan
 from pathlib import Path
@@ -11,15 +12,14 @@ import pytest
 
 from duewatch.sources import store as store_module
 from duewatch.sources.schemas import SchemaError
-from duewatch.sources.store import KeyViolation, Layout, Store
-from tests.support import frame, rows_of
+from duewatch.sources.store import KeyViolation, Layout, Store, newest_version
+from tests.support import frame, rows_of, rows_written
 
 COLUMNS = {"id": "bigint", "month": "date", "score": "double"}
 KEY = ("id", "month")
 LAYOUTS = {
     "plain": Layout(COLUMNS, KEY),
     "by_month": Layout(COLUMNS, KEY, partition_by="month"),
-    "bucketed": Layout(COLUMNS, KEY, buckets=3),
 }
 JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)
 FIRST = [(1, JANUARY, 0.1), (1, FEBRUARY, 0.2), (2, FEBRUARY, 0.3)]
@@ -65,11 +65,32 @@ def test_replacing_leaves_nothing_of_the_old_content(spark, tmp_path):
 
 def test_an_upsert_does_not_rewrite_other_months(spark, tmp_path):
     store = filled(spark, tmp_path, "by_month")
-    january = tmp_path / "store" / f"month={JANUARY}"
-    files = sorted(january.iterdir())
     store.upsert(load(spark, SECOND))
     assert rows_of(store.read()) == FIRST[:2] + SECOND
-    assert sorted(january.iterdir()) == files
+    assert len(list(tmp_path.rglob(f"month={JANUARY}"))) == 1
+
+
+def test_a_small_load_into_a_large_table_writes_only_its_own_rows_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path), LAYOUTS["plain"])
+    store.replace(load(spark, [(n, FEBRUARY, 0.0) for n in range(5_000)]))
+    store.upsert(load(spark, SECOND))
+    assert rows_written(tmp_path) == 5_000 + len(SECOND)
+    assert store.read().count() == 5_000
+    assert rows_of(store.read().where("NOT score <=> 0")) == SECOND
+
+
+def test_many_loads_and_deletions_leave_few_folders_and_the_right_rows(spark, tmp_path):
+    store, draw = Store(spark, str(tmp_path), LAYOUTS["plain"]), random.Random(0)
+    expected = dict.fromkeys(range(30), -1.0)
+    store.replace(load(spark, [(n, JANUARY, score) for n, score in expected.items()]))
+    for step in range(8):
+        gone, *changed = draw.sample(range(40), 4)
+        rows, deleted = [(n, JANUARY, step) for n in changed], [(gone, JANUARY, None)]
+        store.upsert(load(spark, rows), deleted_keys=load(spark, deleted))
+        expected = {n: s for n, s in expected.items() if n != gone} | dict.fromkeys(changed, step)
+        assert dict(rows_of(store.read().drop("month"))) == expected
+        assert len(newest_version(spark, store.path).folders) <= 3
+    assert len(store.unused_folders()) > 5
 
 
 def test_a_replaced_partition_without_new_rows_is_emptied(spark, tmp_path):
@@ -80,39 +101,28 @@ def test_a_replaced_partition_without_new_rows_is_emptied(spark, tmp_path):
     assert rows_of(store.read()) == FIRST[:1]
 
 
+@pytest.mark.parametrize("write", ["replace", "upsert"])
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_a_stop_that_wrecks_the_table_mid_upsert_loses_no_row(spark, tmp_path, monkeypatch, layout):
+def test_a_stopped_write_leaves_the_old_rows_readable(spark, tmp_path, monkeypatch, layout, write):
     store = filled(spark, tmp_path, layout)
-    write_parquet = store_module.write_parquet
-
-    def stop_half_way(rows, path, *options):
-        if path != store.path:
-            return write_parquet(rows, path, *options)
-        write_parquet(rows.where("id = 3"), path, *options)
-        raise InterruptedError
-
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(store_module, "write_parquet", stop_half_way)
-        store.upsert(load(spark, SECOND))
-    with pytest.raises(RuntimeError, match="interrupted"):
-        store.read()
-    store.upsert(load(spark, SECOND))
-    assert rows_of(store.read()) == FIRST[:2] + SECOND
+        patched.setattr(store_module, "publish_text", Mock(side_effect=InterruptedError))
+        getattr(store, write)(load(spark, SECOND))
+    assert rows_of(store.read()) == FIRST
+    getattr(store, write)(load(spark, SECOND))
+    assert rows_of(store.read()) == (FIRST[:2] if write == "upsert" else []) + SECOND
 
 
-def test_a_replacement_that_was_cut_short_is_not_taken_for_a_table(spark, tmp_path, monkeypatch):
+def test_a_writer_that_was_overtaken_is_refused(spark, tmp_path):
     store = filled(spark, tmp_path, "plain")
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(store_module, "write_parquet", Mock(side_effect=InterruptedError))
-        store.replace(load(spark, SECOND))
-    assert not store.is_filled()
-    with pytest.raises(RuntimeError, match="half written"):
-        store.read()
+    switch = store.prepare(load(spark, []))
     store.replace(load(spark, SECOND))
+    with pytest.raises(FileExistsError, match="another writer"):
+        switch()
     assert rows_of(store.read()) == SECOND
 
 
-def test_a_table_cannot_be_reopened_with_other_buckets(spark, tmp_path):
-    other = Store(spark, filled(spark, tmp_path, "bucketed").path, Layout(COLUMNS, KEY, buckets=5))
-    with pytest.raises(RuntimeError, match="buckets"):
+def test_a_table_cannot_be_reopened_under_another_definition(spark, tmp_path):
+    other = Store(spark, filled(spark, tmp_path, "plain").path, LAYOUTS["by_month"])
+    with pytest.raises(SchemaError, match="another definition"):
         other.upsert(load(spark, SECOND))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timezone
 from math import nan
 
@@ -10,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from duewatch import streaming
 from duewatch.sources import schemas
+from duewatch.streaming.live_table import STATE_ON_DISK, STATE_STORE
 from tests.books import account, instalment, write_rows
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, rows_written
 
 
 def day(month: int) -> date:
@@ -37,6 +39,7 @@ def feed(spark, tmp_path, monkeypatch):
         inbox.mkdir()
         for number, rows in enumerate(files):
             write_rows(inbox / f"{number}.parquet", table, rows)
+            os.utime(inbox / f"{number}.parquet", (number + 1, number + 1))
 
         def live() -> streaming.LiveTable:
             stream = streaming.read_stream(spark, str(inbox), table, files_per_batch=1)
@@ -144,3 +147,28 @@ def test_a_redelivered_payment_is_counted_once(spark, feed):
         payments(late, on_time, (6, 77, -0.3, day(5))),
     )
     assert stored == [(day(4), 1, 5.0, 0, 0, 0.0), (day(5), 4, 10.0, 2, 1, 10.1)]
+
+
+def test_a_replayed_batch_neither_doubles_nor_displaces_a_running_total(spark, feed, tmp_path):
+    def payments(ids: range, amount: float):
+        return [{"payment_id": n, "amount_paid": amount, "paid_date": day(5)} for n in ids]
+
+    due = frame(spark, "schedule_id bigint, expected_date date", [])
+    stored = feed(
+        lambda stream, folder: streaming.track_daily_collections(stream, due, folder),
+        schemas.INSTALMENT_PAYMENTS,
+        payments(range(10), 100),
+        payments(range(10, 11), 5),
+        payments(range(10, 11), 5),
+    )
+    assert stored == [(day(5), 11, 1005.0, 11, 0, 0.0)]
+
+    offsets = (tmp_path / "live" / "progress" / "offsets" / "0").read_text()
+    assert STATE_ON_DISK in offsets and spark.conf.get(STATE_STORE, None) is None
+
+
+def test_a_small_batch_writes_only_the_keys_that_it_changes(feed, tmp_path):
+    everyone, newer = [account(n) for n in range(500)], datetime(2026, 1, 1, tzinfo=timezone.utc)
+    files = everyone, [account(7, updated_at=newer)]
+    assert len(feed(streaming.track_latest_accounts, schemas.ACCOUNTS, *files)) == 500
+    assert rows_written(tmp_path / "live") == 501

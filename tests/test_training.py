@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from dataclasses import replace
 from datetime import date
+from math import exp
 from statistics import fmean
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -19,8 +21,8 @@ from duewatch.model.scoring import with_scores
 from duewatch.operators.features import FEATURES
 from duewatch.operators.research import MODEL_FEATURES
 from duewatch.plans.definitions import sql_definition
-from duewatch.session import map_concurrently
-from tests.support import frame, pairwise_auc, records, run_sql, sample_data
+from duewatch.session import SHUFFLE_PARTITIONS, configured, map_concurrently
+from tests.support import assert_same_rows, frame, pairwise_auc, records, run_sql, sample_data
 
 SHORT = replace(training.STANDARD, trees=6)
 SCHEMA = f"customer_id bigint, row_no bigint, a double, b double, {LABEL} int"
@@ -30,6 +32,7 @@ JOBS = {
     "walk_forward_retraining": SHORT,
     "research_model_study": SHORT,
     "research_forecast": SHORT,
+    "explain_research_model": SHORT,
     "train_deep_model": replace(training.DEEP, trees=6),
 }
 
@@ -73,6 +76,44 @@ def test_the_same_rows_give_the_same_model_however_they_arrive(spark, fitted):
     assert training.fit_model(reordered, ["a", "b"], SHORT) == fitted[1]
 
 
+def test_the_same_rows_give_the_same_model_on_any_number_of_cores(spark, monkeypatch):
+    rows, models = frame(spark, SCHEMA, planted(30_000, 4)), []
+    for cores in (2, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with configured(spark, {SHUFFLE_PARTITIONS: str(cores)}):
+            models.append(training.fit_model(rows.repartition(cores), ["a", "b"], SHORT))
+    assert models[0] == models[1]
+
+
+@pytest.mark.parametrize("features", [FEATURES, MODEL_FEATURES])
+def test_a_feature_is_on_offer_at_four_splits_in_five(features):
+    draw, columns = random.Random(0), [*features, *features]
+    drawn = training.columns_per_split(len(features), 0.8)
+    offered = fmean(features[0] in draw.sample(columns, drawn) for _ in range(20_000))
+    assert offered == pytest.approx(0.8, abs=0.015)
+
+
+def test_the_standard_settings_and_the_class_weight_reach_the_classifier(spark, monkeypatch):
+    monkeypatch.setattr(training.GBTClassifier, "fit", lambda self, examples: (self, examples))
+    rows = frame(spark, SCHEMA, [(n, 1, 1.0, 1.0, int(n < 200)) for n in range(1000)])
+    rows = rows.withColumns(dict.fromkeys(FEATURES, rows.a))
+    classifier, examples = training.fit_classifier(rows, FEATURES, training.STANDARD)
+
+    assert dict(examples.select("label", "weight").distinct().collect()) == {0: 1, 1: 0.75 * 4}
+    expected = {
+        "lossType": "logistic",
+        "maxIter": 250,
+        "maxDepth": 3,
+        "maxBins": 256,
+        "stepSize": 0.05,
+        "subsamplingRate": 0.8,
+        "featureSubsetStrategy": "14",
+        "weightCol": "weight",
+        "seed": 42,
+    }
+    assert {name: classifier.getOrDefault(name) for name in expected} == expected
+
+
 @pytest.mark.parametrize("labels", [[], [0, 0], [1, 1]])
 def test_training_needs_both_classes(spark, labels):
     rows = frame(spark, SCHEMA, [(1, n, 1.0, 1.0, label) for n, label in enumerate(labels)])
@@ -229,3 +270,30 @@ def test_the_forecast_scores_the_first_row_of_each_customers_latest_month(runs,
     assert all(row["reach_out"] == (row["risk_segment"] != "Low") for row in run.rows)
     assert keyed(run.report("contact_list")) == keyed([r for r in run.rows if r["reach_out"]])
     assert sum(line["customers"] for line in run.report("segments")) == len(run.rows)
+
+
+def test_both_explanations_of_the_research_model_add_up_to_its_scores(runs):
+    run = runs["explain_research_model"]
+    lines = pd.DataFrame(run.rows)
+    study = keyed([row for row in runs["research_model_study"].rows if row["dataset"] == "test"])
+    assert len(lines) == len(MODEL_FEATURES) * len(study)
+    for key, own in lines.groupby(["customer_id", "row_no"]):
+        (margin,) = set(own.margin)
+        assert sorted(own.feature) == sorted(MODEL_FEATURES)
+        assert 1 / (1 + exp(-margin)) == pytest.approx(study[key][SCORE])
+        for kind in ("", "background_"):
+            total = own[f"{kind}contribution"].sum() + lines[f"{kind}base_value"][0]
+            assert total == pytest.approx(margin, abs=1e-9)
+
+    by_feature = lines.assign(size=lines.background_contribution.abs()).groupby("feature").mean()
+    assert by_feature.background_contribution.abs().max() < 1e-9
+    for line in run.report("importances"):
+        expected = by_feature.loc[line["feature"], ["size", "gain"]].tolist()
+        assert [line["mean_abs_shap"], line["gain"]] == pytest.approx(expected)
+    assert len(run.report("gain_importance")) == (by_feature.gain > 0).sum() > 0
+
+
+def test_the_general_explanation_jobs_take_a_research_model_too(spark, data, runs):
+    run = runs["explain_research_model"]
+    ranked = plans.compare_importances(spark, data, model_path=str(run.folder / "model"))
+    assert_same_rows(ranked, pq.read_table(run.folder / "reports" / "importances"))
