@@ -66,7 +66,7 @@ def solve_relaxation(
 
 
 class _Basis:
-    """One pattern per width and the amounts of them that meet the demand; at first, single items."""
+    """One pattern per width, in amounts that meet the demand. At first each is a single item."""
 
     def __init__(self, demand: np.ndarray):
         self.patterns = np.eye(len(demand), dtype=np.int64)

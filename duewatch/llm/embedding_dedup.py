@@ -74,9 +74,12 @@ def embedding_groups(
     )
     # Identical vectors are compared once, as a class that bears its least id.
     members = usable.groupBy(vec_id).agg(F.max(F.struct("label", "embedding")).alias("vector"))
-    members = scratch_table(members.withColumn("class", F.sha2(F.to_json("vector"), 256)), "vectors")
+    content = F.sha2(F.to_json("vector"), 256)
+    members = scratch_table(members.withColumn("class", content), "vectors")
     classes = members.groupBy("class").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+        F.min("vec_id").alias("node"),
+        F.count("*").alias("copies"),
+        F.first("vector").alias("vector"),
     )
     classes = scratch_table(classes, "distinct-vectors")
 

@@ -202,8 +202,9 @@ def _verify(batches: Batches, distance: int) -> Batches:
         buckets, members = indexed["bucket"].to_numpy(), indexed["fingerprint"].to_numpy()
         for start in range(0, len(probes), PROBES_PER_PASS):
             some = probes.slice(start, PROBES_PER_PASS)
-            first = np.searchsorted(buckets, some["bucket"].to_numpy())
-            probe, nth = expand(np.searchsorted(buckets, some["bucket"].to_numpy(), "right") - first)
+            sought = some["bucket"].to_numpy()
+            first = np.searchsorted(buckets, sought)
+            probe, nth = expand(np.searchsorted(buckets, sought, "right") - first)
             seeker, candidate = some["fingerprint"].to_numpy()[probe], members[first[probe] + nth]
             differing = np.bitwise_count((seeker ^ candidate).view(np.uint64))
             near = (differing > 0) & (differing <= distance)

@@ -14,12 +14,12 @@ from duewatch.llm.html_tree import parse
 def render_page(page: str) -> str:
     """All text that a browser would show of a page, navigation and footers included.
 
-    Paragraphs and headings stand between empty lines, list items are marked and indented, and table
-    cells line up in columns. Scripts, metadata and closed or ``hidden`` elements are left out, as is
-    whatever ``display`` or ``visibility`` hides, be it inline or through the page's own rules for a
-    tag, class or id. Linked style sheets and longer selectors are not followed.
+    Paragraphs and headings stand between empty lines, list items are marked and indented, and
+    table cells line up in columns. Scripts, metadata and closed or ``hidden`` elements are left
+    out, as is whatever ``display`` or ``visibility`` hides, be it inline or through the page's own
+    rules for a tag, class or id. Linked style sheets and longer selectors are not followed.
     """
-    lines = page.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n")
+    lines = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
     return visible_text(parse(lines.replace("\0", "")))
 
 

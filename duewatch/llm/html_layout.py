@@ -145,7 +145,8 @@ class _Layout:
                 lead = _marker(element, context) if tag == "li" else INDENT
                 flow.add_lines(_hang(lead, self._lines(element, context)))
             elif tag in LISTS:
-                self.content(element, flow, replace(context, in_list=True, numbers=_counter(element)))
+                inside = replace(context, in_list=True, numbers=_counter(element))
+                self.content(element, flow, inside)
             else:
                 self.content(element, flow, context)
             flow.part(margin)
@@ -220,7 +221,8 @@ def _align(rows: list[list[_Cell]]) -> list[str]:
         parts, used = [[] for _ in range(height)], [0] * height
         for cell in row:
             for level, line in enumerate(cell.lines):
-                padding = max(starts[cell.first_column] - used[level], COLUMN_GAP * bool(used[level]))
+                least = COLUMN_GAP if used[level] else 0
+                padding = max(starts[cell.first_column] - used[level], least)
                 parts[level].append(" " * padding + line)
                 used[level] += padding + _width(line)
         lines += ["".join(line).rstrip() for line in parts]

@@ -20,7 +20,8 @@ HEADINGS = tags("h1 h2 h3 h4 h5 h6")
 LISTS = tags("dir menu ol ul")
 BLOCKS = (HEADINGS | LISTS) | tags(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure"
-    " footer form header hgroup hr legend li listing main nav p pre search section summary table xmp"
+    " footer form header hgroup hr legend li listing main nav p pre search section summary"
+    " table xmp"
 )
 CELLS = tags("td th")
 ROW_GROUPS = tags("tbody tfoot thead")
@@ -98,7 +99,7 @@ def parse(page: str) -> Element:
 
 
 def _unescape(text: str) -> str:
-    return html.unescape(OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return html.unescape(OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 class _OpenElements:

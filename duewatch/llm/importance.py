@@ -37,12 +37,12 @@ BYTE_KINDS[list(string.punctuation.encode())] = PUNCTUATION
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """For each bucket of n-grams, the log of its probability in the target over that in raw text."""
+    """For each bucket of n-grams, the log ratio of its probabilities in target and raw text."""
 
     log_ratios: np.ndarray
 
     def weigh(self, documents: DataFrame) -> DataFrame:
-        """Each row's ``key``, ``n_grams`` and ``log_weight``; both are 0 for a text without words."""
+        """Each row's ``key``, ``n_grams`` and ``log_weight``, which are 0 for a blank text."""
         shared = documents.sparkSession.sparkContext.broadcast(self.log_ratios)
         bits = len(self.log_ratios).bit_length() - 1
 
@@ -52,7 +52,8 @@ class ImportanceModel:
                 for rows, buckets in hashed_ngrams(batch["text"], bits):
                     n_grams += np.bincount(rows, minlength=len(batch))
                     weights += np.bincount(rows, shared.value[buckets], len(batch))
-                yield pa.record_batch({"key": batch["key"], "n_grams": n_grams, "log_weight": weights})
+                scores = {"key": batch["key"], "n_grams": n_grams, "log_weight": weights}
+                yield pa.record_batch(scores)
 
         return documents.select(document_key(), text_or_empty().alias("text")).mapInArrow(
             score, "key struct<doc_id: bigint, digest: bigint>, n_grams bigint, log_weight double"
@@ -64,9 +65,9 @@ def fit_importance(
 ) -> ImportanceModel:
     """Count both models in one pass over all documents. ``target_ids`` has a column ``doc_id``.
 
-    The target model starts from the raw one, weighing ``prior`` n-grams per bucket, so a bucket that
-    a small target never saw is not ruled out and an empty target prefers nothing. Null, repeated
-    and unknown target ids have no effect.
+    The target model starts from the raw one, weighing ``prior`` n-grams per bucket, so a bucket
+    that a small target never saw is not ruled out and an empty target prefers nothing. Null,
+    repeated and unknown target ids have no effect, and a null text has no n-grams.
     """
     if not 1 <= bucket_bits <= MAX_BUCKET_BITS or prior <= 0:
         raise ValueError(f"use 1 to {MAX_BUCKET_BITS} bucket bits and a positive prior")
@@ -82,8 +83,8 @@ def fit_importance(
         yield pa.record_batch({"cell": cells, "n": counts[cells]})
 
     targets = key_filter(target_ids.select("doc_id", F.lit(True).alias("listed")).distinct())
-    texts = documents.select("doc_id", text_or_empty().alias("text")).join(targets, "doc_id", "left")
-    texts = texts.select("text", F.isnotnull("listed").alias("in_target"))
+    marked = documents.select("doc_id", "text").join(targets, "doc_id", "left")
+    texts = marked.select(text_or_empty().alias("text"), F.isnotnull("listed").alias("in_target"))
     sums = texts.mapInArrow(tally, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow()
     cells, counts = (column.to_numpy() for column in sums.columns)
     other, target = np.bincount(cells, counts, 2 * size).reshape(2, size)
@@ -97,10 +98,11 @@ def fit_importance(
 def resample(documents: DataFrame, model: ImportanceModel, k: int, seed: int = 42) -> DataFrame:
     """Draw ``k`` rows by weight, or all if there are fewer.
 
-    Returns one row per input row: ``doc_id``, ``key``, ``n_grams``, ``log_weight``, ``draw`` (the
-    place, from 1, in the order of drawing) and ``kept``. The noise is a hash of the document and the
-    seed, so reruns agree. A null or empty text has weight 1. Repeated rows tie and are drawn one
-    after another, and exactly ``k`` rows are kept even so. Other columns are ignored.
+    Returns one row per input row, so none for an empty table: ``doc_id``, ``key``, ``n_grams``,
+    ``log_weight``, ``draw`` (the place, from 1, in the order of drawing) and ``kept``. The noise is
+    a hash of the document and the seed, so reruns agree. A null or empty text has weight 1, and a
+    long one is weighed whole. Repeated rows tie and are drawn one after another, and exactly ``k``
+    rows are kept even so. A null id is drawn like any other, and other columns are ignored.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 12) + 0.5) / 2.0**52
     weighed = scratch_table(model.weigh(documents), "weights")

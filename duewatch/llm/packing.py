@@ -1,8 +1,8 @@
 """Packing tokenised documents into training sequences with little padding and few cuts.
 
 A document is cut only where it exceeds a whole sequence. The histogram of the pieces' lengths goes
-to :mod:`cutting_stock`, whose patterns are a list of slots for each length. Pieces are ranked within
-their length across the cluster, and the rank alone tells each piece its slot.
+to :mod:`cutting_stock`, whose patterns are a list of slots for each length. Pieces are ranked
+within their length across the cluster, and the rank alone tells each piece its slot.
 """
 
 from __future__ import annotations

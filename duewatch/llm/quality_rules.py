@@ -198,13 +198,16 @@ def _with_remainder(counts: Column, total: Column) -> Column:
 def _with_words(rows: DataFrame) -> DataFrame:
     """Add ``words``, ``n_words``, ``n_spaces`` and ``n_chars``."""
     rows = rows.withColumn("fields", F.split("text", f"[{SPACES}]"))
-    rows = rows.withColumns({"words": F.array_remove("fields", ""), "n_spaces": F.size("fields") - 1})
-    sizes = {"n_words": F.size("words").cast("bigint"), "n_chars": F.length("text").cast("bigint")}
-    return rows.withColumns(sizes).drop("fields")
+    sizes = {
+        "n_words": F.size("words").cast("bigint"),
+        "n_spaces": F.size("fields") - 1,
+        "n_chars": F.length("text").cast("bigint"),
+    }
+    return rows.withColumn("words", F.array_remove("fields", "")).withColumns(sizes).drop("fields")
 
 
 def _with_classes(rows: DataFrame) -> DataFrame:
-    """Add ``classes``. Only the first pattern scans the whole text; the others scan what is left."""
+    """Add ``classes``. Only the first pattern scans the whole text; the others get the rest."""
     rows = rows.withColumn("marked", F.regexp_replace("text", f"[a-z{SPACES}{SMALL_LETTERS}]+", ""))
     small = F.col("n_chars") - F.col("n_spaces") - F.length("marked")
     named = F.array(small, "n_spaces", *map(_count_of, (CAPITALS, DIGITS, PROSE_MARKS)))

@@ -17,7 +17,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 COMMON_WORDS = {"en": "the of and to a in is that".split(), "de": "der die und zu den von".split()}
 SYLLABLES = "ba be di do fu ga ki lo ma ne or pi ra se ti un vo wa".split()
 # Names that the operators use for working columns and results.
-CLASHING = "key row digest span spans cut words marked size copies count kept rank node _salt".split()
+CLASHING = "key row digest spans cut words marked size copies count kept rank node _salt".split()
 
 
 def prose(seed: object, n_words: int = 120, lang: str = "en") -> str:

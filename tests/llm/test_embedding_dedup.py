@@ -41,7 +41,8 @@ def test_the_bounds_hold_and_tiles_yield_exactly_the_linked_pairs(dimensions):
     vectors = near_the_threshold(300, dimensions)
     block, exact = Quantised.of(vectors), cosines(vectors)
     rounded = block.codes * block.scale[:, None]
-    assert (abs(rounded @ rounded.T - exact) <= np.outer(1 + block.error, 1 + block.error) - 1).all()
+    bounds = np.outer(1 + block.error, 1 + block.error) - 1
+    assert (abs(rounded @ rounded.T - exact) <= bounds).all()
     found = np.vstack([np.column_stack(strip) for strip in linked_pairs(block, block, 0.98)])
     assert found.tolist() == np.argwhere(np.triu(exact >= 0.98, 1)).tolist() != []
 
@@ -74,4 +75,5 @@ def test_an_empty_table(spark):
 def test_the_sample_embeddings_match_brute_force(spark):
     folder = sample_data("sf0.1")
     rows = read_corpus_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
-    assert sorted(rows_of(queries.embedding_duplicates(spark, folder))) == brute_force(rows.collect())
+    found = rows_of(queries.embedding_duplicates(spark, folder))
+    assert sorted(found) == brute_force(rows.collect())

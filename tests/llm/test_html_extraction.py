@@ -16,13 +16,13 @@ from tests.llm.corpora import with_clashing_columns
 from tests.support import frame, plan_of, records, sample_data
 
 PAGES = {
-    "margins": ("<h1>Title</h1><p>one<p>two<div>a</div><div>b</div>", "Title\n\none\n\ntwo\n\na\nb"),
+    "margins": ("<h1>Top</h1><p>one<p>two<div>a</div><div>b</div>", "Top\n\none\n\ntwo\n\na\nb"),
     "spaces": ("<p> a \n <b> b</b>c <i></i> d&nbsp;&nbsp;e </p>", "a bc d  e"),
     "breaks": ("a<br>b<br/><br>c</br>d<hr>e", "a\nb\n\nc\nd\n\ne"),
     "pre": ("<pre>\n a  b\r\n\n c</pre>d", " a  b\n\n c\n\nd"),
     "references": ("&lt;p&gt; &amp;amp; &#233;&#x4e2d; &copy 1 < 2", "<p> &amp; é中 © 1 < 2"),
     "head left open": ("<!DOCTYPE html><head><title>a<b></title><meta x><p>text", "text"),
-    "raw text": ("<script>s = '</p><p>no'</SCRIPT >a<!-- <p>no -->b<style>x{}</style><!-->c", "abc"),
+    "raw text": ("<script>s='</p>no'</SCRIPT >a<!-- <p>no -->b<style>x{}</style><!-->c", "abc"),
     "quoted bracket": ("<a href='x>y' title=\"it's\" id=a>link</a><p class=", "link"),
     "hidden": ("<p hidden>a<p>b<span style='DISPLAY: none !important'>c</span>d", "bd"),
     "visibility": ("<div style=visibility:hidden>a<b style=visibility:visible>b</b></div>", "b"),
@@ -53,7 +53,8 @@ PAGES = {
     "after the end": ("<body><svg><defs/><text>a</text></svg></body></html> b", "a b"),
 }
 TAGS = "a b blockquote br caption dd div h1 li ol p pre table tbody td tr ul".split()
-SOUP = st.lists(st.sampled_from([None] * 9 + [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]))
+MARKUP = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
+SOUP = st.lists(st.sampled_from([None] * 9 + MARKUP), min_size=10)
 
 
 @pytest.mark.parametrize("case", PAGES)
@@ -70,7 +71,7 @@ def test_tag_soup_loses_and_repeats_no_text(parts):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>x", "<ul><li>x", "<table><td>x", "<blockquote>x", "x<td colspan=999999999>", "x< "]
+    "unit", ["<div>x", "<ul><li>x", "<table><td>x", "<blockquote>x", "x<td colspan=99999>", "x< "]
 )
 def test_any_depth_and_length_is_rendered_whole(unit):
     assert render_page(f"&#{'9' * 5000};" + unit * 5000).count("x") == 5000

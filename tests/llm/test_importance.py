@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from duewatch.llm import importance, queries
 from duewatch.llm.documents import read_corpus_table
@@ -64,7 +65,8 @@ def test_weights_are_the_likelihood_ratios_of_two_counted_models(spark):
 def test_draws_follow_the_weights_and_do_not_depend_on_the_tasks(spark):
     log_ratios = np.zeros(1 << 8)
     log_ratios[buckets_of(["good"], 8)[0]] = log(3)
-    model, rows = ImportanceModel(log_ratios), [(n, ("good", "plain")[n % 2]) for n in range(20_000)]
+    model = ImportanceModel(log_ratios)
+    rows = [(n, ("good", "plain")[n % 2]) for n in range(20_000)]
     drawn = rows_of(resample(documents(spark, rows), model, 1000).where("kept").select("doc_id"))
     assert len(drawn) == 1000 and 700 < sum(doc_id % 2 == 0 for (doc_id,) in drawn) < 790
     with configured(spark, MANY_TASKS):
@@ -87,7 +89,8 @@ def test_an_empty_table(spark):
 
 
 def test_weights_rank_held_out_documents_by_quality(spark):
-    table, labels = (read_corpus_table(spark, sample_data("sf0.1"), n) for n in ("documents", "labels"))
+    folder = sample_data("sf0.1")
+    table, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     model = fit_importance(table, labels.where("quality = 1 AND doc_id % 4 > 0"))
     held_out = records(resample(table, model, 0).join(labels.where("doc_id % 4 = 0"), "doc_id"))
     assert pairwise_auc((row["log_weight"], row["quality"]) for row in held_out) > 0.95
@@ -97,5 +100,6 @@ def test_the_sample_keeps_good_documents_and_leaves_out_bad_ones(spark):
     folder = sample_data("sf0.1")
     sample = queries.importance_sample(spark, folder)
     labelled = sample.join(read_corpus_table(spark, folder, "labels"), "doc_id")
-    kept = {row[:2]: row[2] for row in rows_of(labelled.selectExpr("*", "int(kept) AS n").groupBy("quality", "toxic").avg("n"))}
+    shares = labelled.groupBy("quality", "toxic").agg(F.avg(F.col("kept").cast("int")))
+    kept = {(quality, toxic): share for quality, toxic, share in rows_of(shares)}
     assert kept[1, 0] > 0.95 and kept[0, 0] < 0.2

@@ -74,7 +74,9 @@ def test_correlated_bits_share_a_partition_which_their_crowd_then_skips(spark):
     assert (thresholds[0] == -1).all() and (thresholds.max(axis=0) == 1).all()
 
 
-@pytest.mark.parametrize("distance, max_bucket, probe_cost", [(2, 1024, 0), (2, 30, 16), (3, 99, 1)])
+@pytest.mark.parametrize(
+    "distance, max_bucket, probe_cost", [(2, 1024, 0), (2, 30, 16), (3, 99, 1)]
+)
 def test_the_search_loses_no_link(spark, monkeypatch, distance, max_bucket, probe_cost):
     monkeypatch.setattr(hamming_search, "PROBE_COST", probe_cost)
     values = clustered_fingerprints()

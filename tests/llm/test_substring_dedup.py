@@ -58,11 +58,12 @@ def test_the_suffix_array_is_right_even_when_hashes_collide(base, text, depth):
 
 
 @pytest.mark.parametrize("window, max_bucket", [(12, None), (12, 3), (1, None)])
-def test_dense_repeats_match_brute_force_whether_or_not_buckets_are_split(spark, window, max_bucket):
+def test_dense_repeats_match_brute_force_with_whole_and_split_buckets(spark, window, max_bucket):
     draw = random.Random(window)
     texts = {n: "".join(draw.choices("ab", k=draw.randrange(150))) for n in range(40)}
     with configured(spark, MANY_TASKS | SMALL_BATCHES):
-        assert cut(spark, texts, min_bytes=window, max_bucket=max_bucket) == brute_force(texts, window)
+        found = cut(spark, texts, min_bytes=window, max_bucket=max_bucket)
+    assert found == brute_force(texts, window)
 
 
 def test_passages_at_the_length_limit_stutters_and_long_copies(spark):

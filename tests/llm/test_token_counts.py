@@ -61,7 +61,8 @@ def test_a_stopped_or_invalid_commit_changes_nothing(spark, rollup, monkeypatch)
 
 
 def test_odd_rows_are_counted_under_each_tokenizer_version(spark, tmp_path):
-    table, rollup = with_clashing_columns(documents(spark, odd_rows())), TokenRollup(spark, tmp_path)
+    table = with_clashing_columns(documents(spark, odd_rows()))
+    rollup = TokenRollup(spark, str(tmp_path))
     n_documents, n_tokens = Counter(), Counter()
     for name in ("word_bpe_49k", "byte_bpe_50k"):
         path = str(tokenizer_file().with_stem(name))

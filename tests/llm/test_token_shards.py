@@ -96,5 +96,6 @@ def test_the_sample_corpus_comes_back_from_its_files(spark):
     rows = records(read_corpus_table(spark, folder, "documents").orderBy("doc_id"))
     ids = [np.array([*token_ids(row["text"]), 1], "<u4") for row in rows]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(r["doc_id"], at, len(own), zlib.crc32(own)) for r, at, own in zip(rows, starts, ids)]
+    doc_ids = (row["doc_id"] for row in rows)
+    expected = list(zip(doc_ids, starts, map(len, ids), map(zlib.crc32, ids)))
     assert sorted(rows_of(queries.token_shard_contents(spark, folder))) == expected
