@@ -28,7 +28,8 @@ def later_changes(
     """
     payments = with_values_in(scheduled_payments, *DUE_KEY).where(~up_to("paid_date", months.first))
     dates = with_values_in(credit, *DUE_KEY).select(*DUE_KEY)
-    after_each = (F.sum(F.when(~up_to("paid_date", month), F.col("amount_paid"))) for month in months)
+    amount = F.col("amount_paid")
+    after_each = (F.sum(F.when(~up_to("paid_date", month), amount)) for month in months)
     per_date = (
         dates.unionByName(payments, allowMissingColumns=True)
         .where(up_to("expected_date", months.last))

@@ -163,10 +163,11 @@ def explain_research_model(
 
     gain_of = dict.fromkeys(model.features, 0.0) | dict(gains.select("feature", "gain").collect())
     renamed = {name: f"background_{name}" for name in ("contribution", "base_value")}
+    second_view = from_background.drop("feature_value").withColumnsRenamed(renamed)
     return (
         contributions(with_scores(test, model), model, [*ROW_KEY, "margin"])
         .select(*ROW_KEY, "feature", "feature_value", "margin", *renamed)
-        .join(from_background.drop("feature_value").withColumnsRenamed(renamed), [*ROW_KEY, "feature"])
+        .join(second_view, [*ROW_KEY, "feature"])
         .withColumn("gain", recode(F.col("feature"), gain_of))
     )
 

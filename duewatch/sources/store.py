@@ -96,7 +96,7 @@ class Folder(NamedTuple):
 
 
 class Version(NamedTuple):
-    """What a pointer says: the table's definition, its folders from oldest to newest, and a label."""
+    """What a pointer says: the table's definition, its folders oldest first, and a label."""
 
     number: int
     layout: Layout

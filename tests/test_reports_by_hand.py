@@ -47,7 +47,8 @@ def table(names: str, *rows: tuple) -> list[dict]:
 
 def readings(*rows: tuple) -> list[dict]:
     names = "customer_id device_timestamp_month days_with_data total_time_interval_mins"
-    return [{"country": "kenya"} | row for row in table(f"{names} total_energy_consumption_kwh", *rows)]
+    found = table(f"{names} total_energy_consumption_kwh", *rows)
+    return [{"country": "kenya"} | row for row in found]
 
 
 def scores(*rows: tuple) -> list[dict]:
@@ -120,7 +121,11 @@ def expect(spark, tmp_path):
 
 
 def test_par30_by_month(expect):
-    expected = [(JAN, 2, 1, 0.5, 200, 100, 0.5), (FEB, 1, 0, 0, 0, 0, None), (MAR, 1, 1, 1, 100, 40, 0.4)]
+    expected = [
+        (JAN, 2, 1, 0.5, 200, 100, 0.5),
+        (FEB, 1, 0, 0, 0, 0, None),
+        (MAR, 1, 1, 1, 100, 40, 0.4),
+    ]
     expect("par30_by_month", expected, credit_history=ARREARS)
 
 
@@ -142,7 +147,7 @@ def test_monthly_credit_rollup(expect):
 
 
 def test_monthly_telemetry_rollup(expect):
-    rows = readings((1, JAN, 31, 5, 1.5), (1, JAN, 31, 5, 1.5), (1, FEB, None, None, nan), (1, None))
+    rows = readings(*[(1, JAN, 31, 5, 1.5)] * 2, (1, FEB, None, None, nan), (1, None))
     expected = [(1, JAN, 62, 10, 3.0), (1, FEB, 0, 0, 0.0)]
     expect("monthly_telemetry_rollup", expected, device_telemetry=rows)
 
@@ -245,7 +250,8 @@ def test_missed_defaults(expect):
     runs = scores((1, JAN, 0.1), (2, JAN, 0.29), (2, JAN, 0.29), (2, FEB, 0.6), (2, MAR, 0.9))
     expected = [(2, JAN, 0.29, "Low", 1), (2, FEB, 0.6, "High", 0)]
     credit = [*ARREARS, instalment(5, JAN, days_late=30)]
-    expect("missed_defaults", expected, score_archive=runs + scores((5, JAN, 0.3)), credit_history=credit)
+    runs += scores((5, JAN, 0.3))
+    expect("missed_defaults", expected, score_archive=runs, credit_history=credit)
 
 
 def test_model_comparison(expect):
@@ -306,7 +312,10 @@ LATE_PAYER = {
         (3, 100, None, 500, APR),
     ),
     "status_changes": events(
-        ("100", "Current", JAN), ("100", "Arrears", JAN), ("100", None, JAN), ("100", "Write Off", FEB)
+        ("100", "Current", JAN),
+        ("100", "Arrears", JAN),
+        ("100", None, JAN),
+        ("100", "Write Off", FEB),
     ),
     "model_trees": MODEL,
 }

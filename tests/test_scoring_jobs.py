@@ -105,10 +105,10 @@ def test_late_rows_redo_only_their_customers_however_often_they_come(spark, tmp_
 
 
 def test_late_rows_are_not_mixed_into_the_store_of_another_month(spark, book, tmp_path):
-    february = rows_of(plans.feature_store_refresh(spark, book, as_of="2026-02", output_dir=tmp_path))
+    february = plans.feature_store_refresh(spark, book, as_of="2026-02", output_dir=tmp_path)
     with pytest.raises(ValueError, match="as of 2026-02-01, not 2026-03-01"):
         plans.incremental_feature_refresh(spark, book, output_dir=tmp_path)
-    assert rows_of(feature_store(spark, tmp_path).read().drop("created_at")) == february
+    assert_same_rows(feature_store(spark, tmp_path).read().drop("created_at"), february)
 
 
 def test_lookups_do_not_see_a_run_that_stopped_before_its_switch(spark, book, tmp_path):

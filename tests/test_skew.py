@@ -80,7 +80,9 @@ def test_a_dominant_key_is_split_when_joined_to_a_grouped_lookup(spark):
         assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize("job, module", [("instalment_ledger", ledger), ("join_loss_audit", quality)])
+@pytest.mark.parametrize(
+    "job, module", [("instalment_ledger", ledger), ("join_loss_audit", quality)]
+)
 def test_a_third_of_the_rows_on_one_customer_month_are_spread_without_adapting(
     spark, tmp_path, monkeypatch, job, module
 ):
@@ -93,7 +95,12 @@ def test_a_third_of_the_rows_on_one_customer_month_are_spread_without_adapting(
         INSTALMENT_PAYMENTS: [{"payment_id": n, "schedule_id": n} for n in range(len(owners))],
     }
     data, joins = write_tables(tmp_path, tables), []
-    monkeypatch.setattr(module, "salted_join", lambda *a: joins.append(salted_join(*a)) or joins[-1])
+
+    def noted_join(*arguments):
+        joins.append(salted_join(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(module, "salted_join", noted_join)
     with configured(spark, {**LARGE_TABLES, **NO_ADAPTING, MAX_ROWS_PER_KEY_SETTING: "20"}):
         assert_same_rows(getattr(plans, job)(spark, data), run_sql(data, sql_definition(job)))
         sizes, _ = rows_per_task(joins[-1].withColumn("matched", F.lit(True)))
