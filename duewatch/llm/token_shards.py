@@ -25,7 +25,7 @@ from duewatch.llm.tokenization import END_ID, SLICE_BYTES, SharedTokenizer, enco
 from duewatch.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 21
-# A part is what one task wrote. Parts follow each other, and a shard knows its start within its own.
+# A part is what one task wrote. Parts follow each other, and a shard knows its start in its own.
 SHARD_SCHEMA = (
     "part int, start_in_part bigint, n_tokens bigint,"
     " doc_ids array<bigint>, doc_tokens array<bigint>, planes array<binary>"
@@ -42,7 +42,7 @@ class Shard(NamedTuple):
     edges: np.ndarray
 
     def locate(self, places: np.ndarray) -> dict:
-        """The ``position`` in the corpus, ``doc_id`` and ``offset`` there of places in the shard."""
+        """The ``position`` in the corpus, ``doc_id`` and ``offset`` there of some places."""
         document = np.searchsorted(self.edges, places, "right") - 1
         return {
             "position": self.start + places,
@@ -85,10 +85,10 @@ class TokenShards:
 
     def count(self, tokens: Sequence[int], start: int = 0, stop: int = 1 << 62) -> DataFrame:
         """The ``count`` of each ``token`` from position ``start`` to just before ``stop``."""
-        wanted = sorted(set(tokens))
+        wanted, bounds = sorted(set(tokens)), np.array([start, max(start, stop)])
 
         def rank(shard: Shard) -> dict:
-            ends = np.clip(np.array([start, max(start, stop)]) - shard.start, 0, shard.matrix.length)
+            ends = np.clip(bounds - shard.start, 0, shard.matrix.length)
             counts = [np.diff(shard.matrix.rank(token, ends))[0] for token in wanted]
             return {"token": np.array(wanted, np.int64), "n": np.array(counts, np.int64)}
 
@@ -154,7 +154,7 @@ def _build_shards(
 ) -> Batches:
     def contents() -> Iterator[list[tuple]]:
         held, size = [], 0
-        for batch in in_slices(batches, "text", min(SLICE_BYTES, 2 * shard_tokens)):
+        for batch in in_slices(batches, "text", min(SLICE_BYTES, 4 * shard_tokens)):
             ids, offsets = tokenizer.encode(batch["text"], end_id)
             held.append((batch["doc_id"], np.diff(offsets), ids))
             size += len(ids)

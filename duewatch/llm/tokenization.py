@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 from array import array
 from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from duewatch.llm.arrays import flat_bytes
 from duewatch.llm.documents import text_or_empty
@@ -23,11 +26,12 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 MAX_TOKENIZER_BYTES = 64 << 20
 # Texts are encoded in slices of about this size, which bounds a task's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 MAX_CACHED_WORDS = 600_000
-MAX_CACHED_WORD_LENGTH = 32
-# Shows whether a tokenizer ignores the kind and amount of white space between words.
-SPACING_PROBE = " It's  4.5\tcafés,\r\n\n(über)\x0b-\x0cdone! "
+MAX_CACHED_LENGTH = 32
+TEXTS_PER_CALL = 256
+# Shows whether a tokenizer ignores white space and parts words from the marks that follow them.
+PROBE = " It's  4.5\tcafés,\r\n\n(über)\x0b-\x0cDone! Wait... dogs' "
 
 
 def tokenizer_file(path: str | None = None) -> Path:
@@ -63,23 +67,18 @@ class SharedTokenizer:
         tokenizer = Tokenizer.from_file(str(file))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, *words = _encode_each(tokenizer, [SPACING_PROBE, *SPACING_PROBE.split()])
-        marks_word_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
+        words = _WordCache.if_exact(tokenizer)
         # Each Python worker keeps its own copy of a broadcast, so the cache outlasts a task.
-        state = spark.sparkContext.broadcast((tokenizer, {}))
-        return cls(state, tokenizer.get_vocab_size(), marks_word_ends and whole == b"".join(words))
+        state = spark.sparkContext.broadcast((tokenizer, words))
+        return cls(state, tokenizer.get_vocab_size(), words is not None)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, each closed by any ``end_id``, and the offsets between.
-
-        A tokenizer that marks word ends and drops white space encodes each word on its own. Then
-        only words not seen before are handed to it, which is many times faster.
-        """
+        """The ids of all texts end to end, each closed by any ``end_id``, and their offsets."""
         tokenizer, cache = self._state.value
         if self.by_word:
             words = pc.ascii_split_whitespace(texts)
             coded = words.flatten().dictionary_encode()
-            known = _encode_words(tokenizer, cache, coded.dictionary.to_numpy(False).tolist())
+            known = cache.encode(coded.dictionary.to_numpy(False).tolist())
             data, offsets = flat_bytes(pa.array(known, pa.large_binary()).take(coded.indices))
             offsets = offsets[words.offsets.to_numpy()]
         else:
@@ -91,23 +90,79 @@ class SharedTokenizer:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-def _encode_words(tokenizer: Tokenizer, cache: dict[str, bytes], words: list[str]) -> list[bytes]:
-    encoded = list(map(cache.get, words))
-    missing = [place for place, ids in enumerate(encoded) if ids is None]
-    for place, ids in zip(missing, _encode_each(tokenizer, [words[place] for place in missing])):
-        encoded[place] = ids
-        if len(cache) < MAX_CACHED_WORDS and len(words[place]) <= MAX_CACHED_WORD_LENGTH:
-            cache[words[place]] = ids
-    return encoded
+@dataclass(frozen=True)
+class _WordCache:
+    """The ids of words, for a tokenizer that drops white space and marks the end of each word.
+
+    Such a tokenizer encodes every word on its own, so it only has to see those that are new, which
+    is many times faster. Frequent words come early, so a full cache just stops growing.
+    """
 
+    tokenizer: Tokenizer
+    ends_word: np.ndarray
+    known: dict[str, bytes] = field(default_factory=dict)
 
-def _encode_each(tokenizer: Tokenizer, texts: list[str], per_call: int = 1024) -> list[bytes]:
+    @classmethod
+    def if_exact(cls, tokenizer: Tokenizer) -> _WordCache | None:
+        """A cache for the tokenizer, or None if its ids might depend on a word's surroundings."""
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab()
+        if not suffix or any(byte + suffix not in vocabulary for byte in ByteLevel.alphabet()):
+            return None
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if any(token[0].isalpha() or token.split() != [token] for token in added):
+            return None
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        cache = cls(tokenizer, ends_word)
+        agrees = [b"".join(cache.encode(PROBE.split()))] == _encode_each(tokenizer, [PROBE])
+        return cache if agrees else None
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Each word's ids as 32-bit numbers."""
+        encoded = list(map(self.known.get, words))
+        missing = [place for place, ids in enumerate(encoded) if ids is None]
+        learnt = self._learn([words[place] for place in missing]) if missing else {}
+        for place in missing:
+            encoded[place] = learnt[words[place]]
+        if len(self.known) < MAX_CACHED_WORDS:
+            self.known.update(item for item in learnt.items() if len(item[0]) <= MAX_CACHED_LENGTH)
+        return encoded
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """Encode new words. A Latin word with marks after it is the two encoded apart."""
+        plain, marked, others = [], {}, []
+        for word in words:
+            if word.isalpha():
+                plain.append(word)
+            elif (stem := word.rstrip(string.punctuation)).isalpha() and stem[-1] <= "ÿ":
+                marked[word] = stem, word[len(stem) :]
+            else:
+                others.append(word)
+        learnt = dict(zip(others, _encode_each(self.tokenizer, others)))
+        for first in range(0, len(plain), TEXTS_PER_CALL):
+            some = plain[first : first + TEXTS_PER_CALL]
+            learnt.update(zip(some, self._encode_together(some)))
+        parts = list({part for both in marked.values() for part in both} - learnt.keys())
+        learnt.update(zip(parts, self.encode(parts)))
+        learnt.update((word, learnt[stem] + learnt[rest]) for word, (stem, rest) in marked.items())
+        return learnt
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Encode words as one text, at half the cost, and cut at word ends if each has just one."""
+        (ids,) = _encode_each(self.tokenizer, [" ".join(words)])
+        ends = 4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, np.uint32)]) + 1)
+        if len(ends) != len(words):
+            return _encode_each(self.tokenizer, words)
+        return [ids[start:stop] for start, stop in pairwise([0, *ends.tolist()])]
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     """Each text's ids as 32-bit numbers, on one thread, since Spark already fills the cores."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    calls = (texts[at : at + TEXTS_PER_CALL] for at in range(0, len(texts), TEXTS_PER_CALL))
     return [
         array("I", found.ids).tobytes()
-        for first in range(0, len(texts), per_call)
-        for found in tokenizer.encode_batch_fast(
-            texts[first : first + per_call], add_special_tokens=False
-        )
+        for some in calls
+        for found in tokenizer.encode_batch_fast(some, add_special_tokens=False)
     ]
