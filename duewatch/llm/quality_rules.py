@@ -7,6 +7,7 @@ Jensen-Shannon distance. Everything here is a Spark SQL expression, and no text
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,9 @@ N_CLASSES = 6
 
 # Each document has this many votes for common words, in whole numbers so that sums are exact.
 VOTES = 1 << 24
+# A family is large from a size that at most so many can reach, so their list can be broadcast.
+MAX_LARGE_FAMILIES = 10_000
+MIN_LARGE_FAMILY = 10
 MAX_BROADCAST_LANGUAGES = 10_000
 
 
@@ -41,7 +45,7 @@ class QualityLimits:
         chance_allowance: Small samples stray by chance, so a document is allowed this much more
             divergence for each bin of a histogram, divided by the number of items in it.
         common_words: How many words of a language get a bin of their own.
-        min_reference_documents: A language with fewer documents gets no reference.
+        min_reference_documents: A language with fewer unrelated documents gets no reference.
     """
 
     min_words: int = 50
@@ -69,37 +73,34 @@ class References:
 def learn_references(documents: DataFrame, limits: QualityLimits = QualityLimits()) -> References:
     """Derive the references from all documents that are long enough, by their ``lang``.
 
-    Junk hardly moves them: character classes are medians, and every document has the same number of
-    votes for common words however long it is.
+    Junk and floods of copies hardly move them. Character classes are medians, and every document
+    casts one *lot* of votes for common words, however long it is. Texts that agree in their least
+    word hash form a *family*, as exact and near copies do, and a large family counts only once.
     """
     texts = _with_words(documents.select("lang", text_or_empty().alias("text")))
     long_enough = F.col("n_words") >= max(limits.min_words, 1)
-
-    # Shares in thousandths have few distinct values, which keeps the exact medians' state small.
-    shares = F.transform("classes", lambda n: F.round(1000 * F.try_divide(n, F.col("n_chars"))))
-    profiles = _with_classes(texts).select("lang", F.when(long_enough, shares).alias("shares"))
-    medians = F.array(*(F.median(F.col("shares")[index]) for index in range(N_CLASSES)))
-    classes = profiles.rollup("lang").agg(
+    least_hash = F.array_min(F.transform("words", lambda word: F.xxhash64(word)))
+    texts = texts.withColumn("family", F.when(long_enough, least_hash))
+
+    families = scratch_table(_family_profiles(texts), "families").where(F.isnotnull("family"))
+    n_documents = families.agg(F.sum("size")).first()[0] or 0
+    is_large = F.col("size") > max(n_documents // MAX_LARGE_FAMILIES, MIN_LARGE_FAMILY)
+    lots = F.when(is_large, 1).otherwise(F.col("size"))
+    classes = families.rollup("lang").agg(
         (F.grouping("lang") == 1).alias("overall"),
-        F.count("shares").alias("n_documents"),
-        medians.alias("usual_classes"),
+        F.sum(lots).alias("lots"),
+        _per_class(lambda share: F.percentile(share, 0.5, lots)).alias("usual_classes"),
     )
-    enough = F.col("n_documents") >= max(limits.min_reference_documents, 1)
+    enough = F.col("lots") >= limits.min_reference_documents
     classes = scratch_table(classes.where(enough), "character-references")
 
-    each = F.when(long_enough, F.floor(VOTES / F.col("n_words"))).alias("each")
-    uses = texts.select("lang", each, "words").select("lang", "each", F.explode_outer("words"))
-    votes = uses.groupBy("lang", F.col("col").alias("word")).agg(F.sum("each").alias("votes"))
-    order = [F.desc("votes"), "word"]
-    commonest = top_rows(votes.where("votes > 0"), ["lang"], order, limits.common_words, "place")
-    lists = commonest.groupBy("lang").agg(
-        F.sort_array(F.collect_list(F.struct("place", "word", "votes"))).alias("top")
-    )
+    large = F.broadcast(families.where(is_large).select("lang", "family", "size"))
+    lists = _commonest_words(texts.join(large, ["lang", "family"], "left"), limits.common_words)
     languages = classes.join(lists, "lang").select(
         "lang",
         "usual_classes",
         F.col("top.word").alias("common_words"),
-        _with_remainder(F.col("top.votes"), F.col("n_documents") * VOTES).alias("usual_words"),
+        _with_remainder(F.col("top.votes"), F.col("lots") * VOTES).alias("usual_words"),
     )
     overall = classes.where("overall").first()
     return References(scratch_table(languages, "references"), overall and overall.usual_classes)
@@ -186,6 +187,36 @@ def js_distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)))
 
 
+def _family_profiles(texts: DataFrame) -> DataFrame:
+    """Each family's ``size`` and the mean ``shares`` of its character classes.
+
+    Shares in thousandths have few distinct values, which keeps the state of exact medians small.
+    """
+    shares = F.transform("classes", lambda n: F.round(1000 * F.try_divide(n, F.col("n_chars"))))
+    profiles = _with_classes(texts).select("lang", "family", shares.alias("shares"))
+    means = _per_class(lambda share: F.round(F.avg(share)))
+    return profiles.groupBy("lang", "family").agg(F.count("*").alias("size"), means.alias("shares"))
+
+
+def _per_class(aggregate: Callable[[Column], Column]) -> Column:
+    return F.array(*(aggregate(F.col("shares")[index]) for index in range(N_CLASSES)))
+
+
+def _commonest_words(texts: DataFrame, n: int) -> DataFrame:
+    """Each language's ``top`` words with their votes. Members of a large family share one lot."""
+    sharing = F.col("n_words") * F.coalesce("size", F.lit(1))
+    each = F.when(F.isnotnull("family"), F.floor(VOTES / sharing))
+    votes = (
+        texts.select("lang", each.alias("each"), "words")
+        .select("lang", "each", F.explode_outer("words").alias("word"))
+        .groupBy("lang", "word")
+        .agg(F.sum("each").alias("votes"))
+    )
+    commonest = top_rows(votes.where("votes > 0"), ["lang"], [F.desc("votes"), "word"], n, "place")
+    top = F.sort_array(F.collect_list(F.struct("place", "word", "votes")))
+    return commonest.groupBy("lang").agg(top.alias("top"))
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 

@@ -70,6 +70,12 @@ def test_junk_goes_and_prose_stays_in_any_language(spark):
     assert sorted(row["doc_id"] for row in records(kept)) == sorted(row[0] for row in clean)
 
 
+def test_a_flood_of_near_copies_of_junk_does_not_become_the_reference(spark):
+    flood = [(100 + n, f"{n} {prose('flood').upper()}") for n in range(300)]
+    table = documents(spark, [*((n, prose(n, 400)) for n in range(30)), *flood])
+    assert sorted(row["doc_id"] for row in records(drop_low_quality(table))) == list(range(30))
+
+
 def test_too_few_documents_for_a_reference_are_judged_by_the_base_rules(spark):
     table = documents(spark, [(1, prose(1).upper()), (2, "short")])
     assert [row["doc_id"] for row in records(drop_low_quality(table))] == [1]
