@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duewatch.config import Policy
 from duewatch.operators.cleaning import in_region, with_numeric_ids, with_values_in
-from duewatch.operators.joins import rows_with_keys
+from duewatch.operators.joins import join_to
 from duewatch.operators.ordering import first_row
 
 ACCOUNT_KEY = ["customer_id", "account_id"]
@@ -70,5 +70,6 @@ def listed_customers(requests: DataFrame, column: str) -> DataFrame:
 def of_customers(customers: Customers, *tables: DataFrame) -> list[DataFrame]:
     """Keep some customers' rows in each table. One id becomes a filter that reaches the scans."""
     if isinstance(customers, DataFrame):
-        return rows_with_keys(customers, *tables)
+        join = join_to(customers, "customer_id")
+        return [join(rows, "left_semi") for rows in tables]
     return [rows.where(F.col("customer_id") == customers) for rows in tables]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +32,16 @@ def key_filter(keys: DataFrame) -> DataFrame:
     return _counted(keys)[0]
 
 
-def rows_with_keys(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
-    """The rows of each table that match one of the distinct ``keys``, however many they are."""
-    wanted, count = _counted(keys)
+def join_to(lookup: DataFrame, *keys: str) -> Callable[[DataFrame, str], DataFrame]:
+    """Prepare a narrow table with one row per key, and return a function that joins rows to it.
+
+    The table is computed once and counted. A small one is broadcast, and a larger one is joined
+    with salt, so a dominant key is spread either way.
+    """
+    lookup, count = _counted(lookup)
     if count <= MAX_BROADCAST_KEYS:
-        return [rows.join(wanted, keys.columns, "left_semi") for rows in tables]
-    return [salted_join(rows, wanted, keys.columns, "left_semi") for rows in tables]
+        return lambda rows, how: rows.join(lookup, list(keys), how)
+    return lambda rows, how: salted_join(rows, lookup, keys, how)
 
 
 def oversized_keys(rows: DataFrame, *keys: str) -> DataFrame | None:

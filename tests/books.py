@@ -153,6 +153,11 @@ def awkward_book(seed: int = 7, customers: int = 60) -> Book:
         spoiled += [] if is_schedules else rng.choices(spoiled, k=len(spoiled) // 8)
         book[table] = rng.sample(spoiled, len(spoiled))
     book[schemas.MODEL_TREES] = random_trees(rng)
+    # Many accounts are in good standing at some point, so that past months have someone to score.
+    book[schemas.STATUS_CHANGES] += [
+        {"account_id": f"{n}00", "current_status": "Current", "status_date": date(2025, 10, 31)}
+        for n in range(2, customers, 2)
+    ]
     return book
 
 
