@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of the documents, and every result is written to the shared folder
 before the next stage reads it, so that lost executors cost at most part of one stage.
+
+Every stage takes long texts whole, breaks ties by document order, and turns an empty table into an
+empty one. Extra columns, whatever their names, pass through unchanged until packing drops them.
 """
 
 from __future__ import annotations
@@ -21,17 +24,27 @@ from duewatch.workspace import scratch_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or unlike their language."""
+    """Drop documents that are too short, too repetitive or unlike their language.
+
+    Null and empty texts go. A null id, language or source is no fault, and repeated rows agree.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Of repeated rows one stays, texts without words form one group, and a null id comes last.
+    """
     return drop_near_duplicates(docs, shingle_words=3, distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occurred before, and drop the documents of which that leaves nothing."""
+    """Cut passages that occurred before, and drop the documents of which that leaves nothing.
+
+    ``n_chars`` is brought up to date. A null or empty text stays as an empty one, a null id comes
+    last, and repeated rows do not erase each other.
+    """
     others = F.struct("*").dropFields("text").alias("others")
     cut = remove_repeated_passages(docs.select("doc_id", "text", others))
     renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
@@ -40,12 +53,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share. Copies keep their id."""
+    """Repeat or leave out documents until each source has its share. Copies keep their id.
+
+    Texts without words go, null is a source of its own, and a repeated row counts again.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise, and place every piece of every document in a sequence of 2048 tokens."""
+    """Tokenise, and place every piece of every document in a sequence of 2048 tokens.
+
+    Every row is packed under its id, null or repeated, and a null or empty text is one end token.
+    """
     return pack_documents(docs).manifest()
 
 
