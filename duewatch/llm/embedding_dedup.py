@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.llm.components import as_stars, connected_components
-from duewatch.operators.joins import key_filter, salted_join
+from duewatch.operators.joins import join_to, salted_join
 from duewatch.workspace import scratch_table
 
 # A block holds at most about this many vectors, and fewer if they have over 256 components.
@@ -143,7 +143,7 @@ def _compare_in_tiles(classes: DataFrame, threshold: float, block_rows: int) ->
     blocks = nodes.groupBy("group").count().select("group", F.ceil(F.col("count") / per_block))
     own, other = F.col("block"), F.col("other")
     return (
-        nodes.join(key_filter(blocks.toDF("group", "n_blocks")), "group")
+        join_to(blocks.toDF("group", "n_blocks"), "group")(nodes, "inner")
         .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from duewatch.llm.arrays import HASH_BASE, Batches, PrefixHashes, flat_bytes
 from duewatch.llm.documents import document_key, in_document_order, text_or_empty
-from duewatch.operators.joins import key_filter
+from duewatch.operators.joins import join_to
 from duewatch.operators.ordering import running_totals
 from duewatch.workspace import scratch_table
 
@@ -82,8 +82,8 @@ def fit_importance(
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts[cells]})
 
-    targets = key_filter(target_ids.select("doc_id", F.lit(True).alias("listed")).distinct())
-    marked = documents.select("doc_id", "text").join(targets, "doc_id", "left")
+    targets = target_ids.select("doc_id", F.lit(True).alias("listed")).distinct()
+    marked = join_to(targets, "doc_id")(documents.select("doc_id", "text"), "left")
     texts = marked.select(text_or_empty().alias("text"), F.isnotnull("listed").alias("in_target"))
     sums = texts.mapInArrow(tally, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow()
     cells, counts = (column.to_numpy() for column in sums.columns)

@@ -43,7 +43,7 @@ from duewatch.llm.documents import (
     wrap_rows,
 )
 from duewatch.llm.suffix_sort import Suffixes
-from duewatch.operators.joins import key_filter
+from duewatch.operators.joins import join_to
 from duewatch.session import SHUFFLE_PARTITIONS
 from duewatch.workspace import scratch_table
 
@@ -130,10 +130,10 @@ def _first_spans(segments: DataFrame, window: int, max_bucket: int | None) -> Da
         tasks = int(segments.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         max_bucket = int(np.clip(segments.count() // tasks, *BUCKET_LIMITS))
     sizes = segments.groupBy("anchor").count()
-    crowded = key_filter(sizes.where(F.col("count") > max_bucket).select("anchor"))
+    join_crowded = join_to(sizes.where(F.col("count") > max_bucket).select("anchor"), "anchor")
     return (
-        segments.join(crowded, "anchor", "left_anti")
-        .unionByName(_split_buckets(segments.join(crowded, "anchor", "left_semi"), window))
+        join_crowded(segments, "left_anti")
+        .unionByName(_split_buckets(join_crowded(segments, "left_semi"), window))
         .repartition("anchor")
         .sortWithinPartitions("anchor", *in_document_order(), "span")
         .mapInArrow(partial(_sort_buckets, window=window), SPANS)

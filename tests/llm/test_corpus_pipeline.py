@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from duewatch.llm.documents import read_corpus_table
 from duewatch.workspace import scratch_table
@@ -40,6 +42,22 @@ def test_each_stage_acts_on_what_the_last_one_kept_though_executors_are_lost(spa
     assert sum(piece["length"] for piece in pieces) == tokens
 
 
+@pytest.mark.parametrize(
+    "stage, doc_ids",
+    [
+        ("quality_rules", {None, 1, 2, 6}),
+        ("simhash_near_dedup", {None, -7, 1, 2, 3, 6}),
+        ("suffix_array_dedup", {None, -7, 1, 2, 3, 4, 5, 6}),
+        ("source_mixing", {None, -7, 1, 2, 6}),
+        ("packing", {None, -7, 1, 2, 3, 4, 5, 6}),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, stage, doc_ids):
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "unused")
+    assert {row["doc_id"] for row in records(result)} == doc_ids
+
+
 def test_the_sample_corpus_becomes_nearly_full_sequences(spark):
     pieces = records(corpus_pipeline.run(spark, sample_data("sf0.001")))
     n_sequences = len({piece["sequence_id"] for piece in pieces})

@@ -16,6 +16,7 @@ from duewatch.llm.arrays import HASH_BASE, PrefixHashes
 from duewatch.llm.documents import read_corpus_table
 from duewatch.llm.substring_dedup import remove_repeated_passages
 from duewatch.llm.suffix_sort import Suffixes
+from duewatch.operators.joins import MAX_ROWS_PER_KEY_SETTING
 from duewatch.session import configured
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support import MANY_TASKS, records, sample_data
@@ -66,6 +67,13 @@ def test_dense_repeats_match_brute_force_with_whole_and_split_buckets(spark, win
     assert found == brute_force(texts, window)
 
 
+def test_a_passage_in_every_document_with_too_many_crowded_buckets_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("duewatch.operators.joins.MAX_BROADCAST_KEYS", 0)
+    texts = {n: f"{prose(n, 20)} {prose('hot', 40)} {prose(-n, 20)}" for n in range(1, 60)}
+    with configured(spark, {MAX_ROWS_PER_KEY_SETTING: "10"}):
+        assert cut(spark, texts, max_bucket=5) == brute_force(texts, 100)
+
+
 def test_passages_at_the_length_limit_stutters_and_long_copies(spark):
     passage, long = prose("passage"), prose("long", 25_000)
     texts = {
