@@ -20,8 +20,15 @@ from pyspark.sql import functions as F
 from duewatch.llm.arrays import Batches, expand, in_slices
 from duewatch.llm.cutting_stock import Pattern, plan_bins
 from duewatch.llm.documents import document_key, in_document_order
-from duewatch.llm.tokenization import END_ID, SLICE_BYTES, SharedTokenizer, encodable_text
+from duewatch.llm.tokenization import (
+    END_ID,
+    SLICE_BYTES,
+    SMALL_BATCHES,
+    SharedTokenizer,
+    encodable_text,
+)
 from duewatch.operators.ordering import running_totals
+from duewatch.session import configured
 from duewatch.workspace import scratch_table
 
 SEQUENCE_TOKENS = 2048
@@ -85,7 +92,9 @@ def pack_documents(
     tokenizer = SharedTokenizer.load(documents.sparkSession, tokenizer_path)
     cut = partial(_cut_pieces, tokenizer=tokenizer, end_id=end_id, longest=sequence_tokens)
     pieces = documents.select(document_key(), encodable_text()).mapInArrow(cut, PIECES)
-    pieces = scratch_table(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
+    pieces = pieces.withColumn("piece_id", F.monotonically_increasing_id())
+    with configured(documents.sparkSession, SMALL_BATCHES):
+        pieces = scratch_table(pieces, "pieces")
     return Packing(pieces.drop("digest"), _place_pieces(pieces, sequence_tokens), sequence_tokens)
 
 

@@ -25,10 +25,11 @@ from duewatch.llm.documents import text_or_empty
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 MAX_TOKENIZER_BYTES = 64 << 20
-# Texts are encoded in slices of about this size, which bounds a task's memory.
-SLICE_BYTES = 8 << 20
-MAX_CACHED_WORDS = 600_000
-MAX_CACHED_LENGTH = 32
+# Texts reach Python and are encoded in slices of about this size, which bounds a task's memory.
+SLICE_BYTES = 4 << 20
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
+MAX_CACHE_BYTES = 32 << 20
+CACHE_SCHEMA = pa.schema({"word": pa.string(), "ids": pa.binary()})
 TEXTS_PER_CALL = 256
 # Shows whether a tokenizer ignores white space and parts words from the marks that follow them.
 PROBE = " It's  4.5\tcafés,\r\n\n(über)\x0b-\x0cDone! Wait... dogs' "
@@ -69,20 +70,20 @@ class SharedTokenizer:
         tokenizer.no_padding()
         words = _WordCache.if_exact(tokenizer)
         # Each Python worker keeps its own copy of a broadcast, so the cache outlasts a task.
-        state = spark.sparkContext.broadcast((tokenizer, words))
+        # It travels as its parts, because a broadcast cannot carry this package's classes.
+        state = spark.sparkContext.broadcast(vars(words) if words else {"tokenizer": tokenizer})
         return cls(state, tokenizer.get_vocab_size(), words is not None)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by any ``end_id``, and their offsets."""
-        tokenizer, cache = self._state.value
+        state = self._state.value
         if self.by_word:
-            words = pc.ascii_split_whitespace(texts)
+            cache, words = _WordCache(**state), pc.ascii_split_whitespace(texts)
             coded = words.flatten().dictionary_encode()
-            known = cache.encode(coded.dictionary.to_numpy(False).tolist())
-            data, offsets = flat_bytes(pa.array(known, pa.large_binary()).take(coded.indices))
+            data, offsets = flat_bytes(cache.encode(coded.dictionary).take(coded.indices))
             offsets = offsets[words.offsets.to_numpy()]
         else:
-            encoded = _encode_each(tokenizer, texts.to_pylist())
+            encoded = _encode_each(state["tokenizer"], texts.to_pylist())
             data, offsets = flat_bytes(pa.array(encoded, pa.large_binary()))
         ids, offsets = data.view(np.uint32), offsets // 4
         if end_id is None:
@@ -100,7 +101,7 @@ class _WordCache:
 
     tokenizer: Tokenizer
     ends_word: np.ndarray
-    known: dict[str, bytes] = field(default_factory=dict)
+    known: list[pa.RecordBatch] = field(default_factory=list)
 
     @classmethod
     def if_exact(cls, tokenizer: Tokenizer) -> _WordCache | None:
@@ -115,19 +116,26 @@ class _WordCache:
         ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         cache = cls(tokenizer, ends_word)
-        agrees = [b"".join(cache.encode(PROBE.split()))] == _encode_each(tokenizer, [PROBE])
-        return cache if agrees else None
-
-    def encode(self, words: list[str]) -> list[bytes]:
-        """Each word's ids as 32-bit numbers."""
-        encoded = list(map(self.known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        learnt = self._learn([words[place] for place in missing]) if missing else {}
-        for place in missing:
-            encoded[place] = learnt[words[place]]
-        if len(self.known) < MAX_CACHED_WORDS:
-            self.known.update(item for item in learnt.items() if len(item[0]) <= MAX_CACHED_LENGTH)
-        return encoded
+        by_word = b"".join(cache.encode(pa.array(PROBE.split())).to_pylist())
+        return cache if [by_word] == _encode_each(tokenizer, [PROBE]) else None
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, each as the bytes of 32-bit numbers."""
+        words, known = words.cast(pa.string()), pa.Table.from_batches(self.known, CACHE_SCHEMA)
+        places = pc.index_in(known["word"], value_set=words)
+        found = known["ids"].filter(places.is_valid()).chunks
+        source = np.full(len(words), -1)
+        source[places.drop_null().to_numpy()] = np.arange(n_found := sum(map(len, found)))
+
+        if (missing := np.flatnonzero(source < 0)).size:
+            new = words.take(missing).to_numpy(zero_copy_only=False).tolist()
+            ids = list(map(self._learn(new).get, new))
+            learnt = pa.record_batch([new, ids], schema=CACHE_SCHEMA)
+            if known.nbytes + learnt.nbytes <= MAX_CACHE_BYTES:
+                self.known.append(learnt)
+            source[missing] = n_found + np.arange(len(missing))
+            found.append(learnt["ids"])
+        return pa.concat_arrays(found).take(source)
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         """Encode new words. A Latin word with marks after it is the two encoded apart."""
@@ -143,8 +151,8 @@ class _WordCache:
         for first in range(0, len(plain), TEXTS_PER_CALL):
             some = plain[first : first + TEXTS_PER_CALL]
             learnt.update(zip(some, self._encode_together(some)))
-        parts = list({part for both in marked.values() for part in both} - learnt.keys())
-        learnt.update(zip(parts, self.encode(parts)))
+        if parts := list({part for both in marked.values() for part in both} - learnt.keys()):
+            learnt.update(zip(parts, self.encode(pa.array(parts)).to_numpy(zero_copy_only=False)))
         learnt.update((word, learnt[stem] + learnt[rest]) for word, (stem, rest) in marked.items())
         return learnt
 
