@@ -251,19 +251,34 @@ def _count_of(characters: str) -> Column:
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``, by sorting a text's windows so that equal ones become neighbours."""
-    words = F.col("words")
-    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-
-    def window(word: Column, start: Column) -> Column:
-        text = F.concat_ws(" ", word, F.get(words, start + 1), F.get(words, start + 2))
-        return F.struct(text.alias("text"), start.alias("start"))
-
-    def recurs(one: Column, place: Column) -> Column:
-        before, after = (F.get("windows", place + step)["text"] for step in (-1, 1))
-        return (one["text"] == before) | (one["text"] == after)
-
-    rows = rows.withColumn("windows", F.sort_array(F.transform(starts, window)))
-    covered = F.transform(F.filter("windows", recurs)["start"], lambda at: F.sequence(at, at + 2))
-    n_covered = F.size(F.array_distinct(F.flatten(covered)))
-    return rows.withColumn("n_repeat_words", n_covered.cast("bigint")).drop("windows")
+    """Add ``n_repeat_words``, by sorting a text's windows so that equal ones become neighbours.
+
+    All windows are sorted as plain numbers, a hash above their start. The few whose hash recurs are
+    then sorted again by their words, so the count is exact.
+    """
+
+    def words_at(start: Column) -> list[Column]:
+        return [F.get("words", start + step) for step in range(3)]
+
+    def recurring(sorted_array: str, key: Callable[[Column], Column]) -> Column:
+        def equals_neighbour(one: Column, place: Column) -> Column:
+            before, after = (key(F.get(sorted_array, place + step)) for step in (-1, 1))
+            return (key(one) == before) | (key(one) == after)
+
+        return F.filter(sorted_array, equals_neighbour)
+
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND((1 << 32) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *words_at(start)).alias("text"), start.alias("start"))
+
+    starts = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
+    numbers = F.transform(starts, lambda _, at: F.shiftleft(F.xxhash64(*words_at(at)), 32) + at)
+    suspects = F.transform(recurring("numbers", lambda number: F.shiftright(number, 32)), spelt_out)
+    repeated = recurring("suspects", lambda window: window["text"])["start"]
+    covered = F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.sequence(at, at + 2))))
+    return (
+        rows.withColumn("numbers", F.sort_array(numbers))
+        .withColumn("suspects", F.sort_array(suspects))
+        .withColumn("n_repeat_words", F.size(covered).cast("bigint"))
+        .drop("numbers", "suspects")
+    )
