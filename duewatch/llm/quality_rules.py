@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.llm.documents import SPACES, WORD, text_or_empty, unwrap_rows, wrap_rows
+from duewatch.llm.documents import WORD, text_or_empty, unwrap_rows, wrap_rows
 from duewatch.operators.ordering import top_rows
 from duewatch.workspace import scratch_table
 
@@ -24,6 +25,9 @@ CAPITALS = r"\p{Lu}\p{Lt}"
 DIGITS = r"\p{N}"
 PROSE_MARKS = r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}。、，"""
 N_CLASSES = 6
+# Java looks up listed characters in one table, but tests each range and category in turn. So the
+# patterns that scan whole texts list their characters.
+LISTED_SPACES = r"\x20\x09\x0A\x0B\x0C\x0D"
 
 # Each document has this many votes for common words, in whole numbers so that sums are exact.
 VOTES = 1 << 24
@@ -64,10 +68,12 @@ class References:
     Attributes:
         languages: Per ``lang``, its ``usual_classes``, ``common_words`` and ``usual_words``.
         usual_classes: The character classes over all languages, or None if too little is known.
+        word_bins: The most common words that any language lists.
     """
 
     languages: DataFrame
     usual_classes: list[float] | None
+    word_bins: int
 
 
 def learn_references(documents: DataFrame, limits: QualityLimits = QualityLimits()) -> References:
@@ -79,8 +85,7 @@ def learn_references(documents: DataFrame, limits: QualityLimits = QualityLimits
     """
     texts = _with_words(documents.select("lang", text_or_empty().alias("text")))
     long_enough = F.col("n_words") >= max(limits.min_words, 1)
-    least_hash = F.array_min(F.transform("words", lambda word: F.xxhash64(word)))
-    texts = texts.withColumn("family", F.when(long_enough, least_hash))
+    texts = texts.withColumn("family", F.when(long_enough, F.array_min("hashes")))
 
     families = scratch_table(_family_profiles(texts), "families").where(F.isnotnull("family"))
     n_documents = families.agg(F.sum("size")).first()[0] or 0
@@ -103,7 +108,8 @@ def learn_references(documents: DataFrame, limits: QualityLimits = QualityLimits
         _with_remainder(F.col("top.votes"), F.col("lots") * VOTES).alias("usual_words"),
     )
     overall = classes.where("overall").first()
-    return References(scratch_table(languages, "references"), overall and overall.usual_classes)
+    languages = scratch_table(languages, "references")
+    return References(languages, overall and overall.usual_classes, limits.common_words)
 
 
 def assess_quality(
@@ -130,14 +136,10 @@ def assess_quality(
     rows = wrap_rows(documents, F.col("lang"), text_or_empty().alias("text"))
     rows = _with_repeats(_with_classes(_with_words(rows.join(languages, "lang", "left"))))
 
-    n_words, common = F.col("n_words"), F.col("common_words")
-    places = F.array_remove(F.transform("words", lambda word: F.array_position(common, word)), 0)
+    n_words = F.col("n_words")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    rows = rows.withColumns({"places": places, "lines": lines})
-    hits = F.transform(
-        common, lambda _, index: F.size("places") - F.size(F.array_remove("places", index + 1))
-    )
-    rows = rows.withColumn("hits", hits).withColumn("hits", _with_remainder(F.col("hits"), n_words))
+    rows = rows.withColumns({"hits": _common_word_hits(references.word_bins), "lines": lines})
+    rows = rows.withColumn("hits", _with_remainder(F.col("hits"), n_words))
 
     fallback = F.lit(references.usual_classes).cast("array<double>")
     usual_classes = F.coalesce("usual_classes", fallback)
@@ -165,7 +167,7 @@ def assess_quality(
     odd_characters = strays(
         "character_distance", limits.max_character_distance, N_CLASSES, "word_chars"
     )
-    odd_words = strays("word_distance", limits.max_word_distance, limits.common_words, "n_words")
+    odd_words = strays("word_distance", limits.max_word_distance, references.word_bins, "n_words")
     verdicts = {"base_failed": base_failed, "kept": ~(base_failed | odd_characters | odd_words)}
     return unwrap_rows(rows, {**{name: F.col(name) for name in measures}, **verdicts})
 
@@ -217,6 +219,16 @@ def _commonest_words(texts: DataFrame, n: int) -> DataFrame:
     return commonest.groupBy("lang").agg(top.alias("top"))
 
 
+def _common_word_hits(word_bins: int) -> Column:
+    """How often a text uses each of its language's ``common_words``, going by 64-bit hashes.
+
+    Each bin is its own expression, which Spark compiles, whereas it would interpret a lambda.
+    """
+    sought = (F.xxhash64(F.get("common_words", place)) for place in range(word_bins))
+    hits = (F.col("n_words") - F.size(F.array_remove("hashes", one)) for one in sought)
+    return F.slice(F.array(*hits), 1, F.array_size("common_words"))
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
@@ -227,19 +239,22 @@ def _with_remainder(counts: Column, total: Column) -> Column:
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
-    """Add ``words``, ``n_words``, ``n_spaces`` and ``n_chars``."""
-    rows = rows.withColumn("fields", F.split("text", f"[{SPACES}]"))
-    sizes = {
+    """Add ``words``, their ``hashes``, ``n_words``, ``n_spaces`` and ``n_chars``."""
+    rows = rows.withColumn("fields", F.split("text", f"[{LISTED_SPACES}]"))
+    derived = {
+        "hashes": F.transform("words", lambda word: F.xxhash64(word)),
         "n_words": F.size("words").cast("bigint"),
         "n_spaces": F.size("fields") - 1,
         "n_chars": F.length("text").cast("bigint"),
     }
-    return rows.withColumn("words", F.array_remove("fields", "")).withColumns(sizes).drop("fields")
+    rows = rows.withColumn("words", F.array_remove("fields", ""))
+    return rows.withColumns(derived).drop("fields")
 
 
 def _with_classes(rows: DataFrame) -> DataFrame:
     """Add ``classes``. Only the first pattern scans the whole text; the others get the rest."""
-    rows = rows.withColumn("marked", F.regexp_replace("text", f"[a-z{SPACES}{SMALL_LETTERS}]+", ""))
+    rest = F.regexp_replace("text", f"[{ascii_lowercase}{LISTED_SPACES}]+", "")
+    rows = rows.withColumn("marked", F.regexp_replace(rest, f"[{SMALL_LETTERS}]+", ""))
     small = F.col("n_chars") - F.col("n_spaces") - F.length("marked")
     named = F.array(small, "n_spaces", *map(_count_of, (CAPITALS, DIGITS, PROSE_MARKS)))
     rows = rows.withColumn("classes", named)
@@ -257,8 +272,9 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     then sorted again by their words, so the count is exact.
     """
 
-    def words_at(start: Column) -> list[Column]:
-        return [F.get("words", start + step) for step in range(3)]
+    def numbered(first: Column, start: Column) -> Column:
+        window_hash = F.xxhash64(first, F.get("hashes", start + 1), F.get("hashes", start + 2))
+        return F.shiftleft(window_hash, 32).bitwiseOR(start)
 
     def recurring(sorted_array: str, key: Callable[[Column], Column]) -> Column:
         def equals_neighbour(one: Column, place: Column) -> Column:
@@ -269,10 +285,11 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
 
     def spelt_out(number: Column) -> Column:
         start = number.bitwiseAND((1 << 32) - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *words_at(start)).alias("text"), start.alias("start"))
+        words = (F.get("words", start + step) for step in range(3))
+        return F.struct(F.concat_ws(" ", *words).alias("text"), start.alias("start"))
 
-    starts = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
-    numbers = F.transform(starts, lambda _, at: F.shiftleft(F.xxhash64(*words_at(at)), 32) + at)
+    starts = F.slice("hashes", 1, F.greatest(F.size("hashes") - 2, F.lit(0)))
+    numbers = F.transform(starts, numbered)
     suspects = F.transform(recurring("numbers", lambda number: F.shiftright(number, 32)), spelt_out)
     repeated = recurring("suspects", lambda window: window["text"])["start"]
     covered = F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.sequence(at, at + 2))))

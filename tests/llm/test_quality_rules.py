@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from duewatch.llm import queries
 from duewatch.llm.documents import WORD, read_corpus_table
-from duewatch.llm.quality_rules import QualityLimits, assess_quality, drop_low_quality, js_distance
+from duewatch.llm.quality_rules import (
+    LISTED_SPACES,
+    QualityLimits,
+    assess_quality,
+    drop_low_quality,
+    js_distance,
+    learn_references,
+)
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support import plan_of, records, sample_data
 
@@ -57,6 +64,25 @@ def test_the_distance_of_known_histograms(spark, counts, reference, distance):
     assert found == pytest.approx(distance)
 
 
+def test_word_distances_follow_given_references_with_any_number_of_bins(spark):
+    rows = [(1, prose(1, 300), "en"), (2, prose(2, 90), "en"), (3, prose(3), None)]
+    rows += [(4, "ja nein " * 30, "terse"), (5, "ja ja doch " * 20, "terse")]
+    table = documents(spark, rows)
+    references = learn_references(table, QualityLimits(common_words=20, min_reference_documents=1))
+    usual = {row["lang"]: row for row in records(references.languages)}
+    assert {lang: len(row["common_words"]) for lang, row in usual.items()} == {"en": 20, "terse": 3}
+    for row in records(assess_quality(table, references=references)):
+        if row["lang"] is None:
+            assert row["word_distance"] is None
+            continue
+        words, reference = row["text"].split(), usual[row["lang"]]
+        hits = [words.count(word) for word in reference["common_words"]]
+        own = [n / len(words) for n in (*hits, len(words) - sum(hits))]
+        theirs = [n / sum(reference["usual_words"]) for n in reference["usual_words"]]
+        terms = (p * log2(2 * p / (p + q)) for p, q in zip(own + theirs, theirs + own) if p)
+        assert row["word_distance"] == pytest.approx(sqrt(sum(terms) / 2))
+
+
 def test_junk_goes_and_prose_stays_in_any_language(spark):
     clean = [(n, prose(n, 55 + 9 * n, lang), lang) for n in range(20) for lang in ("en", "de")]
     clean += [(20, prose(20), None), (21, prose(21, 200, "de"), "rare")]
@@ -85,7 +111,7 @@ def test_too_few_documents_for_a_reference_are_judged_by_the_base_rules(spark):
 def test_filtering_uses_no_python_shuffles_no_text_and_splits_it_once(spark):
     plan = plan_of(drop_low_quality(read_corpus_table(spark, sample_data("sf0.001"), "documents")))
     assert not re.search("Python|Arrow|hashpartitioning", plan)
-    assert plan.count(r"[\x20\x09-\x0D], -1") == 1
+    assert plan.count(f"[{LISTED_SPACES}], -1") == 1
 
 
 def test_verdicts_on_the_sample_corpus_agree_with_labels_they_never_saw(spark):
