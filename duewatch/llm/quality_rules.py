@@ -2,7 +2,8 @@
 
 Two histograms describe a document: its characters by class, and its words by which of its
 language's commonest words they are. Each is compared with the language's reference by
-Jensen-Shannon distance. Everything here is a Spark SQL expression, and no text is shuffled.
+Jensen-Shannon distance. Everything here is a Spark SQL expression. Judging shuffles no text, and
+learning the references does so only if the texts that have copies are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.llm.documents import WORD, text_or_empty, unwrap_rows, wrap_rows
+from duewatch.operators.joins import join_to
 from duewatch.operators.ordering import top_rows
 from duewatch.workspace import scratch_table
 
@@ -31,9 +33,11 @@ LISTED_SPACES = r"\x20\x09\x0A\x0B\x0C\x0D"
 
 # Each document has this many votes for common words, in whole numbers so that sums are exact.
 VOTES = 1 << 24
-# A family is large from a size that at most so many can reach, so their list can be broadcast.
-MAX_LARGE_FAMILIES = 10_000
-MIN_LARGE_FAMILY = 10
+SHINGLE_WORDS = 5
+# A text has a family for each of these points on the ring of 64-bit numbers, keyed by so many of
+# its shingle hashes from there on. An edit seldom alters all keys; a shared line seldom fills one.
+RING_POINTS = [quarter << 62 for quarter in range(-2, 2)]
+HASHES_PER_FAMILY = 5
 MAX_BROADCAST_LANGUAGES = 10_000
 
 
@@ -80,32 +84,35 @@ def learn_references(documents: DataFrame, limits: QualityLimits = QualityLimits
     """Derive the references from all documents that are long enough, by their ``lang``.
 
     Junk and floods of copies hardly move them. Character classes are medians, and every document
-    casts one *lot* of votes for common words, however long it is. Texts that agree in their least
-    word hash form a *family*, as exact and near copies do, and a large family counts only once.
+    has one *lot* of votes, however long it is. Texts of a language that agree in several min-hashes
+    of their five-word shingles form a *family*, as exact and near copies do. A document's lot is
+    divided by the size of its largest family, so copies count once together, be they few or many.
     """
-    texts = _with_words(documents.select("lang", text_or_empty().alias("text")))
+    texts = documents.select("lang", text_or_empty().alias("text"))
+    texts = texts.withColumn("digest", F.xxhash64("lang", "text"))
     long_enough = F.col("n_words") >= max(limits.min_words, 1)
-    texts = texts.withColumn("family", F.when(long_enough, F.array_min("hashes")))
 
-    families = scratch_table(_family_profiles(texts), "families").where(F.isnotnull("family"))
-    n_documents = families.agg(F.sum("size")).first()[0] or 0
-    is_large = F.col("size") > max(n_documents // MAX_LARGE_FAMILIES, MIN_LARGE_FAMILY)
-    lots = F.when(is_large, 1).otherwise(F.col("size"))
-    classes = families.rollup("lang").agg(
+    profiles = scratch_table(_profiles(texts), "profiles").where(long_enough)
+    with_size = join_to(_family_sizes(profiles), "digest")
+    size = F.coalesce("size", F.lit(1))
+    votes = F.ceil(VOTES / size)
+    voters = with_size(profiles, "left")
+    classes = voters.rollup("lang").agg(
         (F.grouping("lang") == 1).alias("overall"),
-        F.sum(lots).alias("lots"),
-        _per_class(lambda share: F.percentile(share, 0.5, lots)).alias("usual_classes"),
+        F.sum(votes).alias("all_votes"),
+        _per_class(lambda share: F.percentile(share, 0.5, votes)).alias("usual_classes"),
     )
-    enough = F.col("lots") >= limits.min_reference_documents
+    enough = F.col("all_votes") >= limits.min_reference_documents * VOTES
     classes = scratch_table(classes.where(enough), "character-references")
 
-    large = F.broadcast(families.where(is_large).select("lang", "family", "size"))
-    lists = _commonest_words(texts.join(large, ["lang", "family"], "left"), limits.common_words)
+    texts = _with_words(with_size(texts, "left"))
+    sharing = F.when(long_enough, F.col("n_words") * size)
+    lists = _commonest_words(texts, sharing, limits.common_words)
     languages = classes.join(lists, "lang").select(
         "lang",
         "usual_classes",
         F.col("top.word").alias("common_words"),
-        _with_remainder(F.col("top.votes"), F.col("lots") * VOTES).alias("usual_words"),
+        _with_remainder(F.col("top.votes"), F.col("all_votes")).alias("usual_words"),
     )
     overall = classes.where("overall").first()
     languages = scratch_table(languages, "references")
@@ -189,30 +196,63 @@ def js_distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)))
 
 
-def _family_profiles(texts: DataFrame) -> DataFrame:
-    """Each family's ``size`` and the mean ``shares`` of its character classes.
+def _profiles(texts: DataFrame) -> DataFrame:
+    """Each text's ``families`` and the ``shares`` of its character classes.
 
     Shares in thousandths have few distinct values, which keeps the state of exact medians small.
     """
     shares = F.transform("classes", lambda n: F.round(1000 * F.try_divide(n, F.col("n_chars"))))
-    profiles = _with_classes(texts).select("lang", "family", shares.alias("shares"))
-    means = _per_class(lambda share: F.round(F.avg(share)))
-    return profiles.groupBy("lang", "family").agg(F.count("*").alias("size"), means.alias("shares"))
+    rows = _with_families(_with_classes(_with_words(texts)))
+    return rows.select("lang", "digest", "n_words", "families", shares.alias("shares"))
+
+
+def _with_families(rows: DataFrame) -> DataFrame:
+    """Add the keys of a text's ``families``. Sorting the points in finds them without a lambda."""
+
+    def shingle(first: Column, start: Column) -> Column:
+        rest = (F.get("hashes", start + step) for step in range(1, SHINGLE_WORDS))
+        return F.xxhash64(first, *rest)
+
+    def family(nth: int, point: Column) -> Column:
+        start = F.array_position("with_points", point) - nth
+        return F.xxhash64("lang", F.lit(nth), F.slice("ring", start, HASHES_PER_FAMILY))
+
+    points = [F.lit(point).cast("bigint") for point in RING_POINTS]
+    starts = F.slice("hashes", 1, F.greatest(F.size("hashes") - SHINGLE_WORDS + 1, F.lit(1)))
+    shingles = F.sort_array(F.array_distinct(F.transform(starts, shingle)))
+    around = {
+        "ring": F.concat("shingles", F.slice("shingles", 1, HASHES_PER_FAMILY)),
+        "with_points": F.sort_array(F.concat("shingles", F.array(*points))),
+    }
+    families = F.array(*(family(nth, point) for nth, point in enumerate(points)))
+    rows = rows.withColumn("shingles", shingles).withColumns(around)
+    return rows.withColumn("families", families).drop("shingles", *around)
+
+
+def _family_sizes(profiles: DataFrame) -> DataFrame:
+    """The ``size`` of the largest family of each ``digest`` that has any copy."""
+    members = profiles.select("digest", F.explode("families").alias("family"))
+    sizes = members.groupBy("family").agg(F.count("*").alias("size")).where("size > 1")
+    copied = join_to(sizes, "family")(members, "inner")
+    return copied.groupBy("digest").agg(F.max("size").alias("size"))
 
 
 def _per_class(aggregate: Callable[[Column], Column]) -> Column:
     return F.array(*(aggregate(F.col("shares")[index]) for index in range(N_CLASSES)))
 
 
-def _commonest_words(texts: DataFrame, n: int) -> DataFrame:
-    """Each language's ``top`` words with their votes. Members of a large family share one lot."""
-    sharing = F.col("n_words") * F.coalesce("size", F.lit(1))
-    each = F.when(F.isnotnull("family"), F.floor(VOTES / sharing))
+def _commonest_words(texts: DataFrame, sharing: Column, n: int) -> DataFrame:
+    """Each language's ``top`` words with their votes, where ``sharing`` words divide one lot.
+
+    Parts of a vote have a sum of their own, since a word of a large family gets less than one.
+    """
+    parts = F.floor(VOTES * VOTES / sharing)
+    each = F.floor(parts / VOTES).alias("whole"), (parts % VOTES).alias("parts")
     votes = (
-        texts.select("lang", each.alias("each"), "words")
-        .select("lang", "each", F.explode_outer("words").alias("word"))
+        texts.select("lang", *each, "words")
+        .select("lang", "whole", "parts", F.explode_outer("words").alias("word"))
         .groupBy("lang", "word")
-        .agg(F.sum("each").alias("votes"))
+        .agg((F.sum("whole") + F.floor(F.sum("parts") / VOTES)).alias("votes"))
     )
     commonest = top_rows(votes.where("votes > 0"), ["lang"], [F.desc("votes"), "word"], n, "place")
     top = F.sort_array(F.collect_list(F.struct("place", "word", "votes")))

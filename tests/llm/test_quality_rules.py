@@ -10,7 +10,7 @@ from math import log2, sqrt
 import pytest
 from pyspark.sql import functions as F
 
-from duewatch.llm import queries
+from duewatch.llm import quality_rules, queries
 from duewatch.llm.documents import WORD, read_corpus_table
 from duewatch.llm.quality_rules import (
     LISTED_SPACES,
@@ -20,6 +20,8 @@ from duewatch.llm.quality_rules import (
     js_distance,
     learn_references,
 )
+from duewatch.operators import joins
+from duewatch.session import configured
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support import plan_of, records, sample_data
 
@@ -40,6 +42,12 @@ def plain_measures(text: str | None) -> dict:
     }
 
 
+def word_shares(references: quality_rules.References) -> dict:
+    (row,) = records(references.languages)
+    shares = (votes / sum(row["usual_words"]) for votes in row["usual_words"])
+    return dict(zip(row["common_words"], shares))
+
+
 def test_measures_of_odd_rows_with_clashing_columns(spark):
     draw, distinct = random.Random(0), [f"w{n}" for n in range(50)]
     texts = ["".join(draw.choices("aaB😀#| \n\r\x0b\xa0\x1c", k=n)) for n in range(150)]
@@ -102,6 +110,43 @@ def test_a_flood_of_near_copies_of_junk_does_not_become_the_reference(spark):
     assert sorted(row["doc_id"] for row in records(drop_low_quality(table))) == list(range(30))
 
 
+def test_prose_that_shares_a_word_and_a_footer_outvotes_a_third_of_distinct_junk(spark):
+    # "are" has a lower hash than nearly any other word.
+    clean = [(n, f"{prose(n)}\nAll rights to this text are reserved.") for n in range(60)]
+    # Deliberately spoilt texts, made up for this test.
+    junk = [(n, prose(n).upper()) for n in range(100, 130)]
+    kept = drop_low_quality(documents(spark, [*clean, *junk]))
+    assert sorted(row["doc_id"] for row in records(kept)) == list(range(60))
+
+
+def test_a_flood_of_junk_with_edits_in_any_place_does_not_become_the_reference(spark):
+    # Deliberately spoilt texts, made up for this test.
+    words = prose("flood").upper().split()
+    edited = ([*words[: n % 120], f"X{n}", *words[n % 120 + 1 :]] for n in range(1_000))
+    flood = enumerate(map(" ".join, edited), 100)
+    table = documents(spark, [*((n, prose(n, 400)) for n in range(30)), *flood])
+    assert sorted(row["doc_id"] for row in records(drop_low_quality(table))) == list(range(30))
+
+
+@pytest.mark.parametrize("broadcast_keys", [joins.MAX_BROADCAST_KEYS, 0])
+def test_any_number_of_copies_counts_once_by_either_join(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    copies = {"one": 1, "two": 2, "ten": 10, "eleven": 11, "many": 70}
+    rows = [(n, f"{word} " * 60) for word, count in copies.items() for n in range(count)]
+    rows += [(n, "NAMELESS " * 60, None) for n in range(9)]
+    with configured(spark, {joins.MAX_ROWS_PER_KEY_SETTING: "8"}):
+        found = learn_references(documents(spark, rows), QualityLimits(min_reference_documents=5))
+    assert word_shares(found) == pytest.approx(dict.fromkeys(copies, 0.2), rel=1e-4)
+    assert found.usual_classes[2] == 0
+
+
+def test_copies_with_more_words_than_a_lot_has_votes_still_cast_their_lot(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "VOTES", 1 << 12)
+    table = documents(spark, [(0, "alone " * 64), *((n, "copied " * 512) for n in range(1, 17))])
+    found = learn_references(table, QualityLimits(min_reference_documents=2))
+    assert word_shares(found) == pytest.approx({"alone": 0.5, "copied": 0.5})
+
+
 def test_too_few_documents_for_a_reference_are_judged_by_the_base_rules(spark):
     table = documents(spark, [(1, prose(1).upper()), (2, "short")])
     assert [row["doc_id"] for row in records(drop_low_quality(table))] == [1]
