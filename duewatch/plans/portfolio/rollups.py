@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,19 +17,29 @@ from duewatch.operators.panel import MONTH_KEY
 from duewatch.sources.schemas import CREDIT_HISTORY, DEVICE_TELEMETRY
 from duewatch.sources.tables import read_table
 
+# Grouping and sorting hold a task's rows in memory, so more instalments must mean more tasks.
+INSTALMENTS_PER_TASK = 250_000
+
 
 def monthly_credit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer owed, paid and had open per month over all accounts, and how late.
 
-    Instalments are first reduced to one row per number of days late. The exact median is read off
-    those counts, so a month with any number of instalments is never held in one place.
+    The instalments of each piece of the scan are first reduced to one row per number of days late.
+    The exact median is read off those counts, so a month with any number of instalments is never
+    held in one place.
     """
     credit = read_table(spark, data_dir, CREDIT_HISTORY)
     amounts = ("expected_amount", "final_amount_paid", "total_balance")
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(credit.count() / INSTALMENTS_PER_TASK))
+    alike = [*MONTH_KEY, "days_late", "piece"]
     by_lateness = (
         with_values_in(credit, "customer_id", "expected_date")
-        .groupBy("customer_id", month_of("expected_date").alias("month"), "days_late")
+        .withColumns({"month": month_of("expected_date"), "piece": F.spark_partition_id()})
+        .repartition(tasks, *alike)
+        .groupBy(*alike)
         .agg(F.count("days_late").alias("times"), *(F.sum(name).alias(name) for name in amounts))
+        .repartition(tasks, *MONTH_KEY)
     )
     in_order = Window.partitionBy(*MONTH_KEY).orderBy("days_late")
     so_far, overall = (

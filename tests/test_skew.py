@@ -14,15 +14,15 @@ from duewatch.operators.joins import MAX_ROWS_PER_KEY_SETTING, lookup_join, salt
 from duewatch.operators.panel import build_panel
 from duewatch.plans.definitions import sql_definition
 from duewatch.plans.ingest import quality
-from duewatch.plans.portfolio import ledger
-from duewatch.session import configured
+from duewatch.plans.portfolio import ledger, rollups
+from duewatch.session import SHUFFLE_PARTITIONS, configured
 from duewatch.sources.schemas import (
     ACCOUNTS,
     CREDIT_HISTORY,
     INSTALMENT_PAYMENTS,
     INSTALMENT_SCHEDULES,
 )
-from duewatch.sources.tables import read_sources
+from duewatch.sources.tables import read_sources, read_table, table_path
 from duewatch.workspace import materialize
 from tests.books import account, instalment, write_tables
 from tests.support import LARGE_TABLES, MANY_TASKS, assert_same_rows, plan_of, run_sql
@@ -129,3 +129,27 @@ def test_every_panel_join_splits_an_account_that_dwarfs_the_rest(spark, book, tm
         panel = build_panel(sources, large.accounts, BATCH, "2026-03")
         assert panel.toArrow().num_rows >= len(flood)
         assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", plan_of(panel), re.M)) == 2
+
+
+@pytest.mark.parametrize("customers", [2_000, 8_000])
+def test_more_instalments_give_the_credit_rollup_more_tasks_not_larger_ones(
+    spark, tmp_path, monkeypatch, customers
+):
+    monkeypatch.setattr(rollups, "INSTALMENTS_PER_TASK", 200)
+    credit = [instalment(customer, date(2026, 1, 5)) for customer in range(customers)]
+    data = write_tables(tmp_path, {CREDIT_HISTORY: credit})
+    with configured(spark, {SHUFFLE_PARTITIONS: "2"}):
+        rollup = plans.monthly_credit_rollup(spark, data)
+        assert "ENSURE_REQUIREMENTS" not in plan_of(rollup)
+        sizes, _ = rows_per_task(rollup.withColumnRenamed("median_days_late", "matched"))
+    assert sum(sizes) == customers and max(sizes) < 300
+
+
+def test_a_month_spread_over_many_files_keeps_its_exact_median(spark, tmp_path):
+    lateness = {1: [1, 4, None] * 50, 2: [3] * 101 + [90] * 99, 3: [None] * 9, 4: range(31)}
+    due, job = date(2026, 1, 5), "monthly_credit_rollup"
+    credit = [instalment(who, due, days_late=days) for who in lateness for days in lateness[who]]
+    whole, spread = write_tables(tmp_path, {CREDIT_HISTORY: credit}), str(tmp_path / "spread")
+    files = read_table(spark, whole, CREDIT_HISTORY).repartition(7)
+    files.write.parquet(table_path(spread, CREDIT_HISTORY))
+    assert_same_rows(getattr(plans, job)(spark, spread), run_sql(whole, sql_definition(job)))
