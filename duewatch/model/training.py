@@ -1,4 +1,4 @@
-"""Fitting class-weighted boosted trees with MLlib.
+"""Fitting class-weighted boosted trees: with MLlib, or from histograms if the rows are many.
 
 MLlib takes no missing values, yet every customer's first rows have some, and they are informative.
 Each feature is therefore offered twice, once with missing values below everything and once with
@@ -15,25 +15,24 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import LABEL, POSITIVE_WEIGHT_FACTOR
 from duewatch.functions.values import nan_to_null
+from duewatch.model.boosting import MAX_CURVATURE, Booster
 from duewatch.model.ensemble import MAX_NODES, ModelError, TreeEnsemble
+from duewatch.model.sampling import BEYOND_ANY_VALUE, candidate_thresholds
 from duewatch.model.trees import Condition, Leaf, Split, Tree
 from duewatch.operators.features import ROW_KEY
-from duewatch.operators.splits import count_classes
+from duewatch.operators.splits import ClassCounts, count_classes
 from duewatch.workspace import join_path, materialize, scratch_folder
 
-BEYOND_ANY_VALUE = 1e30
-
 # Values closer than this count as one, so that no split separates mere floating-point error.
 RESOLUTION = 2.0**-26
 
-# The logistic loss curves by at most this much per unit of weight. It converts thresholds on
-# curvature-weighted leaves and gains into the plain weights and variances that MLlib uses.
-MAX_CURVATURE = 0.25
+# MLlib's tasks start faster than Python's, but it caches new objects for every row and tree.
+MAX_MLLIB_ROWS = 500_000
 
 # Every tree level is a Spark job, so tasks should be neither trivial nor too large to cache. Their
 # number and their size both grow with the root of the rows, until they reach the largest size.
@@ -77,12 +76,18 @@ def fit_model(
     train: DataFrame, features: Sequence[str], boosting: Boosting = STANDARD
 ) -> TreeEnsemble:
     """Fit a model of the label. ``train`` is read once for its labels and once in full."""
-    fitted = fit_classifier(train, features, boosting)
+    classes = _both_classes(train)
+    if sum(classes) > MAX_MLLIB_ROWS:
+        return _fit_from_histograms(train, features, boosting, classes)
+    fitted = fit_classifier(train, features, boosting, classes)
     return to_ensemble(train.sparkSession, fitted, features)
 
 
 def fit_classifier(
-    train: DataFrame, features: Sequence[str], boosting: Boosting
+    train: DataFrame,
+    features: Sequence[str],
+    boosting: Boosting,
+    classes: ClassCounts | None = None,
 ) -> GBTClassificationModel:
     """Fit MLlib's model on labelled history rows.
 
@@ -90,15 +95,10 @@ def fit_classifier(
     many tasks as their number calls for. The same rows then give the same trees on any cluster, in
     any order and whichever tasks run again.
     """
-    classes = count_classes(train)
-    if not all(classes):
-        raise ModelError(f"training needs rows of both classes, but got {classes}")
-    positive_weight = classes.positive_weight(boosting.positive_weight_factor)
-    curvature = MAX_CURVATURE * (classes.negatives + classes.positives * positive_weight)
-
-    tasks = _task_count(sum(classes))
-    laid_out = train.repartition(tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
-    examples = with_feature_vector(laid_out, features).select(
+    classes = classes or _both_classes(train)
+    positive_weight, weight = _weights(classes, boosting)
+    min_share, min_gain = _split_limits(weight, boosting)
+    examples = with_feature_vector(_laid_out(train, sum(classes)), features).select(
         "features",
         F.col(LABEL).cast("double").alias("label"),
         F.when(F.col(LABEL) == 1, positive_weight).otherwise(1.0).alias("weight"),
@@ -112,8 +112,8 @@ def fit_classifier(
         stepSize=boosting.learning_rate,
         subsamplingRate=boosting.row_sampling,
         featureSubsetStrategy=str(columns_per_split(len(features), boosting.feature_sampling)),
-        minWeightFractionPerNode=min(boosting.min_leaf_weight / curvature, math.nextafter(0.5, 0)),
-        minInfoGain=boosting.min_split_gain / (curvature * boosting.row_sampling),
+        minWeightFractionPerNode=min_share,
+        minInfoGain=min_gain,
         seed=boosting.seed,
     )
     return classifier.fit(materialize(examples))
@@ -136,7 +136,7 @@ def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add MLlib's ``features`` vector: each feature with missing values low, then high."""
     copies = {}
     for name in features:
-        value = F.rint(nan_to_null(F.col(name).cast("double")) / RESOLUTION) * RESOLUTION
+        value = _rounded(name)
         copies[f"_{name}_low"] = F.coalesce(value, F.lit(-BEYOND_ANY_VALUE))
         copies[f"_{name}_high"] = F.coalesce(value, F.lit(BEYOND_ANY_VALUE))
     assembler = VectorAssembler(inputCols=list(copies), outputCol="features")
@@ -172,5 +172,60 @@ def _converted(nodes: Mapping[int, Row], node_id: int, scale: float) -> Tree:
     return Split(Condition(feature, threshold, not is_high_copy), gain, weight, *children)
 
 
+def _fit_from_histograms(
+    train: DataFrame, features: Sequence[str], boosting: Boosting, classes: ClassCounts
+) -> TreeEnsemble:
+    """Grow the trees of ``fit_classifier`` at a fraction of its cost per row.
+
+    The two can part only where rounding decides for MLlib, as between equally good splits.
+    """
+    rows, seed = sum(classes), boosting.seed
+    positive_weight, weight = _weights(classes, boosting)
+    min_share, min_gain = _split_limits(weight, boosting)
+    values = (_rounded(name).alias(name) for name in features)
+    examples = materialize(_laid_out(train, rows).select(*values, F.col(LABEL).cast("int")))
+    thresholds = candidate_thresholds(examples, rows, weight, positive_weight, boosting.bins, seed)
+    booster = Booster(
+        thresholds,
+        positive_weight,
+        rates=[2 * (boosting.learning_rate if tree else 1) for tree in range(boosting.trees)],
+        depth=boosting.depth,
+        row_sampling=boosting.row_sampling,
+        columns_per_split=columns_per_split(len(features), boosting.feature_sampling),
+        min_weight=min_share * weight,
+        min_gain=min_gain,
+        seed=seed,
+    )
+    return TreeEnsemble(tuple(features), booster.fit(examples, rows))
+
+
+def _both_classes(train: DataFrame) -> ClassCounts:
+    classes = count_classes(train)
+    if not all(classes):
+        raise ModelError(f"training needs rows of both classes, but got {classes}")
+    return classes
+
+
+def _weights(classes: ClassCounts, boosting: Boosting) -> tuple[float, float]:
+    """The weight of one default, and that of all rows."""
+    positive_weight = classes.positive_weight(boosting.positive_weight_factor)
+    return positive_weight, classes.negatives + classes.positives * positive_weight
+
+
+def _split_limits(weight: float, boosting: Boosting) -> tuple[float, float]:
+    """The least share of the weight in a leaf, and the least variance that a split must remove."""
+    curvature = MAX_CURVATURE * weight
+    min_share = min(boosting.min_leaf_weight / curvature, math.nextafter(0.5, 0))
+    return min_share, boosting.min_split_gain / (curvature * boosting.row_sampling)
+
+
+def _rounded(feature: str) -> Column:
+    return F.rint(nan_to_null(F.col(feature).cast("double")) / RESOLUTION) * RESOLUTION
+
+
+def _laid_out(train: DataFrame, rows: int) -> DataFrame:
+    return train.repartition(_task_count(rows), *ROW_KEY).sortWithinPartitions(*ROW_KEY)
+
+
 def _task_count(rows: int) -> int:
     return math.ceil(max(math.sqrt(rows / ROWS_OF_ONE_TASK), rows / MAX_ROWS_PER_TASK))

@@ -57,7 +57,7 @@ class FeatureBatch:
 def leaf_values(tree: Tree, batch: FeatureBatch) -> np.ndarray:
     """The value of the leaf that each row reaches.
 
-    Leaves are numbered from the left, so the larger of two numbers picks the right branch. That
+    Leaves are numbered from the left, so going right adds the difference of two numbers. That
     keeps the walk to whole-column operations on small integers.
     """
     values: list[float] = []
@@ -67,7 +67,7 @@ def leaf_values(tree: Tree, batch: FeatureBatch) -> np.ndarray:
             values.append(node.value)
             return np.min_scalar_type(len(values)).type(len(values) - 1)
         left, right = leaf_number(node.left), leaf_number(node.right)
-        return np.maximum(left, right * batch.goes_right(node.condition))
+        return left + (right - left) * batch.goes_right(node.condition).view(np.uint8)
 
     reached = leaf_number(tree)
     return np.array(values).take(reached)
