@@ -4,21 +4,27 @@ A tree is fitted to what the trees before it left unexplained, the rows' residua
 up as whole multiples of a tiny unit. The sums are therefore exact, and the same however the blocks
 are spread over tasks.
 
-A block is a plain tuple of three arrays:
+A block holds rows of one label, as a plain tuple:
 
-- ``bins``: one line of bin numbers per feature, and a last one with the labels.
+- ``bins``: one line of bin numbers per feature, and last the label.
 - ``samples``: one line of packed bits per tree to come, set for the rows that the tree sees.
 - ``margins``: the rows' log-odds by the trees before those.
+
+Most features are missing or at their commonest value in most rows, such as no missed payments. Rows
+that agree in this share blocks, where a line without variety is a single number. It then costs
+nothing per row to send, to walk or to add up.
 """
 
 from __future__ import annotations
 
+import gc
 import math
 import operator
 import pickle
 import threading
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +35,7 @@ from pyspark.sql import functions as F
 from duewatch.model.trees import Condition, Leaf, Tree, leaf_values
 from duewatch.session import configured
 
-Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+Block = tuple[Sequence[np.ndarray], np.ndarray, np.ndarray]
 
 # Within a block, one 64-bit word holds both a bin's row count and, below it, its summed residuals.
 COUNT_BITS = 16
@@ -37,6 +43,11 @@ SUM_BITS = 64 - COUNT_BITS
 ROWS_PER_BLOCK = (1 << COUNT_BITS) - 1
 MAX_RESIDUAL = 4.0
 
+# A task sorts the rows of this many full blocks at a time, which bounds its memory.
+BLOCKS_PER_SORT = 16
+# Fewer rows of a kind than this would not repay the calls that a block of their own takes.
+MIN_ROWS_OF_A_KIND = 4_000
+
 MAX_ROWS_PER_TASK = 4_000_000
 # Beyond this many tasks, their sums are merged on the executors before they are fetched.
 MAX_FETCHED_SUMS = 64
@@ -53,6 +64,9 @@ SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # Fits that run side by side take turns with that setting, so that the session's own is restored.
 _setting_lock = threading.Lock()
 
+# Only imported libraries leave a worker with more objects than this; a pass makes far fewer.
+MAX_SWEPT_OBJECTS = 20_000
+
 
 class BinnedBatch:
     """Walks trees whose thresholds are bin numbers. Bin 0 holds the missing values."""
@@ -83,6 +97,7 @@ class TrainingRows:
         self._examples, self._rows, self._cuts, self._samples = examples, rows, cuts, samples
         self._stored: RDD[Block] | None = None
         self._cached: RDD[Block] | None = None
+        self._outdated: list[RDD[Block]] = []
         self._trees: Sequence[Tree] = ()
         self.unit = MAX_RESIDUAL / 2 ** min(SUM_BITS - COUNT_BITS, 63 - rows.bit_length())
 
@@ -111,24 +126,25 @@ class TrainingRows:
         """
         number = len(self._trees)
         recent = self._trees[number - number % TREES_PER_UPDATE :] if number else None
-        shape = len(self._cuts), nodes, 2, max(map(len, self._cuts)) + 2
+        shape = len(self._cuts), nodes, max(map(len, self._cuts)) + 2
         by_task = self._cached.mapPartitions(partial(_add_up, recent, router, shape, self.unit))
         depth = 1 if by_task.getNumPartitions() <= MAX_FETCHED_SUMS else 2
-        return by_task.treeReduce(operator.add, depth).transpose(2, 0, 3, 1, 4)
+        sums = by_task.treeReduce(operator.add, depth)
+        while self._outdated:
+            self._outdated.pop().unpersist()
+        return sums.transpose(3, 0, 1, 2, 4)
 
     def close(self) -> None:
         """Free what the executors hold."""
-        for blocks in (self._cached, self._stored):
+        for blocks in (*self._outdated, self._cached, self._stored):
             if blocks is not None:
                 blocks.unpersist()
 
     def _cache(self, blocks: RDD[Block]) -> None:
-        outdated, self._cached = self._cached, blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        try:
-            blocks.count()
-        finally:
-            if outdated is not None:
-                outdated.unpersist()
+        """Let the next pass fill the cache, and keep the blocks that it starts from until then."""
+        if self._cached is not None:
+            self._outdated.append(self._cached)
+        self._cached = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
     def _binned(self, samples: Sequence[Column]) -> RDD[Block]:
         rows = self._examples.withColumn("_part", F.spark_partition_id())
@@ -138,23 +154,23 @@ class TrainingRows:
             rows = rows.withColumn(f"_drawn_{first}", reduce(lambda a, b: a.bitwiseOR(b), bits))
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = cores * math.ceil(self._rows / cores / MAX_ROWS_PER_TASK)
-        packed = rows.mapInArrow(partial(_pack, self._cuts, len(samples)), "part int, block binary")
+        packed = rows.mapInArrow(partial(_pack, self._cuts), "part int, piece binary")
         with _setting_lock, configured(rows.sparkSession, SMALL_METHODS):
-            return packed.repartitionById(tasks, "part").rdd.map(lambda r: pickle.loads(r.block))
+            pieces = packed.repartitionById(tasks, "part").rdd.map(lambda r: pickle.loads(r.piece))
+        return pieces.mapPartitions(partial(_in_blocks, len(samples)))
 
 
 def _pack(
-    cuts: Sequence[np.ndarray], trees: int, batches: Iterator[pa.RecordBatch]
+    cuts: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Pieces of rows to deal out: their lines of bins and label, and their bits for the trees."""
     for number, table in enumerate(_regrouped(batches)):
         columns = [column.to_numpy() for column in table.columns]
         labels, part, *drawn = columns[len(cuts) :]
         binned = [np.where(np.isnan(v), 0, c.searchsorted(v) + 1) for v, c in zip(columns, cuts)]
         bins = np.array([*binned, labels], np.min_scalar_type(max(map(len, cuts)) + 1))
         octets = np.stack(drawn, axis=1).astype("<i8").view(np.uint8).T.copy()
-        samples = np.array([np.packbits(octets[n // 8] & 1 << n % 8) for n in range(trees)])
-        block = pickle.dumps((bins, samples, np.zeros(len(labels))))
-        yield pa.record_batch({"part": part[:1] + number, "block": [block]})
+        yield pa.record_batch({"part": part[:1] + number, "piece": [pickle.dumps((bins, octets))]})
 
 
 def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -169,6 +185,43 @@ def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _in_blocks(trees: int, pieces: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[Block]:
+    while joined := [np.hstack(parts) for parts in zip(*islice(pieces, BLOCKS_PER_SORT))]:
+        bins, drawn = joined
+        for alike in _alike(bins):
+            for chosen in np.array_split(alike, math.ceil(len(alike) / ROWS_PER_BLOCK)):
+                octets = drawn.take(chosen, axis=1)
+                samples = np.array([np.packbits(octets[n // 8] & 1 << n % 8) for n in range(trees)])
+                lines = [_narrowed(line.take(chosen)) for line in bins]
+                yield lines, samples, np.zeros(len(chosen))
+
+
+def _alike(bins: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of all rows, in groups by label and by kind. Rare kinds share a group.
+
+    Rows are of a kind if the same features are missing and the same are at their commonest value.
+    Kinds only save work, so no harm is done if their numbers overflow and coincide.
+    """
+    kinds = np.zeros(bins.shape[1], np.uint64)
+    for line in bins[:-1]:
+        commonest = np.bincount(line, minlength=2)[1:].argmax() + 1
+        kinds = 3 * kinds + (line != 0) + (line == commonest)
+    for label in (0, 1):
+        rows = np.flatnonzero(bins[-1] == label)
+        rows = rows[kinds[rows].argsort(kind="stable")]
+        sizes = np.unique(kinds[rows], return_counts=True)[1]
+        is_common = sizes >= MIN_ROWS_OF_A_KIND
+        for end, size in zip(sizes.cumsum()[is_common], sizes[is_common]):
+            yield rows[end - size : end]
+        if not is_common.all():
+            yield rows[~is_common.repeat(sizes)]
+
+
+def _narrowed(line: np.ndarray) -> np.ndarray:
+    highest = line.max()
+    return highest if line.min() == highest else line.astype(np.min_scalar_type(highest))
+
+
 def _advanced(trees: Sequence[Tree], ahead: slice, block: Block) -> Block:
     bins, samples, margins = block
     return bins, samples[ahead], _added(margins, trees, bins)
@@ -186,25 +239,54 @@ def _add_up(
     blocks: Iterator[Block],
 ) -> Iterator[np.ndarray]:
     """One task's histograms. ``recent`` is None for the first tree, which is fitted to labels."""
-    sums = np.zeros((2, *shape), np.uint64)
-    for bins, samples, margins in blocks:
+    _exempt_libraries_from_sweeps()
+    sums = np.zeros((2, 2, *shape), np.uint64)
+    for (*bins, label), samples, margins in blocks:
         seen = np.unpackbits(samples[len(recent or ())], count=len(margins)).view(bool)
-        node = 0
-        if not isinstance(router, Leaf):
-            node = leaf_values(router, BinnedBatch(bins))
+        node = leaf_values(router, BinnedBatch(bins))
+        if node.ndim:
             chosen = np.flatnonzero(seen & (node >= 0))
-            lines = node, seen, margins, *bins
-            node, seen, margins, *bins = (line.take(chosen, mode="wrap") for line in lines)
-
-        residuals = np.ones(len(margins))
+            node, seen, margins, *bins = (
+                line.take(chosen, mode="wrap") if line.ndim else line
+                for line in (node, seen, margins, *bins)
+            )
+        if not seen.any() or node.max() < 0:
+            continue
+
+        residuals = 1.0
         if recent is not None:
-            signs = 2.0 * bins[-1] - 1
-            residuals = MAX_RESIDUAL / (1 + np.exp(signs * _added(margins, recent, bins)))
+            margins = _added(margins, recent, bins)
+            residuals = MAX_RESIDUAL / (1 + np.exp(margins if label else -margins))
         words = (np.rint(residuals / unit).astype(np.int64).view(np.uint64) | 1 << SUM_BITS) * seen
-        first_cells = (2 * node + bins[-1].astype(np.intp)) * shape[-1]
-        found = np.zeros(shape, np.uint64)
-        for cells, numbers in zip(found, bins):
-            np.add.at(cells.ravel(), first_cells + numbers, words)
-        sums[0] += found >> SUM_BITS
-        sums[1] += found & (1 << SUM_BITS) - 1
+        found = _by_bin(words, node, bins, shape)
+        sums[0, label] += found >> SUM_BITS
+        sums[1, label] += found & (1 << SUM_BITS) - 1
     yield sums.view(np.int64)
+
+
+def _by_bin(
+    words: np.ndarray, node: np.ndarray, bins: Sequence[np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sums of one block's ``words`` by feature, node and bin."""
+    found, totals = np.zeros(shape, np.uint64), np.zeros(shape[1], np.uint64)
+    first = node.min()
+    if first == node.max():
+        totals[first], offsets = words.sum(), None
+    else:
+        np.add.at(totals, node, words)
+        offsets = node * shape[-1]
+    for cells, line in zip(found, bins):
+        if not line.ndim:
+            cells[:, line] = totals
+        elif offsets is None:
+            np.add.at(cells[first], line, words)
+        else:
+            np.add.at(cells.ravel(), offsets + line, words)
+    return found
+
+
+def _exempt_libraries_from_sweeps() -> None:
+    """A worker sweeps for garbage after every task, which with its imports outlasts most passes."""
+    if len(gc.get_objects()) > MAX_SWEPT_OBJECTS:
+        gc.collect()
+        gc.freeze()

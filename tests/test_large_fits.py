@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import pickle
 import random
 from contextlib import closing
 from dataclasses import replace
@@ -14,7 +16,7 @@ from duewatch.config import LABEL, SCORE
 from duewatch.model import blocks, training
 from duewatch.model.ensemble import load_model, save_model
 from duewatch.model.scoring import with_scores
-from duewatch.model.trees import Leaf, Tree
+from duewatch.model.trees import Condition, Leaf, Split, Tree
 from tests.support import frame, records
 from tests.test_lost_executors import lose_all_executors
 
@@ -103,3 +105,37 @@ def test_empty_features_and_empty_samples_still_give_probabilities(spark, as_if_
     rows = frame(spark, SCHEMA, [(1, 1, None, None, 0.0, 0), (1, 2, None, 1.0, 0.0, 1)])
     model = training.fit_model(rows, NAMES, replace(SHORT, trees=8, row_sampling=0.3))
     assert all(0 < row[SCORE] < 1 for row in records(with_scores(rows, model)))
+
+
+def test_features_at_their_commonest_value_take_no_room(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    columns = [f"double(if(id % 10 = 0, id % 7 + 1, 0)) AS f{number}" for number in range(20)]
+    examples = spark.range(0, 50_000, 1, 1).selectExpr(*columns, f"int(id % 3 = 0) AS {LABEL}")
+    cuts = [np.arange(8) + 0.5] * len(columns)
+    with closing(blocks.TrainingRows(examples, 50_000, cuts, [F.lit(True)])) as rows:
+        rows.follow([])
+        counts, _ = rows.histograms(Leaf(0, 0), 1)[0]
+        assert counts[:, :, 1].tolist() == [[30_000] * 20, [15_000] * 20]
+        router = Split(Condition(0, 2, True), 0, 0, Leaf(1, 0), Leaf(0, 0))
+        assert rows.histograms(router, 2)[:, 0, :, 0].sum(axis=(1, 2)).tolist() == [5_000, 45_000]
+        assert len(pickle.dumps(rows._cached.collect())) < 12 * 50_000
+
+
+def test_blocks_of_alike_rows_give_the_trees_of_mixed_blocks(spark, as_if_many, monkeypatch):
+    rows, boosting = frame(spark, SCHEMA, noisy(6000)), replace(SHORT, depth=4)
+    expected = training.fit_model(rows, NAMES, boosting)
+    monkeypatch.setattr(blocks, "MIN_ROWS_OF_A_KIND", 10)
+    monkeypatch.setattr(blocks, "BLOCKS_PER_SORT", 2)
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 500)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    assert training.fit_model(rows, NAMES, boosting) == expected
+
+
+def test_a_pass_leaves_its_worker_little_to_sweep(spark):
+    add_up = blocks._add_up
+
+    def left_to_sweep(_):
+        list(add_up(None, Leaf(0, 0), (1, 1, 2), 1.0, iter(())))
+        return len(gc.get_objects())
+
+    assert spark.sparkContext.parallelize([0], 1).map(left_to_sweep).sum() < 21_000
