@@ -69,6 +69,13 @@ def contributions(
     of a coalition take their values from the rows of ``background`` or, without one, follow the
     training weight down both branches of a split.
     """
+    return per_feature(with_contributions(rows, model, background), model, keys)
+
+
+def with_contributions(
+    rows: DataFrame, model: TreeEnsemble, background: DataFrame | None = None
+) -> DataFrame:
+    """Add ``base_value`` and, as the array ``contribution``, a row's :func:`contributions`."""
     paths = [path for tree in model.trees for path in _paths(tree, {})]
     too_deep = any(len(path.gates) > MAX_PATH_FEATURES for path in paths)
     if too_deep or sum(path.pattern_count for path in paths) > MAX_PATTERNS:
@@ -92,14 +99,18 @@ def contributions(
         offsets = np.arange(batch.size + 1, dtype=np.int32) * width
         return pa.ListArray.from_arrays(offsets, sums.T.ravel())
 
-    inputs = model_inputs(rows, model)
+    explained = explain(*model_inputs(rows, model))
+    return rows.withColumns({"contribution": explained, "base_value": F.lit(base_value)})
+
+
+def per_feature(explained: DataFrame, model: TreeEnsemble, keys: Sequence[str]) -> DataFrame:
+    """Unfold the rows of :func:`with_contributions` into one for each of the model's features."""
     arrays = {
         "feature": F.lit(list(model.features)),
-        "feature_value": F.array(*inputs),
-        "contribution": explain(*inputs),
+        "feature_value": F.array(*model_inputs(explained, model)),
     }
-    lines = F.inline(F.arrays_zip(*arrays))
-    return rows.withColumns(arrays).select(*keys, lines, F.lit(base_value).alias("base_value"))
+    lines = F.inline(F.arrays_zip(*arrays, "contribution"))
+    return explained.withColumns(arrays).select(*keys, lines, "base_value")
 
 
 def _paths(node: Tree, gates: dict[int, Gate]) -> Iterator[Path]:

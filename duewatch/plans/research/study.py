@@ -11,7 +11,7 @@ from duewatch.functions.values import recode
 from duewatch.model.ensemble import load_model, read_nodes
 from duewatch.model.rankings import by_contribution, split_gains, top_by_gain
 from duewatch.model.scoring import error_history, with_scores
-from duewatch.model.shapley import contributions
+from duewatch.model.shapley import contributions, per_feature, with_contributions
 from duewatch.model.training import DEEP, STANDARD, Boosting
 from duewatch.months import MonthLike
 from duewatch.operators import metrics
@@ -153,21 +153,22 @@ def explain_research_model(
         model = fit_and_save(rows, MODEL_FEATURES, boosting, model_path)
 
     test = only(rows, "test")
-    from_background = materialize(contributions(test, model, ROW_KEY, background=test))
+    from_background = materialize(with_contributions(test, model, background=test))
     gains = materialize(split_gains(read_nodes(spark, model_path)))
     reports = {
         "gain_importance": top_by_gain(gains, top),
-        "importances": by_contribution(from_background, gains),
+        "importances": by_contribution(per_feature(from_background, model, ROW_KEY), gains),
     }
     export_reports(spark, reports, output_dir)
 
     gain_of = dict.fromkeys(model.features, 0.0) | dict(gains.select("feature", "gain").collect())
     renamed = {name: f"background_{name}" for name in ("contribution", "base_value")}
-    second_view = from_background.drop("feature_value").withColumnsRenamed(renamed)
+    second_view = with_scores(from_background.withColumnsRenamed(renamed), model)
+    place = recode(F.col("feature"), {name: n for n, name in enumerate(model.features)})
     return (
-        contributions(with_scores(test, model), model, [*ROW_KEY, "margin"])
-        .select(*ROW_KEY, "feature", "feature_value", "margin", *renamed)
-        .join(second_view, [*ROW_KEY, "feature"])
+        contributions(second_view, model, [*ROW_KEY, "margin", *renamed.values()])
+        .select(*ROW_KEY, "feature", "feature_value", "margin", *renamed, *renamed.values())
+        .withColumn("background_contribution", F.col("background_contribution")[place])
         .withColumn("gain", recode(F.col("feature"), gain_of))
     )
 

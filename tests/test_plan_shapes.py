@@ -83,3 +83,9 @@ def test_asking_about_one_customer_filters_every_scan_and_scores_once(spark, boo
         assert scans(plan, table)
         assert all("EqualTo(customer_id,7)" in scan for scan in scans(plan, table))
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.M)) == 1
+
+
+def test_both_views_of_an_explanation_meet_without_a_shuffle(spark, book):
+    model_path = f"{book}/model_trees.parquet"
+    plan = large_plan(spark, book, "explain_research_model", model_path=model_path)
+    assert not re.findall("Exchange|Join", plan)
