@@ -23,7 +23,7 @@ import operator
 import pickle
 import threading
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from duewatch.model.trees import Condition, Leaf, Tree, leaf_values
 from duewatch.session import configured
+from duewatch.workspace import materialize
 
 Block = tuple[Sequence[np.ndarray], np.ndarray, np.ndarray]
 
@@ -57,11 +58,15 @@ TREES_PER_DRAW = 512
 # Those for this many are loaded into memory, which bounds the cached blocks' size and lineage.
 TREES_PER_LOAD = 64
 # The cached margins catch up after this many; until then each pass applies the newest trees itself.
-TREES_PER_UPDATE = 8
-
-# Hundreds of draws in one generated method would be too large for the JVM to compile it.
-SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-# Fits that run side by side take turns with that setting, so that the session's own is restored.
+TREES_PER_UPDATE = 4
+
+# Hundreds of draws in one generated method would be too large for the JVM to compile it, while a
+# method for every few draws costs more in calls than in draws.
+SMALL_METHODS = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.methodSplitThreshold": "2048",
+}
+# Fits that run side by side take turns with these settings, so that the session's own are restored.
 _setting_lock = threading.Lock()
 
 # Only imported libraries leave a worker with more objects than this; a pass makes far fewer.
@@ -94,7 +99,9 @@ class TrainingRows:
     def __init__(
         self, examples: DataFrame, rows: int, cuts: Sequence[np.ndarray], samples: Sequence[Column]
     ) -> None:
-        self._examples, self._rows, self._cuts, self._samples = examples, rows, cuts, samples
+        self._examples, self._cuts, self._samples = examples, cuts, samples
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        self._tasks = cores * math.ceil(rows / cores / MAX_ROWS_PER_TASK)
         self._stored: RDD[Block] | None = None
         self._cached: RDD[Block] | None = None
         self._outdated: list[RDD[Block]] = []
@@ -128,8 +135,8 @@ class TrainingRows:
         recent = self._trees[number - number % TREES_PER_UPDATE :] if number else None
         shape = len(self._cuts), nodes, max(map(len, self._cuts)) + 2
         by_task = self._cached.mapPartitions(partial(_add_up, recent, router, shape, self.unit))
-        depth = 1 if by_task.getNumPartitions() <= MAX_FETCHED_SUMS else 2
-        sums = by_task.treeReduce(operator.add, depth)
+        is_few = self._tasks <= MAX_FETCHED_SUMS
+        sums = sum(by_task.collect()) if is_few else by_task.treeReduce(operator.add)
         while self._outdated:
             self._outdated.pop().unpersist()
         return sums.transpose(3, 0, 1, 2, 4)
@@ -147,19 +154,23 @@ class TrainingRows:
         self._cached = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
     def _binned(self, samples: Sequence[Column]) -> RDD[Block]:
-        rows = self._examples.withColumn("_part", F.spark_partition_id())
-        for first in range(0, len(samples), 64):
-            numbered = enumerate(samples[first : first + 64])
-            bits = (F.shiftleft(seen.cast("long"), bit) for bit, seen in numbered)
-            rows = rows.withColumn(f"_drawn_{first}", reduce(lambda a, b: a.bitwiseOR(b), bits))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = cores * math.ceil(self._rows / cores / MAX_ROWS_PER_TASK)
+        bits = [F.shiftleft(seen.cast("long"), n % 64) for n, seen in enumerate(samples)]
+        words = {f"_drawn_{n}": _word(bits[n : n + 64]) for n in range(0, len(bits), 64)}
+        rows = self._examples.withColumns({"_part": F.spark_partition_id(), **words})
         packed = rows.mapInArrow(partial(_pack, self._cuts), "part int, piece binary")
         with _setting_lock, configured(rows.sparkSession, SMALL_METHODS):
-            pieces = packed.repartitionById(tasks, "part").rdd.map(lambda r: pickle.loads(r.piece))
+            packed = materialize(packed)
+        dealt = packed.repartitionById(self._tasks, "part").rdd
+        pieces = dealt.map(lambda row: pickle.loads(row.piece))
         return pieces.mapPartitions(partial(_in_blocks, len(samples)))
 
 
+def _word(bits: Sequence[Column]) -> Column:
+    """Join bits by halves, as a long chain would become a deep nest of generated calls."""
+    half = len(bits) // 2
+    return _word(bits[:half]).bitwiseOR(_word(bits[half:])) if half else bits[0]
+
+
 def _pack(
     cuts: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -122,16 +122,17 @@ class HistoryWindow:
         rows = materialize(rows)
         long_keys = oversized_keys(rows, self.key)
         if long_keys is None:
-            return self._whole(rows)
+            return self.apply_whole(rows)
 
         # A row's place in the checkpoint breaks ties, and is the same if a task has to run again.
         untied = rows.withColumn("_tie", F.monotonically_increasing_id())
         long = lookup_join(untied, long_keys, [self.key], "left_semi")
         short = lookup_join(rows, long_keys, [self.key], "left_anti")
         piece_rows = max(max_rows_per_key(rows.sparkSession), self.before, self.after, 1)
-        return self._whole(short).unionByName(self._in_pieces(long, piece_rows))
+        return self.apply_whole(short).unionByName(self._in_pieces(long, piece_rows))
 
-    def _whole(self, rows: DataFrame) -> DataFrame:
+    def apply_whole(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`apply`, for histories that are already known to fit in one task each."""
         window = Window.partitionBy(self.key).orderBy(*self.order)
         everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         totals = {name: F.sum(value).over(everything) for name, value in self.totals.items()}

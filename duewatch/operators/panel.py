@@ -43,7 +43,7 @@ def build_panel(
     if not policy.compare_whole_rows:
         credit = credit.select(*ACCOUNT_KEY, *INSTALMENT_COLUMNS)
     reports = {
-        "payment": _payment_reports(sources.payments, policy, as_of),
+        "payment": payment_reports(sources.payments, policy, as_of),
         "reading": _telemetry_reports(sources.telemetry, policy, as_of),
     }
     panel = lookup_join(instalments_of(accounts, credit), _versions(reports), MONTH_KEY, "left")
@@ -66,14 +66,19 @@ def instalments_of(accounts: DataFrame, credit: DataFrame) -> DataFrame:
     Matching on customer and account together spreads a customer with many accounts evenly.
     """
     own = credit.join(accounts.select(*ACCOUNT_KEY), ACCOUNT_KEY, "left_semi")
-    return own.distinct().withColumn("month", month_of("expected_date"))
+    return distinct_instalments(own)
+
+
+def distinct_instalments(credit: DataFrame) -> DataFrame:
+    """Credit rows without their copies, with their ``month``."""
+    return credit.distinct().withColumn("month", month_of("expected_date"))
 
 
 def payment_versions(
     payments: DataFrame, policy: Policy, as_of: MonthLike | None = None
 ) -> DataFrame:
     """The different payment totals reported for each customer and month in the region."""
-    return _payment_reports(payments, policy, as_of).distinct()
+    return payment_reports(payments, policy, as_of).distinct()
 
 
 def telemetry_versions(
@@ -99,7 +104,8 @@ def due_dates(credit: DataFrame, month: MonthLike) -> DataFrame:
     return due.groupBy("customer_id").agg(F.min("expected_date").alias("expected_date"))
 
 
-def _payment_reports(payments: DataFrame, policy: Policy, as_of: MonthLike | None) -> DataFrame:
+def payment_reports(payments: DataFrame, policy: Policy, as_of: MonthLike | None) -> DataFrame:
+    """The payment totals reported for each customer and month in the region, copies included."""
     compared = ["customer_created_date"] if policy.compare_whole_rows else []
     rows = _dated(in_region(payments, policy.region), "payment_month", as_of)
     month = F.col("payment_month").alias("month")

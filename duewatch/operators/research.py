@@ -10,6 +10,7 @@ from duewatch.functions.values import flag
 from duewatch.operators import devices
 from duewatch.operators.accounts import ACCOUNT_KEY, current_accounts
 from duewatch.operators.cleaning import money_as_double, without_blanks
+from duewatch.operators.colocation import ByCustomer, customer_histories, join_in_place
 from duewatch.operators.features import (
     FEATURES,
     LOOKBACK,
@@ -25,7 +26,9 @@ from duewatch.operators.panel import (
     INSTALMENT_COLUMNS,
     MONTH_KEY,
     PAYMENT_MEASURES,
+    distinct_instalments,
     instalments_of,
+    payment_reports,
     payment_versions,
     with_idle_accounts,
 )
@@ -61,25 +64,44 @@ def owned_readings(
     return devices.while_in_possession(devices.device_readings(telemetry, policy.region), intervals)
 
 
-def study_panel(sources: Sources, status_changes: DataFrame, policy: Policy) -> DataFrame:
-    """All instalments of each customer's current account, future and undated ones included."""
+def study_panel(
+    sources: Sources, status_changes: DataFrame, policy: Policy, layout: ByCustomer | None = None
+) -> DataFrame:
+    """All instalments of each customer's current account, future and undated ones included.
+
+    With a ``layout`` the panel is built in it, which suits only customers of ordinary size.
+    """
     current = current_accounts(sources.accounts, policy)
     accounts = materialize(current.select(*ACCOUNT_KEY, "account_created_at"))
     credit_columns = ["country", *INSTALMENT_COLUMNS]
     credit = without_blanks(sources.credit.select(*ACCOUNT_KEY, *credit_columns))
     readings = owned_readings(accounts, status_changes, sources.telemetry, policy)
     usage = devices.monthly_usage(readings).withColumnRenamed(devices.DEVICE_MONTH, "month")
+    columns = [*ACCOUNT_KEY, "month", *credit_columns, *PAYMENT_MEASURES, *USAGE_COLUMNS]
+    if layout:
+        own = join_in_place(layout.deal(accounts), layout.deal(credit), "account_id", "left")
+        payments = layout.deal(payment_reports(sources.payments, policy, None)).distinct()
+        panel = distinct_instalments(own)
+        for monthly in (layout.deal(usage.drop("account_id")), payments):
+            panel = join_in_place(panel, monthly, "month", "left")
+        return money_as_double(panel.select(*columns))
+
     panel = (
         instalments_of(accounts, credit)
         .join(usage, [*ACCOUNT_KEY, "month"], "left")
         .join(payment_versions(sources.payments, policy), MONTH_KEY, "left")
-        .select(*ACCOUNT_KEY, "month", *credit_columns, *PAYMENT_MEASURES, *USAGE_COLUMNS)
+        .select(*columns)
     )
     return with_idle_accounts(money_as_double(panel), accounts, credit)
 
 
 def study_history(sources: Sources, status_changes: DataFrame, policy: Policy) -> DataFrame:
     """The study panel with ``row_no``, ``months_active``, scaled features, trend and label."""
+
+    def rows_of(own: Sources, layout: ByCustomer | None) -> DataFrame:
+        panel = study_panel(own, status_changes, policy, layout)
+        return history_rows(panel, policy, *USAGE_COLUMNS)
+
     history = HistoryWindow(
         "customer_id",
         oldest_first(),
@@ -88,9 +110,8 @@ def study_history(sources: Sources, status_changes: DataFrame, policy: Policy) -
         after=1,
         totals={"months_active": flag(F.col("month").isNotNull())},
     )
-    panel = study_panel(sources, status_changes, policy)
     return (
-        history.apply(history_rows(panel, policy, *USAGE_COLUMNS))
+        customer_histories(sources, policy, rows_of, history)
         .withColumns({name: _scaled_by_tenure(name) for name in TRAILING_FEATURES})
         .withColumn(TREND, F.col("avg_payment_ratio_3m") - F.col("avg_payment_ratio_6m"))
     )
