@@ -16,6 +16,7 @@ from duewatch.config import LABEL, Policy
 from duewatch.functions import repayment
 from duewatch.months import MonthLike, MonthRange
 from duewatch.operators.accounts import ACCOUNT_KEY, current_accounts, eligible_accounts
+from duewatch.operators.colocation import ByCustomer, customer_histories
 from duewatch.operators.ordering import ROW_NO, HistoryWindow, top_rows
 from duewatch.operators.panel import build_panel
 from duewatch.sources.tables import Sources
@@ -110,7 +111,11 @@ def oldest_first(columns: Sequence[str] = HISTORY_ORDER) -> list[Column]:
 
 def feature_history(sources: Sources, policy: Policy, as_of: MonthLike | None) -> DataFrame:
     """Every customer's panel rows with ``row_no``, indicators, features and label."""
-    panel = build_panel(sources, current_accounts(sources.accounts, policy), policy, as_of)
+
+    def rows_of(own: Sources, layout: ByCustomer | None) -> DataFrame:
+        accounts = current_accounts(own.accounts, policy)
+        return history_rows(build_panel(own, accounts, policy, as_of, layout), policy)
+
     history = HistoryWindow(
         "customer_id",
         oldest_first(),
@@ -118,7 +123,7 @@ def feature_history(sources: Sources, policy: Policy, as_of: MonthLike | None) -
         before=LOOKBACK,
         after=1,
     )
-    return history.apply(history_rows(panel, policy))
+    return customer_histories(sources, policy, rows_of, history)
 
 
 def feature_snapshot(

@@ -19,6 +19,7 @@ from duewatch.functions.dates import month_of, up_to, within
 from duewatch.months import MonthLike, MonthRange
 from duewatch.operators.accounts import ACCOUNT_KEY
 from duewatch.operators.cleaning import in_region, money_as_double, with_values_in, without_nans
+from duewatch.operators.colocation import ByCustomer, join_in_place
 from duewatch.operators.joins import lookup_join
 from duewatch.sources.schemas import CREDIT_HISTORY
 from duewatch.sources.tables import Sources
@@ -36,9 +37,16 @@ DEVICE_MEASURES = [
 
 
 def build_panel(
-    sources: Sources, accounts: DataFrame, policy: Policy, as_of: MonthLike | None
+    sources: Sources,
+    accounts: DataFrame,
+    policy: Policy,
+    as_of: MonthLike | None,
+    layout: ByCustomer | None = None,
 ) -> DataFrame:
-    """Join the dated instalments of ``accounts`` to payments and device use, up to ``as_of``."""
+    """Join the dated instalments of ``accounts`` to payments and device use, up to ``as_of``.
+
+    With a ``layout`` the panel is built in it, which suits only customers of ordinary size.
+    """
     credit = scored_credit(sources.credit, policy, as_of)
     if not policy.compare_whole_rows:
         credit = credit.select(*ACCOUNT_KEY, *INSTALMENT_COLUMNS)
@@ -46,9 +54,16 @@ def build_panel(
         "payment": payment_reports(sources.payments, policy, as_of),
         "reading": _telemetry_reports(sources.telemetry, policy, as_of),
     }
-    panel = lookup_join(instalments_of(accounts, credit), _versions(reports), MONTH_KEY, "left")
-    for name in reports:
-        panel = panel.select("*", F.inline_outer(name)).drop(name)
+    if layout:
+        owners = layout.deal(accounts.select(*ACCOUNT_KEY))
+        own = join_in_place(layout.deal(credit), owners, "account_id", "left_semi")
+        panel = distinct_instalments(own)
+        for rows in reports.values():
+            panel = join_in_place(panel, layout.deal(rows).distinct(), "month", "left")
+    else:
+        panel = lookup_join(instalments_of(accounts, credit), _versions(reports), MONTH_KEY, "left")
+        for name in reports:
+            panel = panel.select("*", F.inline_outer(name)).drop(name)
     measures = [*PAYMENT_MEASURES, *DEVICE_MEASURES]
     return money_as_double(panel.select(*ACCOUNT_KEY, "month", *INSTALMENT_COLUMNS, *measures))
 

@@ -21,7 +21,7 @@ from duewatch.sources.tables import read_sources
 from tests.books import account, instalment, write_tables
 from tests.support import LARGE_TABLES, assert_same_rows, plan_of, rows_of, run_sql
 
-JOBS = ["research_features"]
+JOBS = ["research_features", "repayment_features"]
 JANUARY = date(2026, 1, 1)
 
 
