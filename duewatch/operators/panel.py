@@ -23,6 +23,7 @@ from duewatch.operators.colocation import ByCustomer, join_in_place
 from duewatch.operators.joins import lookup_join
 from duewatch.sources.schemas import CREDIT_HISTORY
 from duewatch.sources.tables import Sources
+from duewatch.workspace import materialize
 
 MONTH_KEY = ["customer_id", "month"]
 INSTALMENT_COLUMNS = [name for name in CREDIT_HISTORY.required if name not in ACCOUNT_KEY]
@@ -55,7 +56,7 @@ def build_panel(
         "reading": _telemetry_reports(sources.telemetry, policy, as_of),
     }
     if layout:
-        owners = layout.deal(accounts.select(*ACCOUNT_KEY))
+        owners = layout.deal(materialize(accounts.select(*ACCOUNT_KEY)))
         own = join_in_place(layout.deal(credit), owners, "account_id", "left_semi")
         panel = distinct_instalments(own)
         for rows in reports.values():
