@@ -47,7 +47,9 @@ def research_model_study(
     columns = [*ROW_KEY, "month", "dataset", LABEL, SCORE, "risk_segment"]
     scored = with_deciles(materialize(with_scores(rows, model, policy.bands).select(*columns)))
 
-    held_out, test = only(scored, "validation", "test"), only(scored, "test")
+    # Most reports are about these few months, and would each scan the training rows to find them.
+    held_out = materialize(only(scored, "validation", "test"))
+    test = only(held_out, "test")
     reports = {
         "error_history": error_history(only(rows, "train", "validation"), model),
         "classification": metrics.class_report(held_out, ["dataset"]),

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from duewatch import plans
 from duewatch.config import BATCH
+from duewatch.model.training import STANDARD
 from duewatch.operators.panel import build_panel
+from duewatch.plans.research import study
 from duewatch.session import configured
 from duewatch.sources.tables import read_sources
 from tests.support import LARGE_TABLES, plan_of
@@ -89,3 +92,12 @@ def test_both_views_of_an_explanation_meet_without_a_shuffle(spark, book):
     model_path = f"{book}/model_trees.parquet"
     plan = large_plan(spark, book, "explain_research_model", model_path=model_path)
     assert not re.findall("Exchange|Join", plan)
+
+
+def test_reports_on_held_out_months_do_not_scan_the_training_rows(spark, book, monkeypatch):
+    measured = []
+    monkeypatch.setattr(study, "report_quality", lambda rows, *_: measured.append(rows))
+    scored = plans.research_model_study(spark, book, boosting=replace(STANDARD, trees=1))
+    (held_out,) = measured
+    assert "Filter" not in plan_of(held_out)
+    assert held_out.count() == scored.where("dataset != 'train'").count() > 0
