scheduled_monthly_refresh: shuffle the monthly reports once

Symptom: The scheduled refresh shuffled 477 MB over 0.05 GB of input.
Evidence: Each of its three runs grouped the payment and device reports (34 MB) and then shuffled the groups again (58 MB), only so that a crowded customer-month could be split.
Fix: Count the eligible instalments first. Ordinary customers join their reports where these were grouped; only oversized customers keep the second, splittable shuffle.
Effect: at 1 GB of input CPU 858 -> 797 s, shuffle 4.25 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3188 -> 2943 s, shuffle 29.62 -> 17.96 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 7.13 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 707 -> 707 MB; with hot keys, at 1 GB of input CPU 822 -> 807 s, shuffle 3.63 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -136,7 +136,7 @@ def feature_snapshot(
     caller that already has the ``eligible`` accounts can pass them in.
     """
     eligible = eligible_accounts(sources.accounts, policy) if eligible is None else eligible
-    panel = build_panel(sources, eligible, policy, as_of)
+    panel = build_panel(sources, eligible, policy, as_of, count_first=True)
     place = 2 if policy.score_labelled_row else 1
     newest_first = [F.desc_nulls_first(name) for name in HISTORY_ORDER]
     ending = top_rows(panel, ["customer_id"], newest_first, place + LOOKBACK, "_from_end")

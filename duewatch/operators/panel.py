@@ -20,7 +20,7 @@ from duewatch.months import MonthLike, MonthRange
 from duewatch.operators.accounts import ACCOUNT_KEY
 from duewatch.operators.cleaning import in_region, money_as_double, with_values_in, without_nans
 from duewatch.operators.colocation import ByCustomer, join_in_place
-from duewatch.operators.joins import lookup_join
+from duewatch.operators.joins import lookup_join, oversized_keys
 from duewatch.sources.schemas import CREDIT_HISTORY
 from duewatch.sources.tables import Sources
 from duewatch.workspace import materialize
@@ -43,10 +43,13 @@ def build_panel(
     policy: Policy,
     as_of: MonthLike | None,
     layout: ByCustomer | None = None,
+    *,
+    count_first: bool = False,
 ) -> DataFrame:
     """Join the dated instalments of ``accounts`` to payments and device use, up to ``as_of``.
 
-    With a ``layout`` the panel is built in it, which suits only customers of ordinary size.
+    With a ``layout`` the panel is built in it, which suits only customers of ordinary size. Without
+    one, ``count_first`` materializes and counts the instalments to spare the reports a shuffle.
     """
     credit = scored_credit(sources.credit, policy, as_of)
     if not policy.compare_whole_rows:
@@ -62,7 +65,8 @@ def build_panel(
         for rows in reports.values():
             panel = join_in_place(panel, layout.deal(rows).distinct(), "month", "left")
     else:
-        panel = lookup_join(instalments_of(accounts, credit), _versions(reports), MONTH_KEY, "left")
+        with_versions = _with_versions_counted if count_first else _with_versions
+        panel = with_versions(instalments_of(accounts, credit), reports)
         for name in reports:
             panel = panel.select("*", F.inline_outer(name)).drop(name)
     measures = [*PAYMENT_MEASURES, *DEVICE_MEASURES]
@@ -136,6 +140,29 @@ def _telemetry_reports(telemetry: DataFrame, policy: Policy, as_of: MonthLike |
     return without_nans(rows.select("customer_id", month, *measures))
 
 
+def _with_versions(instalments: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Add each month's reports, which are shuffled twice so that a crowded month can be split."""
+    return lookup_join(instalments, _versions(reports), MONTH_KEY, "left")
+
+
+def _with_versions_counted(instalments: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Like :func:`_with_versions`, with the second shuffle only for oversized customers.
+
+    The instalments of all others meet their reports in the task that has grouped these.
+    """
+    instalments = materialize(instalments)
+    oversized = oversized_keys(instalments, "customer_id")
+    if oversized is None:
+        return instalments.join(_versions(reports), MONTH_KEY, "left")
+
+    def pick(rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, oversized, ["customer_id"], how)
+
+    ordinary = pick(instalments, "left_anti").join(_versions(reports), MONTH_KEY, "left")
+    their_reports = {name: pick(rows, "left_semi") for name, rows in reports.items()}
+    return ordinary.unionByName(_with_versions(pick(instalments, "left_semi"), their_reports))
+
+
 def _versions(reports: Mapping[str, DataFrame]) -> DataFrame:
     """One row per customer and month, with the few different reports of each source as an array.
 
