point_in_time_backtest: shuffle only what the scores rest on

Symptom: The backtest wrote 394 MB and read 398 MB of shuffle over 0.07 GB of input.
Evidence: Later payments were worked out for every due date of the book (83 MB), history rows were repeated per score before two shuffles (62 MB), and the grouped monthly reports were shuffled a second time (58 MB).
Fix: Keep each row behind a score once, take back only those dates, and repeat rows per month and derive features after the last shuffle. The panel is counted first, and schedules due after the last month are dropped at the scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1074 -> 919 s, shuffle 4.18 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.48 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 537 -> 252 MB; at 6 GB of input CPU 4020 -> 2996 s, shuffle 25.80 -> 15.99 GB, spill 2.27 -> 0.00 GB, read 3.13 -> 2.88 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1376 -> 977 MB; with hot keys, at 1 GB of input CPU 957 -> 801 s, shuffle 3.36 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.49 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 252 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duewatch.config import AS_OF, BATCH, LABEL, SCORE, SPLITS, Policy
-from duewatch.functions.dates import month_of, up_to, within
+from duewatch.functions.dates import month_of, up_to
 from duewatch.model.scoring import with_scores
 from duewatch.months import MonthLike, MonthRange, parse_month
 from duewatch.operators import features, rewind
@@ -16,12 +16,13 @@ from duewatch.operators.accounts import (
     has_scored_status,
     has_scored_type,
 )
-from duewatch.operators.features import HISTORY_ORDER, LOOKBACK, ROW_KEY
+from duewatch.operators.features import FEATURES, HISTORY_ORDER, LOOKBACK, ROW_KEY
 from duewatch.operators.metrics import scorecard
 from duewatch.operators.ordering import ROW_NO, HistoryWindow
 from duewatch.operators.panel import build_panel
 from duewatch.plans.locations import saved_model
 from duewatch.plans.portfolio.ledger import scheduled_payments
+from duewatch.session import SHUFFLE_PARTITIONS
 from duewatch.sources.files import export_reports
 from duewatch.sources.schemas import (
     CREDIT_HISTORY,
@@ -100,50 +101,74 @@ def point_in_time_backtest(
     months = MonthRange.of(first_as_of, last_as_of)
     sources, model = read_sources(spark, data_dir), saved_model(spark, data_dir, model_path)
 
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        recent = F.collect_list(F.struct(*HISTORY_ORDER)).over(window.rowsBetween(-LOOKBACK, 0))
-        around = {"recent": recent, "next_month": F.lead("month").over(window)}
-        return features.feature_columns(window) | features.label_column(window) | around
-
     accounts = current_accounts(sources.accounts, policy).where(has_scored_type(policy))
-    panel = build_panel(sources, accounts, policy, max(parse_month(outcomes_until), months.last))
-    history = HistoryWindow("customer_id", features.oldest_first(), columns, LOOKBACK, after=1)
-    ends_month = within("month", months) & ~F.col("month").eqNullSafe(F.col("next_month"))
-    month_ends = history.apply(features.history_rows(panel, policy)).where(ends_month)
-
-    # Only the few rows behind each score are taken back, and its features are built again on them.
-    evidence = with_scores(month_ends, model).select(
-        F.col("month").alias("as_of_month"),
-        *ACCOUNT_KEY,
-        ROW_NO,
-        LABEL,
-        F.col(SCORE).alias(HINDSIGHT_SCORE),
-        F.posexplode(F.reverse("recent")).alias("back", "row"),
+    cutoff = max(parse_month(outcomes_until), months.last)
+    panel = build_panel(sources, accounts, policy, cutoff, count_first=True)
+
+    # Only the few rows behind the scores are taken back. Each is shuffled as one row, and is
+    # repeated for the months that it serves only once it has reached its customer's task.
+    evidence = materialize(_rows_behind_scores(features.history_rows(panel, policy), months))
+    rows = rewind.with_changes(evidence, _later_changes(spark, data_dir, evidence, months))
+    rows = rows.repartition(int(spark.conf.get(SHUFFLE_PARTITIONS)), "customer_id")
+
+    def with_features(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return features.with_indicators(rows, policy).withColumns(features.feature_columns(window))
+
+    each_month = F.explode(F.sequence("first_use", "last_use", F.expr("INTERVAL 1 MONTH")))
+    in_own_month = F.col("month") == F.col("as_of_month")
+    known_now = (
+        with_features(rows, Window.partitionBy("customer_id").orderBy(ROW_NO))
+        .withColumn("as_of_month", each_month)
+        .withColumn("hindsight", F.when(in_own_month, F.struct(*FEATURES)))
     )
-    evidence = materialize(evidence.select("*", "row.*").drop("row"))
-    changes = _later_changes(spark, data_dir, sources.credit, months)
-    then = rewind.rewound(rewind.with_changes(evidence, changes), months)
-    one_score = Window.partitionBy("as_of_month", "customer_id").orderBy(F.desc("back"))
+    one_score = Window.partitionBy("customer_id", "as_of_month").orderBy(ROW_NO)
     known_then = (
-        features.with_indicators(then, policy)
-        .withColumns(features.feature_columns(one_score))
-        .where((F.col("back") == 0) & has_scored_status(policy, "status_then"))
+        with_features(rewind.rewound(known_now, months), one_score)
+        .withColumn("ends_month", in_own_month & F.lead(ROW_NO).over(one_score).isNull())
+        .where(F.col("ends_month") & has_scored_status(policy, "status_then"))
+    )
+    case = ["as_of_month", *ROW_KEY, "status_then"]
+    scored_then = with_scores(known_then, model).select(
+        *case, LABEL, F.col(SCORE).alias("score_then"), "hindsight.*"
     )
-    shown = ["as_of_month", *ROW_KEY, "status_then", SCORE, HINDSIGHT_SCORE, LABEL]
-    scored = materialize(with_scores(known_then, model).select(*shown))
+    scores = F.col("score_then").alias(SCORE), F.col(SCORE).alias(HINDSIGHT_SCORE)
+    scored = materialize(with_scores(scored_then, model).select(*case, *scores, LABEL))
 
     output_dir = output_dir or new_folder(spark, "backtest")
     export_reports(spark, {"hindsight": _compare_scores(scored, policy)}, output_dir)
     return scored
 
 
+def _rows_behind_scores(history_rows: DataFrame, months: MonthRange) -> DataFrame:
+    """The numbered and labelled rows on which a score at the end of one of the months can rest.
+
+    A row serves from the month ``first_use`` to ``last_use``. After that either the history has no
+    more rows to score, or more than ``LOOKBACK`` newer ones have arrived.
+    """
+
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        newest_reader = F.max("month").over(window.rowsBetween(0, LOOKBACK))
+        outdated_in = F.lead("month", LOOKBACK + 1).over(window)
+        last_use = F.least(newest_reader, F.add_months(outdated_in, -1), F.lit(months.last))
+        return features.label_column(window) | {"last_use": last_use}
+
+    history = HistoryWindow("customer_id", features.oldest_first(), columns, 0, after=LOOKBACK + 1)
+    return (
+        history.apply(history_rows.select(*ACCOUNT_KEY, "month", *HISTORY_ORDER, "par30"))
+        .withColumn("first_use", F.greatest("month", F.lit(months.first)))
+        .where(F.col("first_use") <= F.col("last_use"))
+        .drop("account_type", "par30")
+    )
+
+
 def _later_changes(
     spark: SparkSession, data_dir: str, credit: DataFrame, months: MonthRange
 ) -> DataFrame:
     tables = (INSTALMENT_PAYMENTS, INSTALMENT_SCHEDULES, STATUS_CHANGES)
     payments, schedules, events = read_tables(spark, data_dir, *tables)
     later = payments.where(~up_to("paid_date", months.first))
-    return rewind.later_changes(credit, scheduled_payments(later, schedules), events, months)
+    due = schedules.where(up_to("expected_date", months.last))
+    return rewind.later_changes(credit, scheduled_payments(later, due), events, months)
 
 
 def _compare_scores(scored: DataFrame, policy: Policy) -> DataFrame:
