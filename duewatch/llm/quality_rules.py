quality_rules: find common words without shuffling the vocabulary

Symptom: The quality rules shuffled 452 MB over 0.51 GB of documents.
Evidence: 440 MB of that were 17.4 million partial sums, one per word and task, of which only 16 words a language are kept.
Fix: Count likely words by name and all others in hashed pools. A pool's sum bounds each of its words, so the leaders are exact once they beat every pool; a language where they do not is counted again word by word.
Effect: at 0.6 GB of input CPU 797 -> 765 s, shuffle 0.38 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.86 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 138 -> 71 MB; at 6 GB of input CPU 5111 -> 4790 s, shuffle 3.16 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 18.57 -> 18.73 GB, longest task 53 -> 55 s, peak JVM execution memory of a task 266 -> 173 MB; with hot keys, at 0.6 GB of input CPU 473 -> 536 s, shuffle 0.17 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.75 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 88 -> 79 MB.

@@ -39,6 +39,12 @@ SHINGLE_WORDS = 5
 RING_POINTS = [quarter << 62 for quarter in range(-2, 2)]
 HASHES_PER_FAMILY = 5
 MAX_BROADCAST_LANGUAGES = 10_000
+# Each text nominates so many words from its middle as candidates for the commonest of its language.
+NOMINEES = 8
+# Per common word, so many candidates are counted by name, and all other words in so many pools.
+# Like the nominees, these decide only how much is shuffled, and never which words win.
+CANDIDATES_PER_WORD = 4
+POOLS_PER_WORD = 128
 
 
 @dataclass(frozen=True)
@@ -107,7 +113,8 @@ def learn_references(documents: DataFrame, limits: QualityLimits = QualityLimits
 
     texts = _with_words(with_size(texts, "left"))
     sharing = F.when(long_enough, F.col("n_words") * size)
-    lists = _commonest_words(texts, sharing, limits.common_words)
+    candidates = _candidates(voters, votes, classes, CANDIDATES_PER_WORD * limits.common_words)
+    lists = _commonest_words(texts, sharing, limits.common_words, candidates)
     languages = classes.join(lists, "lang").select(
         "lang",
         "usual_classes",
@@ -197,13 +204,15 @@ def js_distance(counts: Column, reference: Column) -> Column:
 
 
 def _profiles(texts: DataFrame) -> DataFrame:
-    """Each text's ``families`` and the ``shares`` of its character classes.
+    """Each text's ``families``, its ``nominees`` and the ``shares`` of its character classes.
 
     Shares in thousandths have few distinct values, which keeps the state of exact medians small.
     """
     shares = F.transform("classes", lambda n: F.round(1000 * F.try_divide(n, F.col("n_chars"))))
     rows = _with_families(_with_classes(_with_words(texts)))
-    return rows.select("lang", "digest", "n_words", "families", shares.alias("shares"))
+    middle = F.slice("words", (F.col("n_words") / 2).cast("int") + 1, NOMINEES)
+    rows = rows.withColumns({"nominees": middle, "shares": shares})
+    return rows.select("lang", "digest", "n_words", "families", "nominees", "shares")
 
 
 def _with_families(rows: DataFrame) -> DataFrame:
@@ -241,22 +250,57 @@ def _per_class(aggregate: Callable[[Column], Column]) -> Column:
     return F.array(*(aggregate(F.col("shares")[index]) for index in range(N_CLASSES)))
 
 
-def _commonest_words(texts: DataFrame, sharing: Column, n: int) -> DataFrame:
-    """Each language's ``top`` words with their votes, where ``sharing`` words divide one lot.
+def _candidates(voters: DataFrame, votes: Column, languages: DataFrame, n: int) -> DataFrame:
+    """For each of the ``languages``, the hashes of its ``n`` most nominated ``candidates``."""
+    nominees = voters.select("lang", votes.alias("votes"), F.explode("nominees").alias("word"))
+    totals = nominees.groupBy("lang", "word").agg(F.sum("votes").alias("votes"))
+    hashes = F.collect_list(F.xxhash64("word")).alias("candidates")
+    return _leading_words(totals, n).groupBy("lang").agg(hashes).join(languages, "lang", "semi")
+
+
+def _commonest_words(texts: DataFrame, sharing: Column, n: int, candidates: DataFrame) -> DataFrame:
+    """Each language's exact ``top`` words with their votes, where ``sharing`` words divide one lot.
+
+    Every word is counted, but only the candidates by name. The rest are pooled by hash, so a task
+    shuffles a bounded number of sums per language and not its whole vocabulary. No word has more
+    votes than its pool. The ``n`` leading candidates have thus won if they beat every pool, and a
+    language in which they do not is counted again, word by word.
+    """
+    candidates = scratch_table(candidates, "word-candidates")
+    if candidates.count() > MAX_BROADCAST_LANGUAGES:
+        votes = _votes(texts, sharing, "word")
+    else:
+        word_hash = F.xxhash64("word")
+        name = F.when(F.array_contains("candidates", word_hash), F.col("word")).alias("word")
+        pool = F.pmod(word_hash, POOLS_PER_WORD * n).alias("pool")
+        tally = _votes(texts.join(F.broadcast(candidates), "lang"), sharing, name, pool)
+        tally = scratch_table(_leading_words(tally.drop("pool"), n), "word-tally")
+
+        undecided = F.broadcast(tally.where(F.isnull("word")).select("lang").distinct())
+        recounted = _votes(texts.join(undecided, "lang", "semi"), sharing, "word")
+        votes = tally.drop("place").join(undecided, "lang", "anti").unionByName(recounted)
+    top = F.sort_array(F.collect_list(F.struct("place", "word", "votes")))
+    return _leading_words(votes, n).groupBy("lang").agg(top.alias("top"))
+
+
+def _votes(texts: DataFrame, sharing: Column, *keys: Column | str) -> DataFrame:
+    """The ``votes`` of all words of the texts, by language and by ``keys`` of their ``word``.
 
     Parts of a vote have a sum of their own, since a word of a large family gets less than one.
     """
     parts = F.floor(VOTES * VOTES / sharing)
-    each = F.floor(parts / VOTES).alias("whole"), (parts % VOTES).alias("parts")
-    votes = (
-        texts.select("lang", *each, "words")
-        .select("lang", "whole", "parts", F.explode_outer("words").alias("word"))
-        .groupBy("lang", "word")
+    return (
+        texts.withColumns({"whole": F.floor(parts / VOTES), "parts": parts % VOTES})
+        .withColumn("word", F.explode_outer("words"))
+        .groupBy("lang", *keys)
         .agg((F.sum("whole") + F.floor(F.sum("parts") / VOTES)).alias("votes"))
+        .where("votes > 0")
     )
-    commonest = top_rows(votes.where("votes > 0"), ["lang"], [F.desc("votes"), "word"], n, "place")
-    top = F.sort_array(F.collect_list(F.struct("place", "word", "votes")))
-    return commonest.groupBy("lang").agg(top.alias("top"))
+
+
+def _leading_words(votes: DataFrame, n: int) -> DataFrame:
+    """Each language's ``n`` rows with the most votes. A pool, whose word is null, wins a tie."""
+    return top_rows(votes, ["lang"], [F.desc("votes"), F.asc_nulls_first("word")], n, "place")
 
 
 def _common_word_hits(word_bins: int) -> Column:

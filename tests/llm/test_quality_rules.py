@@ -147,6 +147,41 @@ def test_copies_with_more_words_than_a_lot_has_votes_still_cast_their_lot(spark,
     assert word_shares(found) == pytest.approx({"alone": 0.5, "copied": 0.5})
 
 
+def test_rare_words_are_counted_in_pools_and_not_one_by_one(spark, monkeypatch):
+    sums, count_votes = [], quality_rules._votes
+
+    def noted_votes(*arguments):
+        sums.append(count_votes(*arguments))
+        return sums[-1]
+
+    monkeypatch.setattr(quality_rules, "_votes", noted_votes)
+    rows = [(n, " ".join(f"the of the rare{n}x{k}" for k in range(256))) for n in range(20)]
+    found = learn_references(documents(spark, rows), QualityLimits(common_words=2))
+    assert word_shares(found) == {"the": 0.5, "of": 0.25}
+    assert sum(votes.count() for votes in sums) < 300
+
+
+@pytest.mark.parametrize("languages", [quality_rules.MAX_BROADCAST_LANGUAGES, 0])
+def test_the_commonest_words_are_exact_whatever_was_nominated(spark, monkeypatch, languages):
+    monkeypatch.setattr(quality_rules, "MAX_BROADCAST_LANGUAGES", languages)
+    texts = {
+        "plain": "a a a b " * 16,
+        "hidden": "edge " * 32 + "x y " * 16,
+        "tied": "b " * 16 + "z " * 16 + "c z " * 16,
+        "flat": " ".join(f"w{n:02}" for n in range(64)),
+        "terse": "only " * 64,
+    }
+    rows = [(1, text, lang) for lang, text in texts.items()] * 2
+    rows += [(2, None, "plain"), (3, "", "flat"), (None, "c " * 9, "tied"), (4, "a " * 64, None)]
+    limits = QualityLimits(common_words=2, min_reference_documents=1)
+    found = records(learn_references(documents(spark, rows), limits).languages)
+    assert sorted(row["lang"] for row in found) == sorted(texts)
+    for row in found:
+        words, uses = zip(*Counter(sorted(texts[row["lang"]].split())).most_common(2))
+        assert row["common_words"] == list(words)
+        assert row["usual_words"][:-1] == [n * quality_rules.VOTES / 64 for n in uses]
+
+
 def test_too_few_documents_for_a_reference_are_judged_by_the_base_rules(spark):
     table = documents(spark, [(1, prose(1).upper()), (2, "short")])
     assert [row["doc_id"] for row in records(drop_low_quality(table))] == [1]
